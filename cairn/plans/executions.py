@@ -154,7 +154,7 @@ def plugin_executions(outcomes: DataFrame, fallback: DataFrame, structured_plugi
                       plugin_dim: DataFrame, unified: DataFrame) -> DataFrame:
     """Every plugin run of every kept execution (internal form with
     ``block_index``, ``plugin_name_hash`` and ``parent_name``)."""
-    dim = plugin_dim.select("plugin_key", "plugin_name", "parent_name", "plugin_command",
+    dim = plugin_dim.select("plugin_key", "plugin_name", "parent_name", "plugin_command", "variant_name", "pip_url",
                             F.col("plugin_type").alias("_dim_type"))
     rich = (outcomes.withColumn("block_index", F.lit(0))
             .unionByName(fallback.select("execution_id", "block_index", "plugin_position", "plugin_key",
@@ -163,12 +163,13 @@ def plugin_executions(outcomes: DataFrame, fallback: DataFrame, structured_plugi
             .select("execution_id", "block_index", "plugin_position", "plugin_name",
                     F.coalesce("_dim_type", "plugin_type").alias("plugin_type"), "plugin_command",
                     F.col("plugin_status").alias("sub_status"), "runtime_ms", "parent_name",
-                    F.lit(None).cast("string").alias("plugin_name_hash")))
+                    F.lit(None).cast("string").alias("plugin_name_hash"), "variant_name", "pip_url"))
     struct = structured_plugins.select(
         "execution_id", F.lit(0).alias("block_index"), "plugin_position", "plugin_name", "plugin_type",
         "plugin_command", F.lit("SUCCESS_STRUCT").alias("sub_status"),
         F.lit(None).cast("long").alias("runtime_ms"), F.col("plugin_name").alias("parent_name"),
-        "plugin_name_hash")
+        "plugin_name_hash", F.lit(None).cast("string").alias("variant_name"),
+        F.lit(None).cast("string").alias("pip_url"))
     rows = rich.unionByName(struct).join(unified.select("execution_id", "verb"), "execution_id")
     return rows.select(
         md5_key("execution_id", "block_index", "plugin_position").alias("plugin_exec_id"),
@@ -178,7 +179,7 @@ def plugin_executions(outcomes: DataFrame, fallback: DataFrame, structured_plugi
         completion_status(F.col("sub_status")).alias("completion_status"),
         (F.coalesce(F.col("plugin_command") == "test", F.lit(False))
          | F.coalesce(F.col("verb") == "test", F.lit(False))).alias("is_test_plugin"),
-        "runtime_ms", "plugin_name_hash", "parent_name")
+        "runtime_ms", "plugin_name_hash", "parent_name", "variant_name", "pip_url")
 
 
 # Runtime bins in milliseconds: inclusive upper bounds and their labels.

@@ -237,3 +237,111 @@ class Warehouse:
     def project_orgs(self) -> DataFrame:
         from cairn.plans.network import project_organizations
         return project_organizations(self.wide_full, self.unified)
+
+    # --------------------------------------------------------------- analytics
+    @cached_property
+    def profile(self) -> DataFrame:
+        from cairn.plans.activity import project_profile
+        return project_profile(self.unified, self.plugin_execs, self.executions)
+
+    @cached_property
+    def qualifying(self) -> DataFrame:
+        from cairn.plans.activity import qualifying_activity
+        return qualifying_activity(self.usage, self.profile)
+
+    @cached_property
+    def lifecycle(self) -> DataFrame:
+        from cairn.plans.activity import activity_lifecycle
+        return self._keep(activity_lifecycle(self.qualifying, self.as_of))
+
+    @cached_property
+    def growth(self) -> DataFrame:
+        from cairn.plans.activity import growth_accounting
+        return growth_accounting(self.lifecycle, self.as_of)
+
+    @cached_property
+    def growth_counts(self) -> DataFrame:
+        from cairn.plans.activity import monthly_growth_counts
+        return monthly_growth_counts(self.growth)
+
+    @cached_property
+    def rolling_active(self) -> DataFrame:
+        from cairn.plans.activity import rolling_active_projects
+        return rolling_active_projects(self.unified, self.fingerprints, self.as_of)
+
+    @cached_property
+    def approx_rolling_active(self) -> DataFrame:
+        from cairn.plans.activity import approx_rolling_active_projects
+        return approx_rolling_active_projects(self.unified, self.fingerprints, self.as_of)
+
+    @cached_property
+    def breadth(self) -> DataFrame:
+        from cairn.plans.activity import adoption_breadth
+        return adoption_breadth(self.qualifying, self.as_of)
+
+    @cached_property
+    def cohorts(self) -> DataFrame:
+        from cairn.plans.activity import cohort_retention
+        return cohort_retention(self.unified, self.profile)
+
+    @cached_property
+    def retention(self) -> DataFrame:
+        from cairn.plans.activity import retention_matrix
+        return retention_matrix(self.cohorts)
+
+    @cached_property
+    def project_dim(self) -> DataFrame:
+        from cairn.plans.activity import project_dimension
+        return project_dimension(self.profile, self.lifecycle, self.ip_dim, self.unified, self.as_of)
+
+    @cached_property
+    def funnel(self) -> DataFrame:
+        from cairn.plans.activity import compounding_funnel
+        return compounding_funnel(self.project_dim, self.unified, self.plugin_execs, self.opt_outs,
+                                  self.lifecycle, self.as_of)
+
+    @cached_property
+    def segments(self) -> DataFrame:
+        from cairn.plans.activity import monthly_segments
+        return monthly_segments(self.growth, self.unified, self.lifecycle, self.as_of)
+
+    @cached_property
+    def execution_fact(self) -> DataFrame:
+        from cairn.plans.activity import execution_fact
+        return execution_fact(self.unified, self.lifecycle, self.segments, self.project_orgs, self.ip_dim,
+                              self.as_of)
+
+    @cached_property
+    def usage_summary(self) -> DataFrame:
+        from cairn.plans.activity import project_usage_summary
+        return project_usage_summary(self.unified, self.as_of)
+
+    @cached_property
+    def usage_share(self) -> DataFrame:
+        from cairn.plans.activity import monthly_usage_share
+        return monthly_usage_share(self.unified)
+
+    @cached_property
+    def approx_projects_by_verb(self) -> DataFrame:
+        from cairn.plans.activity import approx_monthly_projects_by_verb
+        return approx_monthly_projects_by_verb(self.unified)
+
+    @cached_property
+    def kpis(self) -> DataFrame:
+        from cairn.plans.activity import acquisition_kpis
+        return acquisition_kpis(self.usage_summary, self.as_of)
+
+    @cached_property
+    def top_projects(self) -> DataFrame:
+        from cairn.plans.activity import top_projects
+        return top_projects(self.usage_summary)
+
+    @cached_property
+    def el_pairs(self) -> DataFrame:
+        from cairn.plans.executions import extract_load_pairs
+        return extract_load_pairs(self.usage)
+
+    @cached_property
+    def features(self) -> DataFrame:
+        from cairn.plans.executions import feature_usage
+        return feature_usage(self.unified, self.plugin_execs)
