@@ -119,7 +119,7 @@ def organization_activity(orgs: DataFrame, facts: DataFrame, segments: DataFrame
     last events and one-month plugins."""
     a = F.lit(as_of).cast("date")
     o = orgs.filter(F.col("org_domain").isNotNull()).select("project_id", "org_name", "org_domain")
-    f = facts.join(o.select("project_id", "org_domain"), "project_id")
+    f = facts.drop("org_name", "org_domain").join(o.select("project_id", "org_domain"), "project_id")
     in30 = (F.col("event_date") >= F.date_sub(a, 30)) & (F.col("event_date") <= a)
     base = f.groupBy("org_domain").agg(
         F.count_distinct(F.when(in30, F.col("project_id"))).alias("projects_30d"),

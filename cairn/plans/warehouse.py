@@ -345,3 +345,91 @@ class Warehouse:
     def features(self) -> DataFrame:
         from cairn.plans.executions import feature_usage
         return feature_usage(self.unified, self.plugin_execs)
+
+    # ---------------------------------------------------------------- metering
+    @cached_property
+    def schedule_frequency(self) -> DataFrame:
+        from cairn.plans.metering import schedule_frequency
+        return schedule_frequency(self.cloud_runs, self.cloud_schedules, self.as_of)
+
+    @cached_property
+    def metered(self) -> DataFrame:
+        from cairn.plans.metering import meter_executions
+        return meter_executions(self.cloud_runs, self.schedule_frequency, self.table("cloud_deployments"),
+                                self.staged_events)
+
+    @cached_property
+    def balances(self) -> DataFrame:
+        from cairn.plans.metering import account_balances
+        return account_balances(self.table("cloud_tenants"), self.metered, self.cloud_schedules, self.cloud_runs)
+
+    # --------------------------------------------------------------- community
+    @cached_property
+    def identities(self) -> DataFrame:
+        from cairn.plans.community import resolve_identities
+        return resolve_identities(self.code_items)
+
+    @cached_property
+    def contributions(self) -> DataFrame:
+        from cairn.plans.community import contributions
+        return contributions(self.code_items, self.repositories, self.identities)
+
+    @cached_property
+    def contribution_counts(self) -> DataFrame:
+        from cairn.plans.community import contribution_counts
+        return contribution_counts(self.contributions)
+
+    @cached_property
+    def connectors(self) -> DataFrame:
+        from cairn.plans.community import connector_repositories
+        return connector_repositories(self.repositories)
+
+    @cached_property
+    def ecosystem(self) -> DataFrame:
+        from cairn.plans.community import ecosystem_contributions
+        return ecosystem_contributions(self.code_items, self.connectors, self.table("plugin_catalog"))
+
+    @cached_property
+    def member_growth(self) -> DataFrame:
+        from cairn.plans.community import member_growth
+        return member_growth(self.chat_members, self.chat)
+
+    def new_company_domains(self, since: str) -> DataFrame:
+        from cairn.plans.community import new_company_domains
+        return new_company_domains(self.chat_members, self.chat, since)
+
+    # ---------------------------------------------------------------- publish
+    @cached_property
+    def repository_metrics(self) -> DataFrame:
+        from cairn.plans.publish import repository_metrics
+        return repository_metrics(self.connectors, self.usage, self.as_of)
+
+    @cached_property
+    def variant_metrics(self) -> DataFrame:
+        from cairn.plans.publish import variant_metrics
+        return variant_metrics(self.catalog_history, self.usage, self.project_dim, self.opt_outs, self.as_of)
+
+    @cached_property
+    def catalog_candidates(self) -> DataFrame:
+        from cairn.plans.publish import catalog_candidates
+        return catalog_candidates(self.connectors, self.repositories, self.table("plugin_catalog"), self.as_of)
+
+    @cached_property
+    def org_activity(self) -> DataFrame:
+        from cairn.plans.publish import organization_activity
+        return organization_activity(self.project_orgs, self.execution_fact, self.segments, self.usage, self.as_of)
+
+    @cached_property
+    def metrics_feed(self) -> DataFrame:
+        from cairn.plans.publish import metrics_feed_export
+        return metrics_feed_export(self.repository_metrics)
+
+    @cached_property
+    def digest(self) -> DataFrame:
+        from cairn.plans.publish import activity_digest
+        return activity_digest(self.code_items, self.connectors, self.as_of)
+
+    def freshness(self) -> DataFrame:
+        from cairn.plans.publish import freshness_audit
+        from cairn.sources.tables import LOAD_TIME
+        return freshness_audit({n: self.table(n) for n in LOAD_TIME}, LOAD_TIME)
