@@ -61,15 +61,24 @@ class Warehouse:
                 _CACHE[key] = w
             return w
 
+    @staticmethod
+    def forget_all() -> None:
+        """Drop the shared instances, so the next jobs rebuild from the landed tables."""
+        with _LOCK:
+            _CACHE.clear()
+
     def table(self, name: str) -> DataFrame:
         return read_table(self.spark, self.base_dir, name)
 
-    def _keep(self, df: DataFrame) -> DataFrame:
-        """Materialise a widely shared intermediate when a checkpoint folder
-        is configured (reliable checkpoint: survives executor loss)."""
-        if self.materialize and checkpoint_dir(self.spark):
-            return df.checkpoint(eager=True)
-        return df
+    def _keep(self, df: DataFrame, name: str) -> DataFrame:
+        """Materialise a widely shared intermediate (``name``) when a
+        checkpoint folder is configured: a reliable checkpoint is written to
+        the shared folder, and the returned DataFrame reads it, so its lineage is cut and
+        a lost executor re-reads checkpoint files instead of recomputing the
+        chain."""
+        if not (self.materialize and checkpoint_dir(self.spark)):
+            return df
+        return df.checkpoint(eager=True)
 
     # ---------------------------------------------------------------- staging
     @cached_property
@@ -81,7 +90,7 @@ class Warehouse:
     def staged_events(self) -> DataFrame:
         """Staged events with the raw address kept (internal)."""
         from cairn.plans.staging import stage_events
-        return self._keep(stage_events(self.table("raw_events"), self.replayed))
+        return self._keep(stage_events(self.table("raw_events"), self.replayed), "staged_events")
 
     @cached_property
     def daily(self) -> DataFrame:
@@ -122,12 +131,12 @@ class Warehouse:
     @cached_property
     def wide_full(self) -> DataFrame:
         from cairn.plans.events import wide_events_full
-        return self._keep(wide_events_full(self.staged_events))
+        return self._keep(wide_events_full(self.staged_events), "wide_full")
 
     @cached_property
     def executions(self) -> DataFrame:
         from cairn.plans.events import sessionize_executions
-        return self._keep(sessionize_executions(self.wide_full))
+        return self._keep(sessionize_executions(self.wide_full), "executions")
 
     @cached_property
     def opt_outs(self) -> DataFrame:
@@ -205,13 +214,14 @@ class Warehouse:
         from cairn.plans.executions import rich_plugin_flags, unified_executions
         flags = rich_plugin_flags(self.executions, self.plugin_dim)
         return self._keep(unified_executions(self.blend, self.executions, self.command_arguments,
-                                             self.command_flags, flags, self.dictionary))
+                                             self.command_flags, flags, self.dictionary), "unified")
 
     @cached_property
     def plugin_execs(self) -> DataFrame:
         from cairn.plans.executions import plugin_executions
         return self._keep(plugin_executions(self.block_outcomes, self.fallback_outcomes,
-                                            self.command_plugin_executions, self.plugin_dim, self.unified))
+                                            self.command_plugin_executions, self.plugin_dim, self.unified),
+                          "plugin_execs")
 
     @cached_property
     def fingerprints(self) -> DataFrame:
@@ -231,7 +241,7 @@ class Warehouse:
     @cached_property
     def usage(self) -> DataFrame:
         from cairn.plans.executions import plugin_usage_fact
-        return self._keep(plugin_usage_fact(self.plugin_execs, self.unified, self.fingerprints, self.ip_dim))
+        return self._keep(plugin_usage_fact(self.plugin_execs, self.unified, self.fingerprints, self.ip_dim), "usage")
 
     @cached_property
     def project_orgs(self) -> DataFrame:
@@ -252,7 +262,7 @@ class Warehouse:
     @cached_property
     def lifecycle(self) -> DataFrame:
         from cairn.plans.activity import activity_lifecycle
-        return self._keep(activity_lifecycle(self.qualifying, self.as_of))
+        return self._keep(activity_lifecycle(self.qualifying, self.as_of), "lifecycle")
 
     @cached_property
     def growth(self) -> DataFrame:
