@@ -90,7 +90,7 @@ def _scope_eq(a: DataFrame, b: DataFrame, scope: Sequence[str]):
 def snapshot_plugin_catalog(catalog: DataFrame) -> DataFrame:
     """Type-2 history of the catalog. A load is the set of rows sharing the
     hour of ``_sdc_batched_at``; ``valid_from``/``valid_to`` are load hours."""
-    rows = catalog.withColumn("load_at", F.date_trunc("hour", "_sdc_batched_at"))
+    rows = catalog.withColumn("load_at", F.date_trunc("hour", "_sdc_batched_at").cast("timestamp_ntz"))
     w = Window.partitionBy("id", "load_at").orderBy(F.col("_sdc_batched_at").desc())
     rows = (rows.withColumn("_rn", F.row_number().over(w)).filter("_rn = 1")
             .select(*CATALOG_CHECK_COLUMNS, "load_at"))

@@ -186,8 +186,8 @@ def stage_events_increment(raw: DataFrame, replayed: DataFrame, stored: DataFram
     cands = event_candidates(raw, replayed)
     if stored is not None:
         hwm = stored.filter(~F.col("is_replayed")).agg(F.max("uploaded_at")).scalar()
-        cands = cands.filter(F.col("uploaded_at") >= F.coalesce(hwm, F.lit("1900-01-01").cast("timestamp_ntz"))
-                             | F.col("is_replayed"))
+        floor = F.coalesce(hwm, F.lit("1900-01-01").cast("timestamp_ntz"))
+        cands = cands.filter((F.col("uploaded_at") >= floor) | F.col("is_replayed"))
     fresh = dedupe_events(cands).select(*STAGED_EVENT_COLUMNS)
     if stored is not None:
         fresh = fresh.join(stored.select("event_id"), "event_id", "left_anti")
@@ -299,7 +299,7 @@ def stage_repositories(repos: DataFrame) -> DataFrame:
     raw = F.try_to_binary(F.regexp_replace(F.col("readme"), r"\s", ""), F.lit("base64"))
     text = raw.cast("string")
     ok = raw.isNotNull() & F.is_valid_utf8(text)
-    cols = [c for c in latest.columns if c not in ("readme", "_sdc_batched_at")]
+    cols = ["platform", "id"] + [c for c in latest.columns if c not in ("platform", "id", "readme", "_sdc_batched_at")]
     return latest.select(*cols, F.when(ok, text).alias("readme_text"),
                          F.when(ok, F.octet_length(raw)).cast("long").alias("readme_bytes"))
 
