@@ -13,9 +13,11 @@ exchanges within each query.
 from __future__ import annotations
 
 import datetime
+import tempfile
 import threading
 from functools import cached_property
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -36,6 +38,14 @@ def checkpoint_dir(spark: SparkSession) -> str | None:
     return d or spark.conf.get("spark.checkpoint.dir", None)
 
 
+def ensure_local_checkpoint_dir(spark: SparkSession) -> None:
+    """A single-machine session that names no checkpoint folder gets a new
+    private one (on one machine a local folder is shared by every task).
+    Cluster sessions are left as they are."""
+    if checkpoint_dir(spark) is None and spark.sparkContext.master.startswith("local"):
+        spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="cairn-checkpoints-"))
+
+
 class Warehouse:
     """Every job of the library composed over the tables under ``base_dir``."""
 
@@ -46,7 +56,8 @@ class Warehouse:
         self.as_of = as_of
         self.as_of_date = datetime.date.fromisoformat(as_of)
         if materialize is None:
-            materialize = checkpoint_dir(spark) is not None
+            materialize = True
+            ensure_local_checkpoint_dir(spark)
         self.materialize = materialize
 
     @classmethod
@@ -71,14 +82,19 @@ class Warehouse:
         return read_table(self.spark, self.base_dir, name)
 
     def _keep(self, df: DataFrame, name: str) -> DataFrame:
-        """Materialise a widely shared intermediate (``name``) when a
-        checkpoint folder is configured: a reliable checkpoint is written to
-        the shared folder, and the returned DataFrame reads it, so its lineage is cut and
-        a lost executor re-reads checkpoint files instead of recomputing the
-        chain."""
-        if not (self.materialize and checkpoint_dir(self.spark)):
+        """Materialise a widely shared intermediate (``name``).
+
+        With a checkpoint folder, a reliable checkpoint is written there and
+        the returned DataFrame reads it: the lineage is cut, so a lost
+        executor re-reads checkpoint files instead of recomputing the chain,
+        and later plans stay small. Without one (a cluster session that names
+        no shared folder), the intermediate is persisted in memory and on
+        disk; lost blocks are recomputed from lineage."""
+        if not self.materialize:
             return df
-        return df.checkpoint(eager=True)
+        if checkpoint_dir(self.spark):
+            return df.checkpoint(eager=True)
+        return df.persist(StorageLevel.MEMORY_AND_DISK)
 
     # ---------------------------------------------------------------- staging
     @cached_property
