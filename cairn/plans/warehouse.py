@@ -172,7 +172,7 @@ class Warehouse:
     @cached_property
     def plugin_dim(self) -> DataFrame:
         from cairn.plans.events import plugin_dimension
-        return plugin_dimension(self.executions, self.dictionary)
+        return self._keep(plugin_dimension(self.executions, self.dictionary), "plugin_dim")
 
     @cached_property
     def block_outcomes(self) -> DataFrame:
@@ -193,7 +193,7 @@ class Warehouse:
     @cached_property
     def blend(self) -> DataFrame:
         from cairn.plans.executions import blend_sources
-        return blend_sources(self.executions, self.wide_full, self.daily, self.cutover)
+        return self._keep(blend_sources(self.executions, self.wide_full, self.daily, self.cutover), "blend")
 
     @cached_property
     def structured(self) -> DataFrame:
@@ -202,7 +202,7 @@ class Warehouse:
     @cached_property
     def command_arguments(self) -> DataFrame:
         from cairn.plans.commands import command_arguments
-        return command_arguments(self.structured)
+        return self._keep(command_arguments(self.structured), "command_arguments")
 
     @cached_property
     def command_chains(self) -> DataFrame:
