@@ -162,7 +162,7 @@ class Warehouse:
     @cached_property
     def dictionary(self) -> DataFrame:
         from cairn.plans.catalog import hash_dictionary
-        return hash_dictionary(self.table("plugin_catalog"))
+        return self._keep(hash_dictionary(self.table("plugin_catalog")), "dictionary")
 
     @cached_property
     def catalog_history(self) -> DataFrame:
@@ -247,7 +247,7 @@ class Warehouse:
     @cached_property
     def ip_ranges(self) -> DataFrame:
         from cairn.plans.network import cloud_ip_ranges
-        return cloud_ip_ranges(self.table("ip_feed"))
+        return self._keep(cloud_ip_ranges(self.table("ip_feed")), "ip_ranges")
 
     @cached_property
     def ip_dim(self) -> DataFrame:
