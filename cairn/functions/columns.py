@@ -44,7 +44,8 @@ def epoch_seconds_to_ts(c: ColumnOrName) -> Column:
     """Decimal epoch seconds (number or text, microsecond precision) to a
     zone-less UTC timestamp."""
     micros = F.round(col(c).try_cast("decimal(20,6)") * F.lit(1_000_000)).try_cast("long")
-    return F.timestamp_micros(micros).try_cast("timestamp_ntz")
+    # Zone-less arithmetic from the epoch, so the session time zone plays no part.
+    return F.timestamp_add("MICROSECOND", micros, F.lit("1970-01-01 00:00:00").cast("timestamp_ntz"))
 
 
 def millis_between(start: ColumnOrName, end: ColumnOrName) -> Column:

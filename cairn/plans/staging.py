@@ -330,7 +330,7 @@ def stage_chat_members(members: DataFrame) -> DataFrame:
         F.when(email.isNotNull(), F.substring_index(email, "@", -1)).alias("email_domain"),
         F.col("profile.title").alias("title"),
         "is_bot", F.col("deleted").alias("is_deleted"),
-        F.timestamp_seconds("updated").try_cast("timestamp_ntz").alias("updated_at"),
+        epoch_seconds_to_ts("updated").alias("updated_at"),
     )
 
 
