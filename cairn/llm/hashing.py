@@ -15,6 +15,7 @@ FOLDED[ord("A"):ord("Z") + 1] = SYMBOLS[ord("a"):ord("z") + 1]
 WHITE = np.zeros(256, bool)
 WHITE[[0x20, *range(0x09, 0x0E)]] = True
 BASE = 0x9E3779B97F4A7C15
+GOLDEN = np.uint64(BASE)
 INVERSE = pow(BASE, -1, 1 << 64)
 _powers = {}
 

@@ -12,14 +12,13 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cairn.llm.hashing import FOLDED, SYMBOLS, Words, covered, part_hashes, repeated, running, windows
+from cairn.llm.hashing import FOLDED, GOLDEN, SYMBOLS, Words, covered, part_hashes, repeated, running, windows
 from cairn.llm.shared import as_table, kept
 from cairn.llm.tokens import slices
 
 MEASURES = "n_words long, word_chars long, n_symbols long, n_dup_lines long, n_repeat_words long"
 SYMBOL_BYTES = np.isin(np.arange(256), [*b"#*$%&|<>"])
 PHRASE = 5
-GOLDEN = np.uint64(0x9E3779B97F4A7C15)
 
 
 def measure(documents: DataFrame, host: str) -> DataFrame:

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from cairn.llm.licenses import scan_licenses
 from cairn.llm.mixing import mix
+from cairn.llm.near_duplicates import near_duplicates
 from cairn.llm.neighbours import nearest
 from cairn.llm.packing import pack_documents
 from cairn.llm.quality import judge
@@ -66,3 +67,8 @@ def token_file_index(spark: SparkSession, base_dir: str) -> DataFrame:
 def license_labels(spark: SparkSession, base_dir: str) -> DataFrame:
     """License labels that phrases and notices give each document."""
     return scan_licenses(read_table(spark, base_dir, "documents"))
+
+
+def duplicate_groups(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The group of near-duplicates that each document belongs to, and whether it stands for its group."""
+    return near_duplicates(read_table(spark, base_dir, "documents"))
