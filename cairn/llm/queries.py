@@ -11,6 +11,7 @@ from cairn.llm.near_duplicates import near_duplicates
 from cairn.llm.neighbours import nearest
 from cairn.llm.packing import pack_documents
 from cairn.llm.quality import judge
+from cairn.llm.repeats import repeated_bytes, repeated_words
 from cairn.llm.shared import new_folder
 from cairn.llm.token_files import read_token_files, write_token_files
 from cairn.llm.tokens import tokenizer_file
@@ -72,3 +73,13 @@ def license_labels(spark: SparkSession, base_dir: str) -> DataFrame:
 def duplicate_groups(spark: SparkSession, base_dir: str) -> DataFrame:
     """The group of near-duplicates that each document belongs to, and whether it stands for its group."""
     return near_duplicates(read_table(spark, base_dir, "documents"))
+
+
+def repeated_passages(spark: SparkSession, base_dir: str) -> DataFrame:
+    """What each document loses to 50-byte passages that documents with smaller ids have."""
+    return repeated_bytes(read_table(spark, base_dir, "documents"))
+
+
+def repeated_spans(spark: SparkSession, base_dir: str) -> DataFrame:
+    """What each document loses to runs of 20 words that stand earlier already."""
+    return repeated_words(read_table(spark, base_dir, "documents"))
