@@ -6,7 +6,7 @@ each, and equal passages always have equal anchors:
 
 1. Stretches are compared by anchor. An equal stretch in an earlier place makes a stretch a repeat as a whole. If all
    stretches with an anchor are equal, the first one is new text. Only anchors with different stretches are left open.
-2. The passages of open stretches are compared one by one.
+2. Open stretches are split by longer anchors and compared again, at last by anchors as long as a passage.
 3. Each text drops what its repeats cover.
 
 Places travel as packed columns, one row for many places, sorted into buckets by hash on the way there and into groups of
@@ -20,15 +20,18 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cairn.llm.hashing import SYMBOLS, Words, part_hashes, running
-from cairn.llm.shared import kept
 from cairn.llm.tokens import slices
 
 SLICE = 1 << 20
-PLACES = "doc_ids binary, starts binary, counts binary"
+MARK_COLUMNS = "key int, doc_ids binary, starts binary, counts binary, kinds binary"
+SENT_COLUMNS = "key int, doc_ids binary, starts binary, counts binary, anchors binary, hashes binary, kinds binary"
+MARKS = [x.split()[0] for x in MARK_COLUMNS.split(", ")]
+SENT = pa.schema([(x.split()[0], pa.int32() if x.endswith(" int") else pa.binary()) for x in SENT_COLUMNS.split(", ")])
 REPEAT, OPEN = 1, 2
 
 
@@ -68,12 +71,14 @@ class Symbols:
         self.first = self.words.texts if bytewise else self.words.first
         self.sums = running(SYMBOLS[self.words.data] if bytewise else self.words.hashes())
 
-    def stretches(self, width: int, gram: int) -> tuple[np.ndarray, ...]:
-        """text, start, number of passages, anchor and hash of each stretch."""
+    def stretches(self, width: int, gram: int, among: np.ndarray | None = None) -> tuple[np.ndarray, ...]:
+        """text, start, number of passages, anchor and hash of each stretch; `among` marks the passages to look at."""
         size = len(self.sums) - 1
         counts = np.maximum(np.diff(self.first) - width + 1, 0)
         text = np.repeat(np.arange(len(counts)), counts)
         starts = np.arange(counts.sum()) + np.repeat(self.first[:-1] - (np.cumsum(counts) - counts), counts)
+        if among is not None:
+            text, starts = text[among[starts]], starts[among[starts]]
         if not len(starts):
             return (starts,) * 3 + (np.empty(0, np.uint64),) * 2
         low = part_hashes(self.sums, np.arange(size - gram + 1), np.arange(gram, size + 1))
@@ -85,7 +90,7 @@ class Symbols:
             low, place = np.where(left, low[:-step], low[step:]), np.where(left, place[:-step], place[step:])
             span += step
         new = np.ones(len(starts), bool)
-        new[1:] = (place[starts[1:]] != place[starts[:-1]]) | (text[1:] != text[:-1])
+        new[1:] = (place[starts[1:]] != place[starts[:-1]]) | (starts[1:] != starts[:-1] + 1) | (text[1:] != text[:-1])
         heads = np.flatnonzero(new)
         lengths = np.diff(np.append(heads, len(starts)))
         begins = starts[heads]
@@ -105,45 +110,50 @@ def first_of(keys: tuple[np.ndarray, ...], docs: np.ndarray, starts: np.ndarray,
     return first
 
 
-def repeat_finder(documents: DataFrame, width: int, gram: int, bytewise: bool, within: bool,
+def repeat_finder(documents: DataFrame, width: int, bytewise: bool, within: bool,
                   finish: Callable[[pa.Table, Symbols, np.ndarray], pa.Table], schema: str) -> DataFrame:
     """Calls finish(rows, symbols, covered) for all documents, with the symbols that repeated passages cover."""
-    spark = documents.sparkSession
-    buckets = 4 * int(spark.conf.get("spark.sql.shuffle.partitions")) | 1
+    buckets = 4 * int(documents.sparkSession.conf.get("spark.sql.shuffle.partitions")) | 1
+    first_gram, *grams = 2 * width // 5, 7 * width // 10, width
 
     def places(docs, starts, counts):
         return {"doc_ids": (docs, 8), "starts": (starts, 5), "counts": (counts, 2)}
 
-    def back(docs, starts, counts, **more) -> pa.Table:
-        return dealt(docs % buckets, buckets, places(docs, starts, counts) | more)
+    def sent(found: list[tuple[np.ndarray, ...]]) -> pa.Table:
+        """Stretches on their way to the bucket of their anchor. A bucket holds few enough for these shorter hashes."""
+        docs, starts, counts, anchor, content = (np.concatenate(x) for x in zip(*found))
+        return dealt((anchor % np.uint64(buckets)).astype(np.int64), buckets, places(docs, starts, counts) | {
+            "anchors": ((anchor >> np.uint64(32)).view(np.int64), 4), "hashes": (content.view(np.int64), 6)})
 
     def anchors(batches) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             found = []
             for at, texts in slices(batch.column("text"), SLICE):
                 symbols = Symbols(texts, bytewise)
-                text, begins, counts, anchor, content = symbols.stretches(width, gram)
-                docs = batch.column("doc_id").slice(at, len(texts)).to_numpy()[text]
-                found.append((docs, begins - symbols.first[text], counts, anchor, content))
-            docs, starts, counts, anchor, content = (np.concatenate(x) for x in zip(*found))
-            yield from dealt((anchor % np.uint64(buckets)).astype(np.int64), buckets, places(docs, starts, counts) | {
-                "anchors": ((anchor >> np.uint64(20)).view(np.int64), 5), "hashes": (content.view(np.int64), 8)}).to_batches()
+                text, begins, *rest = symbols.stretches(width, first_gram)
+                found.append((batch.column("doc_id").slice(at, len(texts)).to_numpy()[text], begins - symbols.first[text], *rest))
+            if found:
+                table = sent(found)
+                yield from table.append_column("kinds", pa.nulls(len(table), pa.binary())).to_batches()
 
     def judge(table: pa.Table) -> pa.Table:
+        known = table.filter(pc.is_valid(table["kinds"])).select(MARKS)
+        table = table.filter(pc.is_null(table["kinds"]))
         docs, starts, counts = unpacked(table["doc_ids"], 8), unpacked(table["starts"], 5), unpacked(table["counts"], 2)
-        anchor, content = unpacked(table["anchors"], 5), unpacked(table["hashes"], 8)
+        anchor, content = unpacked(table["anchors"], 4), unpacked(table["hashes"], 6)
         first = first_of((content, anchor), docs, starts, within)
         order = np.lexsort((content, anchor))
-        heads = np.flatnonzero(np.append(True, anchor[order][1:] != anchor[order][:-1]))
-        last = np.append(heads[1:], len(order)) - 1
+        heads = np.flatnonzero(np.append(True, anchor[order][1:] != anchor[order][:-1])[:len(order)])
+        last = np.append(heads[1:], len(order))[:len(heads)] - 1
         mixed = np.empty(len(docs), bool)
         mixed[order] = np.repeat(content[order][heads] != content[order][last], last - heads + 1)
         told = ~first | mixed
-        kind = np.where(first, OPEN, REPEAT)[told]
-        return back(docs[told], starts[told], counts[told], kinds=(kind, 1))
+        found = dealt(docs[told] % buckets, buckets, places(docs[told], starts[told], counts[told])
+                      | {"kinds": (np.where(first, OPEN, REPEAT)[told], 1)})
+        return pa.concat_tables([known, found.select(MARKS)])
 
     def located(rows: pa.Table, marks: pa.Table):
-        """(rows, symbols, marked text, its place and the marks' columns) of each slice of a group's texts."""
+        """(rows, symbols, and the text, place, passages and kind of the marks) of each slice of a group's texts."""
         ids = rows["doc_id"].to_numpy()
         docs = unpacked(marks["doc_ids"], 8)
         columns = [unpacked(marks["starts"], 5), unpacked(marks["counts"], 2), unpacked(marks["kinds"], 1)]
@@ -156,42 +166,46 @@ def repeat_finder(documents: DataFrame, width: int, gram: int, bytewise: bool, w
             starts, counts, kinds = (x[own] for x in columns)
             yield rows.slice(at, len(texts)), symbols, text, starts + symbols.first[text], counts, kinds
 
-    def passages(rows: pa.Table, marks: pa.Table) -> pa.Table:
-        found = [(np.empty(0, np.int64),) * 2 + (np.empty(0, np.uint64),)]
-        for part, symbols, text, begins, counts, kinds in located(rows, marks):
-            left = kinds == OPEN
-            text, begins, counts = np.repeat(text[left], counts[left]), begins[left], counts[left]
-            begins = np.repeat(begins - (np.cumsum(counts) - counts), counts) + np.arange(counts.sum())
-            found.append((part["doc_id"].to_numpy()[text], begins - symbols.first[text],
-                          part_hashes(symbols.sums, begins, begins + width)))
-        docs, starts, hashes = (np.concatenate(x) for x in zip(*found))
-        return dealt((hashes % np.uint64(buckets)).astype(np.int64), buckets,
-                     {"doc_ids": (docs, 8), "starts": (starts, 5), "hashes": (hashes.view(np.int64), 8)})
-
-    def compare(table: pa.Table) -> pa.Table:
-        docs, starts = unpacked(table["doc_ids"], 8), unpacked(table["starts"], 5)
-        again = ~first_of((unpacked(table["hashes"], 8),), docs, starts, within)
-        ones = np.ones(again.sum(), np.int64)
-        return back(docs[again], starts[again], ones, kinds=(ones * REPEAT, 1))
+    def spread(begins: np.ndarray, lengths: np.ndarray, size: int) -> np.ndarray:
+        """Whether each of `size` places is within one of the runs."""
+        change = np.zeros(size + 1, np.int64)
+        np.add.at(change, begins, 1)
+        np.add.at(change, begins + lengths, -1)
+        return np.cumsum(change[:-1]) > 0
+
+    def narrowed(gram: int):
+        """Splits open stretches by longer anchors. Repeats that are known already pass through their group's bucket."""
+        def split(rows: pa.Table, marks: pa.Table) -> pa.Table:
+            found, known = [], []
+            for part, symbols, text, begins, counts, kinds in located(rows, marks):
+                left = kinds == OPEN
+                among = spread(begins[left], counts[left], symbols.first[-1])
+                docs = part["doc_id"].to_numpy()
+                new, places_, *rest = symbols.stretches(width, gram, among)
+                found.append((docs[new], places_ - symbols.first[new], *rest))
+                text, begins = text[~left], begins[~left]
+                known.append((docs[text], begins - symbols.first[text], counts[~left], kinds[~left]))
+            if not found:
+                return SENT.empty_table()
+            docs, starts, counts, kinds = (np.concatenate(x) for x in zip(*known))
+            tables = [sent(found), dealt(docs % buckets, buckets, places(docs, starts, counts) | {"kinds": (kinds, 1)})]
+            return pa.concat_tables([SENT.empty_table(), *tables], promote_options="default").select(SENT.names)
+        return split
 
     def drop(rows: pa.Table, marks: pa.Table) -> pa.Table:
         results = []
         for part, symbols, text, begins, counts, kinds in located(rows, marks):
-            change = np.zeros(symbols.first[-1] + 1, np.int64)
-            known = kinds == REPEAT
-            np.add.at(change, begins[known], 1)
-            np.add.at(change, (begins + counts + width - 1)[known], -1)
-            results.append(finish(part, symbols, np.cumsum(change[:-1]) > 0))
+            results.append(finish(part, symbols, spread(begins, counts + width - 1, symbols.first[-1])))
         return pa.concat_tables(results)
 
-    texts = documents.select(F.pmod("doc_id", F.lit(buckets)).cast("int").alias("key"), *documents.columns)
-    marks = f"key int, {PLACES}, kinds binary"
-    told = kept(documents.select("doc_id", "text").mapInArrow(anchors, f"key int, {PLACES}, anchors binary, hashes binary")
-                .groupBy("key").applyInArrow(judge, marks))
-    grouped = texts.groupBy("key")
-    again = (grouped.cogroup(told.groupBy("key")).applyInArrow(passages, "key int, doc_ids binary, starts binary, hashes binary")
-             .groupBy("key").applyInArrow(compare, marks))
-    return grouped.cogroup(told.union(again).groupBy("key")).applyInArrow(drop, schema)
+    # Every step reads the same grouping of the texts, so Spark shuffles them once.
+    texts = documents.select(F.pmod("doc_id", F.lit(buckets)).cast("int").alias("key"), *documents.columns).groupBy("key")
+    stretches = documents.select("doc_id", "text").mapInArrow(anchors, SENT_COLUMNS)
+    marks = stretches.groupBy("key").applyInArrow(judge, MARK_COLUMNS)
+    for gram in grams:
+        stretches = texts.cogroup(marks.groupBy("key")).applyInArrow(narrowed(gram), SENT_COLUMNS)
+        marks = stretches.groupBy("key").applyInArrow(judge, MARK_COLUMNS)
+    return texts.cogroup(marks.groupBy("key")).applyInArrow(drop, schema)
 
 
 def kept_bytes(symbols: Symbols, gone: np.ndarray) -> tuple[np.ndarray, list[bytes]]:
@@ -222,7 +236,7 @@ def repeated_bytes(documents: DataFrame, width: int = 50) -> DataFrame:
         return pa.table({"doc_id": rows["doc_id"], "n_bytes": np.diff(symbols.first), "n_removed": lost, "n_spans": spans,
                          "kept_sha256": digests(left)})
 
-    return repeat_finder(documents.select("doc_id", "text"), width, 2 * width // 5, True, False, finish,
+    return repeat_finder(documents.select("doc_id", "text"), width, True, False, finish,
                          "doc_id long, n_bytes long, n_removed long, n_spans long, kept_sha256 string")
 
 
@@ -233,7 +247,7 @@ def without_repeated_bytes(documents: DataFrame, width: int = 50) -> DataFrame:
         texts = pa.array([x.decode("utf-8", "ignore") for x in left], pa.string())
         return rows.drop_columns(["key"]).set_column(rows.column_names.index("text") - 1, "text", texts)
 
-    found = repeat_finder(documents, width, 2 * width // 5, True, False, finish, documents.schema)
+    found = repeat_finder(documents, width, True, False, finish, documents.schema)
     return found.where("text <> ''")
 
 
@@ -256,5 +270,5 @@ def repeated_words(documents: DataFrame, width: int = 20) -> DataFrame:
         left = [copied[a:max(a, b - 1)].tobytes() for a, b in zip(bounds[:-1].tolist(), bounds[1:].tolist())]
         return pa.table({"doc_id": rows["doc_id"], "n_words": words.counts, "n_removed": lost, "kept_sha256": digests(left)})
 
-    return repeat_finder(documents.select("doc_id", "text"), width, 2 * width // 5, False, True, finish,
+    return repeat_finder(documents.select("doc_id", "text"), width, False, True, finish,
                          "doc_id long, n_words long, n_removed long, kept_sha256 string")
