@@ -74,7 +74,7 @@ def sketches(documents: DataFrame) -> DataFrame:
 
 
 def confirm(pairs: DataFrame, texts: DataFrame, percent: int) -> DataFrame:
-    """The pairs (a, b) whose texts share at least `percent` of all their shingles."""
+    """The pairs (a, b), the share of all their shingles that both texts have, and whether it is at least `percent`."""
     def confirmed(batches):
         for batch in batches:
             for at, left in slices(batch.column("text_a"), 1 << 20):
@@ -89,11 +89,15 @@ def confirm(pairs: DataFrame, texts: DataFrame, percent: int) -> DataFrame:
                 pair, found = pair[order], found[order]
                 both = np.bincount(pair[1:][(pair[1:] == pair[:-1]) & (found[1:] == found[:-1])].astype(np.int64),
                                    minlength=len(left))
-                yield batch.slice(at, len(left)).select(["a", "b"]).filter(pa.array(100 * both >= percent * (sizes - both)))
+                ids = batch.slice(at, len(left))
+                yield pa.RecordBatch.from_arrays(
+                    [ids.column("a"), ids.column("b"), pa.array(both / (sizes - both)),
+                     pa.array(100 * both >= percent * (sizes - both))], names=["a", "b", "share", "linked"])
 
     return (pairs.join(texts.select(F.col("doc_id").alias("a"), F.col("text").alias("text_a")), "a")
             .join(texts.select(F.col("doc_id").alias("b"), F.col("text").alias("text_b")), "b")
-            .select("a", "b", "text_a", "text_b").mapInArrow(confirmed, "a long, b long"))
+            .select("a", "b", "text_a", "text_b")
+            .mapInArrow(confirmed, "a long, b long, share double, linked boolean"))
 
 
 def near_duplicates(documents: DataFrame, percent: int = 75) -> DataFrame:
@@ -122,22 +126,26 @@ def near_duplicates(documents: DataFrame, percent: int = 75) -> DataFrame:
 
     along = Window.partitionBy("region").orderBy("next", "n_shingles", "first_id")
     mine = F.struct(F.col("first_id").alias("id"), F.col("n_shingles").alias("n"))
-    near = (regions.select(mine.alias("x"), F.array(F.first(mine).over(along), F.lag(mine).over(along)).alias("others"))
-            .select("x", F.explode("others").alias("y")).where("x.id <> y.id").where(alike("x.n", "y.n"))
+    placed = kept(regions.select("region", mine.alias("x"), F.first(mine).over(along).alias("head"), F.lag(mine).over(along).alias("last")))
+    near = (placed.select("x", F.explode(F.array("head", "last")).alias("y")).where("x.id <> y.id").where(alike("x.n", "y.n"))
             .select(F.least("x.id", "y.id").alias("a"), F.greatest("x.id", "y.id").alias("b")).distinct())
-    tried = kept(near)
-    links = kept(confirm(tried, texts, percent))
-
-    grouped = components(links).withColumnRenamed("node", "first_id")
-    apart = (regions.join(grouped, "first_id", "left")
-             .select("region", "first_id", "n_shingles", F.coalesce("component", "first_id").alias("component")))
-    mixed_regions = apart.groupBy("region").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high")
-    apart = kept(apart.join(mixed_regions.select("region"), "region"))
-    rest = (apart.alias("x").join(apart.alias("y"), "region").where("x.component <> y.component AND x.first_id < y.first_id")
-            .where(alike("x.n_shingles", "y.n_shingles"))
-            .select(F.col("x.first_id").alias("a"), F.col("y.first_id").alias("b")).distinct()
+    tried = kept(confirm(near, texts, percent))
+    links = tried.where("linked").select("a", "b")
+
+    grouped = components(links).withColumnRenamed("node", "id")
+    apart = (placed.select("region", "x.id", "x.n", F.col("head.id").alias("head")).join(grouped, "id", "left")
+             .withColumn("component", F.coalesce("component", "id")))
+    several = apart.groupBy("region").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high")
+    to_head = tried.select("a", "b", "share").union(tried.select("b", "a", "share")).toDF("id", "head", "share")
+    apart = kept(apart.join(several.select("region"), "region").join(to_head, ["id", "head"], "left")
+                 .withColumn("share", F.when(F.col("id") == F.col("head"), 1.0).otherwise(F.col("share"))))
+    # What two sets don't share is a distance, so sets whose distances from a third one differ too much can't be linked.
+    near_enough = F.coalesce(F.abs(F.col("x.share") - F.col("y.share")) <= 1 - percent / 100 + 1e-9, F.lit(True))
+    rest = (apart.alias("x").join(apart.alias("y"), "region").where("x.component <> y.component AND x.id < y.id")
+            .where(alike("x.n", "y.n") & near_enough)
+            .select(F.col("x.id").alias("a"), F.col("y.id").alias("b")).distinct()
             .join(tried, ["a", "b"], "left_anti"))
-    found = components(links.union(confirm(rest, texts, percent))).withColumnRenamed("node", "first_id")
+    found = components(links.union(confirm(rest, texts, percent).where("linked").select("a", "b"))).withColumnRenamed("node", "first_id")
 
     of_set = sets.select("set_hash", "n_shingles", "first_id").join(found, "first_id", "left").select(
         "set_hash", "n_shingles", F.coalesce("component", "first_id").alias("component"))
