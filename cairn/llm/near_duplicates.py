@@ -137,13 +137,17 @@ def near_duplicates(documents: DataFrame, percent: int = 75) -> DataFrame:
              .withColumn("component", F.coalesce("component", "id")))
     several = apart.groupBy("region").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high")
     to_head = tried.select("a", "b", "share").union(tried.select("b", "a", "share")).toDF("id", "head", "share")
-    apart = kept(apart.join(several.select("region"), "region").join(to_head, ["id", "head"], "left")
+    apart = (apart.join(several.select("region"), "region").join(to_head, ["id", "head"], "left")
                  .withColumn("share", F.when(F.col("id") == F.col("head"), 1.0).otherwise(F.col("share"))))
+    regions_of = apart.groupBy("id").agg(F.collect_set("region").alias("regions"))
+    apart = kept(apart.join(regions_of, "id"))
+    # A pair is only made in the first of its regions.
+    once = F.array_min(F.array_intersect("x.regions", "y.regions")) == F.col("region")
     # What two sets don't share is a distance, so sets whose distances from a third one differ too much can't be linked.
     near_enough = F.coalesce(F.abs(F.col("x.share") - F.col("y.share")) <= 1 - percent / 100 + 1e-9, F.lit(True))
     rest = (apart.alias("x").join(apart.alias("y"), "region").where("x.component <> y.component AND x.id < y.id")
-            .where(alike("x.n", "y.n") & near_enough)
-            .select(F.col("x.id").alias("a"), F.col("y.id").alias("b")).distinct()
+            .where(alike("x.n", "y.n") & near_enough & once)
+            .select(F.col("x.id").alias("a"), F.col("y.id").alias("b"))
             .join(tried, ["a", "b"], "left_anti"))
     found = components(links.union(confirm(rest, texts, percent).where("linked").select("a", "b"))).withColumnRenamed("node", "first_id")
 
