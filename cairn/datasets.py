@@ -577,3 +577,21 @@ def reload_vector_index(spark, base_dir, target: str | None = None):
     the vector index; returns the index rows."""
     from cairn.plans.jobs import reload_vector_index as job
     return job(_w(spark, base_dir), target or output_root(spark, "vector-index"))
+
+
+def calendar(spark, base_dir):
+    """Day calendar with week, month, quarter and fiscal attributes."""
+    from cairn.plans.calendar import calendar as days
+    return days(_w(spark, base_dir).table("raw_events"))
+
+
+def project_command_counts(spark, base_dir):
+    """How often each project ran each command, in all and successfully."""
+    from cairn.plans.activity import project_command_counts as counts
+    return counts(_w(spark, base_dir).unified)
+
+
+def api_requests(spark, base_dir):
+    """One row per gateway request, put together from its log lines."""
+    from cairn.plans.network import api_requests as requests
+    return requests(_w(spark, base_dir).table("gateway_logs"))

@@ -20,6 +20,13 @@ from cairn.functions.columns import col, ipv4_to_long
 
 # ---------------------------------------------------------------- projections
 
+def join_null_safe(left: DataFrame, right: DataFrame, keys: list[str], how: str = "inner") -> DataFrame:
+    """Inner or left join on `keys` in which NULL equals NULL; the left side's keys stay."""
+    renamed = right.withColumnsRenamed({k: f"_right_{k}" for k in keys})
+    equal = [F.col(k).eqNullSafe(F.col(f"_right_{k}")) for k in keys]
+    return left.join(renamed, equal, how).drop(*(f"_right_{k}" for k in keys))
+
+
 def select_fields(df: DataFrame, patterns: Sequence[str]) -> DataFrame:
     """Keep columns matching wildcard includes, then drop ``!``-prefixed excludes.
 
@@ -89,15 +96,6 @@ def filter_trailing(df: DataFrame, ts: str, as_of: str, days: int | None = None,
 
 # ---------------------------------------------------------------------- joins
 
-def bounded_broadcast(df: DataFrame, max_rows: int = 1_000_000) -> DataFrame:
-    """Broadcast a lookup side only after checking its row count.
-
-    Beyond ``max_rows`` the side is returned as is, and the planner falls
-    back to a shuffled join (or adaptive execution re-plans it)."""
-    n = df.limit(max_rows + 1).count()
-    return F.broadcast(df) if n <= max_rows else df
-
-
 def enrich(fact: DataFrame, dims: Sequence[tuple[DataFrame, Sequence[str], Mapping[str, Column] | None]],
            matched_flags: Sequence[str | None] | None = None) -> DataFrame:
     """Chain of left equi-joins. Each entry is ``(dim, keys, defaults)``;
@@ -196,7 +194,7 @@ def unhash(df: DataFrame, dictionary: DataFrame, fields: Mapping[str, tuple[str,
     ``fields`` maps an output name to ``(hash column, category)``. An unknown
     hash stays the hash text and NULL stays NULL. The dictionary is a bounded
     lookup (one row per public value), so it is broadcast after a size check."""
-    lookup = bounded_broadcast(dictionary.select(hash_col, category_col, value_col))
+    lookup = dictionary.select(hash_col, category_col, value_col)
     out = df
     for i, (name, (hcol, category)) in enumerate(fields.items()):
         alias = f"_v{i}"

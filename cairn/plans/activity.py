@@ -48,7 +48,7 @@ def project_profile(unified: DataFrame, plugin_execs: DataFrame, executions: Dat
         F.sum(F.when(F.col("is_exec_event") & (F.col("exit_code") == 0), F.col("event_count"))).alias("exec_success"),
         F.min_by("tool_version", F.when(has_v, F.struct("event_ts", "execution_id"))).alias("first_version"),
         F.max_by("tool_version", F.when(has_v, F.struct("event_ts", "execution_id"))).alias("last_version"),
-        F.bool_or(F.col("is_ci")).alias("_any_ci"), F.bool_or(~F.col("is_ci")).alias("_any_not_ci"),
+        F.bool_or(F.col("is_ci")).alias("_any_ci"), F.bool_or(~F.coalesce("is_ci", F.lit(False))).alias("_any_not_ci"),
         F.count_distinct("ip_hash").alias("ip_count"))
     sources = (executions.filter(F.col("project_id").isNotNull())
                .groupBy("project_id").agg(F.max("project_id_source").alias("project_id_source")))
@@ -318,7 +318,7 @@ def compounding_funnel(dim: DataFrame, unified: DataFrame, plugin_execs: DataFra
     ]
     # depth = number of leading predicates that hold (a NULL predicate fails)
     held = F.array(*[F.coalesce(p, F.lit(False)) for p in preds])
-    depth = F.coalesce(F.array_position(held, F.lit(False)) - 1, F.lit(len(preds)))
+    depth = F.coalesce(F.nullif(F.array_position(held, F.lit(False)), F.lit(0)) - 1, F.lit(len(preds)))
     d = d.withColumn("depth", depth.cast("int"))
     g = d.groupBy("cohort_week").agg(
         F.count(F.lit(1)).alias("base"),
@@ -462,3 +462,19 @@ def top_projects(summary: DataFrame, k: int = 10_000) -> DataFrame:
     w = Window.partitionBy("list_name").orderBy(F.col("events_total").desc(), F.col("project_id").asc())
     return (s.withColumn("rank", F.row_number().over(w)).filter(F.col("rank") <= k)
             .select("list_name", F.col("rank").cast("int"), "project_id", "events_total", "last_event_at"))
+
+
+TOOL_COMMANDS = ("add", "config", "discover", "elt", "environment", "init", "install", "invoke", "lock", "remove", "run",
+                 "job", "schedule", "select", "state", "test", "ui", "user", "upgrade", "version")
+
+
+def project_command_counts(unified: DataFrame) -> DataFrame:
+    """How often each project ran each command of the tool, in all and with exit code 0."""
+    def total(condition, name: str):
+        return F.coalesce(F.sum(F.when(condition, F.col("event_count"))), F.lit(0)).cast("long").alias(name)
+
+    counts = []
+    for command in TOOL_COMMANDS:
+        ran = F.col("verb") == command
+        counts += [total(ran, f"{command}_count_all"), total(ran & (F.col("exit_code") == 0), f"{command}_count_success")]
+    return unified.groupBy("project_id").agg(*counts)

@@ -140,7 +140,7 @@ def command_flags(arguments: DataFrame, dimension: DataFrame) -> DataFrame:
         name = "is_plugin_great_ex" if fam == "great_expectations" else f"is_plugin_{fam}"
         out[name] = F.exists(plugins, _family_test(fam))
     out.update({
-        "is_os_feature_environments": F.col("full_command").contains(" --environment="),
+        "is_os_feature_environments": F.col("command").contains(" --environment="),
         "is_os_feature_test": F.col("command_category") == "ferry test",
         "is_os_feature_run": is_run,
         "is_os_feature_mappers": mappers,

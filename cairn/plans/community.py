@@ -123,6 +123,8 @@ def ecosystem_contributions(items: DataFrame, connectors: DataFrame, catalog: Da
     """Contributions to connector repositories with catalog flags."""
     conn = connectors.select("platform", "full_name", "connector_type",
                              normalize_repo_url(F.col("repo_url")).alias("_url"))
+    # A repository that was deleted and made anew has two ids but one name.
+    conn = conn.groupBy("platform", "full_name").agg(F.min("connector_type").alias("connector_type"), F.min("_url").alias("_url"))
     listed = catalog_listing(catalog)
     c = (items.filter(~F.col("is_bot")).withColumn("full_name", F.concat_ws("/", "org", "repo"))
          .join(conn, ["platform", "full_name"]).join(listed, "_url", "left"))

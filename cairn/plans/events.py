@@ -222,7 +222,8 @@ def wide_events_full(events: DataFrame) -> DataFrame:
         "command": F.when(legacy, nullif(F.split_part(F.col("se_category"), F.lit(" "), F.lit(2))))
                    .otherwise(F.col("command")),
     })
-    return out.filter(~((F.col("event_name") == "telemetry_state_change_event") & F.col("project_id").isNull()))
+    setting_change = F.col("event_name").eqNullSafe("telemetry_state_change_event")
+    return out.filter(~(setting_change & F.col("project_id").isNull()))
 
 
 def nullif(c: Column) -> Column:
@@ -260,7 +261,7 @@ def sessionize_executions(wide: DataFrame) -> DataFrame:
         F.array_sort(F.collect_set("cli_state")).alias("cli_states"),
         F.array_sort(F.collect_set("block_type")).alias("block_types"),
         F.array_sort(F.array_distinct(F.flatten(F.collect_set("plugin_blocks")))).alias("plugin_blocks"),
-        F.first("cli_options", ignorenulls=True).alias("cli_options"),
+        F.min_by("cli_options", F.when(F.col("cli_options").isNotNull(), F.struct("event_ts", "event_id"))).alias("cli_options"),
         F.count(F.lit(1)).alias("event_count"))
     return agg.withColumn("duration_ms", millis_between("started_at", "finished_at"))
 

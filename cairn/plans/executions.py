@@ -95,11 +95,11 @@ UNIFIED_COLUMNS = ["execution_id", "project_id", "event_ts", "source", "verb", "
 def unified_executions(blend: DataFrame, executions: DataFrame, arguments: DataFrame, flags: DataFrame,
                        plugin_flags: DataFrame, dictionary: DataFrame) -> DataFrame:
     """All kept executions in one schema (internal wide form)."""
-    from cairn.operators.relational import unhash
+    from cairn.operators.relational import join_null_safe, unhash
     structured = (blend.filter(F.col("is_structured"))
-                  .join(arguments.select("command", "command_category", "verb", "environment", "flags"),
-                        ["command", "command_category"], "left")
-                  .join(flags, ["command", "command_category"], "left"))
+                  .transform(join_null_safe, arguments.select("command", "command_category", "verb", "environment", "flags"),
+                             ["command", "command_category"], "left")
+                  .transform(join_null_safe, flags, ["command", "command_category"], "left"))
     structured = structured.select(
         *BLEND_COLUMNS, "verb",
         F.when(F.col("environment") != "", F.col("environment")).alias("environment"),

@@ -8,6 +8,7 @@ from pyspark.sql.window import Window
 
 from cairn.functions.columns import ceil_minutes
 from cairn.operators.grouping import latest_per_key
+from cairn.operators.relational import join_null_safe
 
 SCHEDULE_KEY = ["tenant_resource_key", "cloud_project_id", "deployment_name", "schedule_name"]
 
@@ -26,7 +27,7 @@ def schedule_frequency(runs: DataFrame, schedules: DataFrame, as_of: str) -> Dat
             .groupBy(*SCHEDULE_KEY).agg(F.min("d").alias("first_day")))
     start = F.coalesce("first_day", end)
     spine = keys.filter(start <= end).select(*SCHEDULE_KEY, F.explode(F.sequence(start, end)).alias("date_day"))
-    dense = spine.join(daily, [*SCHEDULE_KEY, "date_day"], "left").fillna(0, subset=["runs"])
+    dense = join_null_safe(spine, daily, [*SCHEDULE_KEY, "date_day"], "left").fillna(0, subset=["runs"])
     w = Window.partitionBy(*SCHEDULE_KEY).orderBy("date_day").rowsBetween(-2, 0)
     total = F.sum("runs").over(w)
     return dense.select(*SCHEDULE_KEY, "date_day", F.col("runs").cast("long"),
@@ -47,7 +48,7 @@ def meter_executions(runs: DataFrame, frequency: DataFrame, deployments: DataFra
          .join(gone, ["tenant_resource_key", "cloud_project_id"], "left_anti")
          .withColumn("date_day", F.col("started_at").cast("date")))
     f = frequency.select(*SCHEDULE_KEY, "date_day", "avg_3d")
-    r = r.join(f, [*SCHEDULE_KEY, "date_day"], "left")
+    r = join_null_safe(r, f, [*SCHEDULE_KEY, "date_day"], "left")
     m = ceil_minutes("runtime_ms")
     dec = "decimal(12,1)"
     heavy = F.lit(0.5).cast(dec) + F.lit(0.1).cast(dec) * F.greatest(m - 5, F.lit(0))
@@ -68,7 +69,7 @@ def account_balances(tenants: DataFrame, metered: DataFrame, schedules: DataFram
     used = metered.groupBy("tenant_resource_key").agg(F.sum("credits").cast("decimal(12,1)").alias("credits_used"))
     latest_run = latest_per_key(runs.filter(F.col("started_at").isNotNull()), SCHEDULE_KEY,
                                 [F.col("started_at").desc(), F.col("execution_id").desc()])
-    sch = schedules.join(latest_run.select(*SCHEDULE_KEY, F.col("exit_code").alias("_last_exit")),
+    sch = join_null_safe(schedules, latest_run.select(*SCHEDULE_KEY, F.col("exit_code").alias("_last_exit")),
                          SCHEDULE_KEY, "left")
     counts = sch.groupBy("tenant_resource_key").agg(
         F.count_distinct("cloud_project_id").alias("project_count"),

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
@@ -68,11 +68,9 @@ def ip_dimension(events: DataFrame, wide_full: DataFrame, ranges: DataFrame) ->
 
     Addresses are distinct before the range join; the ranges are a bounded
     feed, joined on /16 buckets so the join is an equi-join."""
-    from cairn.operators.relational import bounded_broadcast
     ips = (events.filter(F.col("user_ipaddress").isNotNull())
            .select("user_ipaddress", "ip_hash").distinct())
     r = ranges.filter(F.col("start_ip").isNotNull()).select("provider", "start_ip", "end_ip").distinct()
-    r = bounded_broadcast(r, 2_000_000)
     points = ips.withColumn("_ip", ipv4_to_long("user_ipaddress")).filter(F.col("_ip").isNotNull())
     hits = range_join(points, "_ip", r, "start_ip", "end_ip")
     per_ip = hits.groupBy("ip_hash").agg(
@@ -123,40 +121,38 @@ def project_organizations(wide_full: DataFrame, unified: DataFrame,
     return derived
 
 
-# Gateway log lines: "(<36-character request id>) text" or JSON with requestId.
+# Gateway log lines: "(<36-character request id>) text", or JSON with requestId.
 _TEXT_ID = r"^\(([0-9a-fA-F-]{36})\)\s*(.*)$"
 
+# What text lines say about a request.
+_LOG_FIELDS = {
+    "status": r"[Ss]tatus:\s*(\d{3})",
+    "latency_ms": r"[Ll]atency:\s*(\d+)",
+    "path": r"Resource Path:\s*(\S+)",
+    "tool_version": r"User-Agent=Ferry/([^,}\s]+)",
+    "command": r"X-Ferry-Command=([^,}]+)",
+    "project_id": r"X-Project-ID=([^,}\s]+)",
+}
+
 
 def api_requests(logs: DataFrame) -> DataFrame:
-    """Parse gateway log lines (``timestamp``, ``message``) into one row per
-    request id: status, latency, path, version, command, project and the
-    MD5 of the client address. Text lines and JSON lines of one request are
-    collapsed by column-wise maximum; numbers are cast after aggregating."""
-    logs = logs.dropDuplicates(["timestamp", "message"])
+    """One row per gateway request from its log lines (``created_at``, ``message``).
+
+    A request that was tried again keeps the last status and latency. Lines without a request id are skipped, and what
+    no line tells is NULL. ``ip_hash`` is the MD5 of the client address."""
     msg = F.col("message")
-    is_json = msg.startswith("{")
-    rid = F.when(is_json, F.get_json_object(msg, "$.requestId")).otherwise(
-        F.nullif(F.regexp_extract(msg, _TEXT_ID, 1), F.lit("")))
     text = F.regexp_extract(msg, _TEXT_ID, 2)
-    path = F.coalesce(F.get_json_object(msg, "$.path"), F.get_json_object(msg, "$.resourcePath"),
-                      F.nullif(F.regexp_extract(text, r"(?:GET|POST|PUT|DELETE|PATCH)\s+(\S+)", 1), F.lit("")))
-    rows = logs.select(
-        rid.alias("request_id"), F.col("timestamp").alias("request_ts"),
-        F.coalesce(F.get_json_object(msg, "$.status"),
-                   F.nullif(F.regexp_extract(text, r"[Ss]tatus:\s*(\d{3})", 1), F.lit(""))).alias("status"),
-        F.coalesce(F.get_json_object(msg, "$.responseLatency"),
-                   F.nullif(F.regexp_extract(text, r"[Ll]atency:\s*(\d+)", 1), F.lit(""))).alias("latency"),
-        path.alias("path"),
-        F.nullif(F.regexp_extract(path, r"/v(\d+)/", 1), F.lit("")).alias("api_version"),
-        F.coalesce(F.get_json_object(msg, "$.command"),
-                   F.nullif(F.regexp_extract(text, r"command=([^&\s]+)", 1), F.lit(""))).alias("command"),
-        F.coalesce(F.get_json_object(msg, "$.projectId"),
-                   F.nullif(F.regexp_extract(text, r"project_id=([^&\s]+)", 1), F.lit(""))).alias("project_id"),
-        F.md5(F.get_json_object(msg, "$.ip")).alias("ip_hash"),
-    ).filter(F.col("request_id").isNotNull())
-    agg = rows.groupBy("request_id").agg(
-        F.min("request_ts").alias("request_ts"),
-        *[F.max(c).alias(c) for c in ("status", "latency", "path", "api_version", "command", "project_id",
-                                      "ip_hash")])
-    return agg.withColumns({"status": F.col("status").try_cast("int"),
-                            "latency_ms": F.col("latency").try_cast("long")}).drop("latency")
+    rid = F.coalesce(F.nullif(F.regexp_extract(msg, _TEXT_ID, 1), F.lit("")),
+                     F.when(msg.startswith("{"), F.get_json_object(msg, "$.requestId")))
+    lines = logs.select(
+        rid.alias("request_id"), "created_at", F.md5(F.get_json_object(msg, "$.ip")).alias("ip_hash"),
+        *[F.nullif(F.regexp_extract(text, pattern, 1), F.lit("")).alias(name) for name, pattern in _LOG_FIELDS.items()])
+
+    def last(name: str) -> Column:
+        return F.max_by(name, F.when(F.col(name).isNotNull(), F.struct("created_at", name))).alias(name)
+
+    requests = (lines.filter(F.col("request_id").isNotNull()).groupBy("request_id")
+                .agg(F.min("created_at").alias("requested_at"), *map(last, _LOG_FIELDS), last("ip_hash")))
+    return requests.withColumns({
+        "status": F.col("status").cast("int"), "latency_ms": F.col("latency_ms").try_cast("long"),
+        "api_version": F.nullif(F.regexp_extract("path", r"/v(\d+)/", 1), F.lit(""))})

@@ -99,7 +99,7 @@ def catalog_candidates(connectors: DataFrame, repos: DataFrame, catalog: DataFra
         F.split_part(F.col("full_name"), F.lit("/"), F.lit(1)).alias("variant"),
         F.when(F.col("connector_type") == "extractor", "extractors").otherwise("loaders").alias("plugin_type"),
         F.col("repo_url").alias("repo"), F.concat(F.lit("git+"), F.col("repo_url"), F.lit(".git")).alias("pip_url"),
-        F.col("description").alias("description")))
+        F.col("description").alias("description")), {"ignoreNullFields": "false"})
     return c.select("platform", "repo_id", "full_name", "repo_url", definition.alias("definition"))
 
 

@@ -106,21 +106,13 @@ def extract_since(df: DataFrame, cursor: str, start, lookback_days: int = 0) ->
 _VERSION = re.compile(r"^v=(\d+)$")
 
 
-def _local(path: str) -> str:
-    return path[len("file:"):] if path.startswith("file:") else path
-
-
 def list_versions(target: str) -> list[int]:
-    """Committed versions of a versioned table (folders with ``_SUCCESS``)."""
-    root = _local(target)
-    if not os.path.isdir(root):
-        return []
-    out = []
-    for name in os.listdir(root):
-        m = _VERSION.match(name)
-        if m and os.path.exists(os.path.join(root, name, "_SUCCESS")):
-            out.append(int(m.group(1)))
-    return sorted(out)
+    """Committed versions of a versioned table (folders with ``_SUCCESS``) on any file system that Spark reads."""
+    spark = SparkSession.active()
+    found = spark._jvm.org.apache.hadoop.fs.Path(os.path.join(target, "v=*", "_SUCCESS"))
+    files = found.getFileSystem(spark._jsc.hadoopConfiguration()).globStatus(found)
+    names = [f.getPath().getParent().getName() for f in files or []]
+    return sorted(int(m.group(1)) for m in map(_VERSION.match, names) if m)
 
 
 def current_version_path(target: str) -> str | None:

@@ -1,29 +1,26 @@
-"""Gateway log parsing on a few made-up log lines (invented for the test)."""
+"""Gateway log lines to one row per request. All requests, ids and addresses here are made up for the test."""
 
 import datetime as dt
-import hashlib
 
 from cairn.plans.network import api_requests
 
-RID = "0f8fad5b-d9cb-469f-a165-70867728950e"
+ID = "0a1b2c3d-0000-4000-8000-00000000000"
 
 
-def test_text_and_json_lines_collapse_per_request(spark):
-    t = dt.datetime(2024, 5, 1, 10, 0, 0)
+def test_lines_of_a_request_make_one_row_and_a_second_attempt_wins(spark):
+    at = dt.datetime(2024, 5, 1, 12)
     lines = [
-        (t, f"({RID}) Method request path: GET /v2/plugins/index?command=elt&project_id=p1"),
-        (t, f"({RID}) Method completed with status: 200"),
-        (t, f"({RID}) Method completed with status: 200"),  # repeated line
-        (t + dt.timedelta(seconds=1),
-         '{"requestId": "%s", "ip": "10.0.0.1", "status": "200", "responseLatency": "35"}' % RID),
-        (t, "unrelated line without a request id"),
+        (at, f"({ID}1) HTTP Method: GET, Resource Path: /ferry/api/v1/plugins"),
+        (at, f"({ID}1) Method request headers: {{Accept=*/*, User-Agent=Ferry/2.3.1, X-Ferry-Command=ferry add, X-Project-ID=p1}}"),
+        (at, f"({ID}1) Received response. Status: 504, Integration latency: 900 ms"),
+        (at + dt.timedelta(seconds=2), f"({ID}1) Received response. Status: 200, Integration latency: 35 ms"),
+        (at, f'{{"requestId": "{ID}1", "ip": "192.0.2.1"}}'),
+        (at, f'{{"requestId": "{ID}2", "ip": null}}'),
+        (at, "no request id here"),
     ]
-    df = spark.createDataFrame(lines, "timestamp timestamp_ntz, message string")
-    rows = api_requests(df).collect()
-    assert len(rows) == 1
-    r = rows[0]
-    assert r["request_id"] == RID and r["status"] == 200 and r["latency_ms"] == 35
-    assert r["path"].startswith("/v2/plugins/index") and r["api_version"] == "2"
-    assert r["command"] == "elt" and r["project_id"] == "p1"
-    assert r["ip_hash"] == hashlib.md5(b"10.0.0.1").hexdigest()
-    assert r["request_ts"] == t
+    rows = {r["request_id"][-1]: r for r in api_requests(spark.createDataFrame(lines, "created_at timestamp_ntz, message string")).collect()}
+    assert set(rows) == {"1", "2"}
+    r = rows["1"]
+    assert (r["status"], r["latency_ms"], r["api_version"], r["tool_version"]) == (200, 35, "1", "2.3.1")
+    assert (r["command"], r["project_id"], r["requested_at"]) == ("ferry add", "p1", at)
+    assert r["ip_hash"] and rows["2"]["status"] is None
