@@ -113,7 +113,7 @@ def first_of(keys: tuple[np.ndarray, ...], docs: np.ndarray, starts: np.ndarray,
 def repeat_finder(documents: DataFrame, width: int, bytewise: bool, within: bool,
                   finish: Callable[[pa.Table, Symbols, np.ndarray], pa.Table], schema: str) -> DataFrame:
     """Calls finish(rows, symbols, covered) for all documents, with the symbols that repeated passages cover."""
-    buckets = 2 * int(documents.sparkSession.conf.get("spark.sql.shuffle.partitions")) | 1
+    buckets = int(documents.sparkSession.conf.get("spark.sql.shuffle.partitions")) | 1
     first_gram, *grams = 2 * width // 5, 7 * width // 10, width
 
     def places(docs, starts, counts):
