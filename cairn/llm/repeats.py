@@ -199,7 +199,7 @@ def repeat_finder(documents: DataFrame, width: int, bytewise: bool, within: bool
         return pa.concat_tables(results)
 
     # Every step reads the same grouping of the texts, so Spark shuffles them once.
-    texts = documents.select(F.pmod("doc_id", F.lit(buckets)).cast("int").alias("key"), *documents.columns).groupBy("key")
+    texts = documents.select(F.pmod("doc_id", F.lit(buckets)).cast("int").alias("_group"), *documents.columns).groupBy("_group")
     stretches = documents.select("doc_id", "text").mapInArrow(anchors, SENT_COLUMNS)
     marks = stretches.groupBy("key").applyInArrow(judge, MARK_COLUMNS)
     for gram in grams:
@@ -245,7 +245,7 @@ def without_repeated_bytes(documents: DataFrame, width: int = 50) -> DataFrame:
     def finish(rows, symbols, gone):
         _, left = kept_bytes(symbols, gone)
         texts = pa.array([x.decode("utf-8", "ignore") for x in left], pa.string())
-        return rows.drop_columns(["key"]).set_column(rows.column_names.index("text") - 1, "text", texts)
+        return rows.drop_columns(["_group"]).set_column(rows.column_names.index("text") - 1, "text", texts)
 
     found = repeat_finder(documents, width, True, False, finish, documents.schema)
     return found.where("text <> ''")
