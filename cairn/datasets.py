@@ -9,30 +9,17 @@ published columns; nothing is collected to the driver.
 
 from __future__ import annotations
 
-import os
-import tempfile
-import uuid
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cairn.plans.warehouse import DEFAULT_AS_OF, Warehouse, checkpoint_dir
+from cairn.plans.warehouse import DEFAULT_AS_OF, Warehouse
+from cairn.sources.files import new_folder
 
 
 def _w(spark: SparkSession, base_dir: str, as_of: str = DEFAULT_AS_OF) -> Warehouse:
     return Warehouse.at(spark, base_dir, as_of)
 
 
-def output_root(spark: SparkSession, name: str) -> str:
-    """A fresh folder for a writing job: under the session's shared
-    checkpoint folder when one is configured, otherwise (local runs) a new
-    temporary folder."""
-    cp = checkpoint_dir(spark)
-    if cp:
-        return os.path.join(cp, "cairn-jobs", name, uuid.uuid4().hex)
-    return tempfile.mkdtemp(prefix=f"cairn-{name}-")
-
-
 # ------------------------------------------------------------------ staging
 
 def stage_events(spark, base_dir):
@@ -535,7 +522,7 @@ def ingest_event_stream(spark, base_dir, root: str | None = None):
     row with its ingest status."""
     from cairn.streaming.events import ingest_event_stream as ingest
     from cairn.streaming.events import landed_events
-    root = root or output_root(spark, "ingest")
+    root = root or new_folder(spark, "ingest")
     for q in ingest(spark, base_dir, root):
         q.awaitTermination()
     return landed_events(spark, root)
@@ -545,7 +532,7 @@ def stream_stage_events(spark, base_dir, root: str | None = None):
     """Run the staging stream until caught up and return the staged table."""
     from cairn.streaming.events import staged_table
     from cairn.streaming.events import stream_stage_events as stage
-    root = root or output_root(spark, "stream-staging")
+    root = root or new_folder(spark, "stream-staging")
     stage(spark, base_dir, root).awaitTermination()
     return staged_table(spark, root)
 
@@ -554,29 +541,28 @@ def publish_org_activity(spark, base_dir, as_of: str = DEFAULT_AS_OF, feed: str
     """Rebuild organisation activity and upsert it into the stored company
     feed, written as a new feed version; returns the new feed."""
     from cairn.plans.jobs import publish_org_activity as job
-    return job(_w(spark, base_dir, as_of), feed or output_root(spark, "company-feed"))
+    return job(Warehouse(spark, base_dir, as_of), feed or new_folder(spark, "company-feed"))
 
 
 def publish_hub_metrics(spark, base_dir, as_of: str = DEFAULT_AS_OF, target: str | None = None):
     """Rebuild the metrics, gate them with data checks and replace the keyed
     metrics feed; returns the exported lines."""
     from cairn.plans.jobs import publish_hub_metrics as job
-    return job(_w(spark, base_dir, as_of), target or output_root(spark, "hub-metrics"))
+    return job(Warehouse(spark, base_dir, as_of), target or new_folder(spark, "hub-metrics"))
 
 
 def refresh_telemetry_marts(spark, base_dir, as_of: str = DEFAULT_AS_OF, target: str | None = None):
     """Rebuild every telemetry mart in dependency order and run the data
     checks; returns one row per mart with its row count and check status."""
     from cairn.plans.jobs import refresh_telemetry_marts as job
-    # A private instance: the job swaps each mart for its written version.
-    return job(Warehouse(spark, base_dir, as_of), target or output_root(spark, "marts"))
+    return job(Warehouse(spark, base_dir, as_of), target or new_folder(spark, "marts"))
 
 
 def reload_vector_index(spark, base_dir, target: str | None = None):
     """Pages to documents, cleaned and embedded, written as a new version of
     the vector index; returns the index rows."""
     from cairn.plans.jobs import reload_vector_index as job
-    return job(_w(spark, base_dir), target or output_root(spark, "vector-index"))
+    return job(_w(spark, base_dir), target or new_folder(spark, "vector-index"))
 
 
 def calendar(spark, base_dir):

@@ -96,6 +96,12 @@ def filter_trailing(df: DataFrame, ts: str, as_of: str, days: int | None = None,
 
 # ---------------------------------------------------------------------- joins
 
+def spread_missing(key: str, row_id: str) -> Column:
+    """``key`` for a left join in which many rows have none: NULLs, which match
+    nothing, become distinct values, so they don't all meet in one task."""
+    return F.coalesce(F.col(key), F.concat(F.lit("none-"), F.col(row_id)))
+
+
 def enrich(fact: DataFrame, dims: Sequence[tuple[DataFrame, Sequence[str], Mapping[str, Column] | None]],
            matched_flags: Sequence[str | None] | None = None) -> DataFrame:
     """Chain of left equi-joins. Each entry is ``(dim, keys, defaults)``;

@@ -365,11 +365,13 @@ def monthly_segments(growth: DataFrame, unified: DataFrame, lifecycle: DataFrame
 
 def execution_fact(unified: DataFrame, lifecycle: DataFrame, segments: DataFrame, orgs: DataFrame,
                    ip_dim: DataFrame, as_of: str) -> DataFrame:
-    """Executions with activity, segment, organisation and address attributes."""
+    """Executions with activity, segment, organisation and address attributes.
+    Executions without an address count as not remote."""
+    from cairn.operators.relational import spread_missing
     end_of_day = F.date_add(_as_of(as_of), 1).cast("timestamp_ntz")
     u = unified.filter(F.col("event_ts") < end_of_day).withColumns({
         "event_date": F.col("event_ts").cast("date"), "month_start": month_start("event_ts"),
-        "_ip": F.coalesce("ip_hash", F.lit("UNKNOWN"))})
+        "_ip": spread_missing("ip_hash", "execution_id")})
     active = lifecycle.select("project_id", F.col("date_day").alias("event_date"), F.lit(True).alias("_act"))
     seg = segments.select("project_id", "month_start", "segment")
     prev = segments.select("project_id", F.add_months("month_start", 1).alias("month_start"),
@@ -384,7 +386,8 @@ def execution_fact(unified: DataFrame, lifecycle: DataFrame, segments: DataFrame
         F.coalesce("_act", F.lit(False)).alias("is_active_day"),
         F.coalesce("segment", F.lit("NO_PIPELINES")).alias("segment"),
         F.coalesce("prev_segment", F.lit("NO_PIPELINES")).alias("prev_segment"),
-        "org_name", "org_domain", "cloud_providers", "is_remote")
+        "org_name", "org_domain", "cloud_providers",
+        F.when(F.col("ip_hash").isNull(), F.lit(False)).otherwise(F.col("is_remote")).alias("is_remote"))
 
 
 def project_usage_summary(unified: DataFrame, as_of: str) -> DataFrame:
@@ -455,12 +458,13 @@ def acquisition_kpis(summary: DataFrame, as_of: str) -> DataFrame:
 
 
 def top_projects(summary: DataFrame, k: int = 10_000) -> DataFrame:
-    """Top ``k`` active and top ``k`` churned projects by event volume. The
-    ``row_number() <= k`` filter lets Spark keep only k rows per list in each
-    task before the final sort."""
+    """Top ``k`` active and top ``k`` churned projects by event volume. Each
+    task keeps its first k projects of a list, so only those are ranked."""
     s = summary.withColumn("list_name", F.when(F.col("is_churned"), "churned").otherwise("active"))
-    w = Window.partitionBy("list_name").orderBy(F.col("events_total").desc(), F.col("project_id").asc())
-    return (s.withColumn("rank", F.row_number().over(w)).filter(F.col("rank") <= k)
+    order = [F.col("events_total").desc(), F.col("project_id").asc()]
+    active, churned = (s.filter(F.col("list_name") == name).orderBy(*order).limit(k) for name in ("active", "churned"))
+    w = Window.partitionBy("list_name").orderBy(*order)
+    return (active.unionByName(churned).withColumn("rank", F.row_number().over(w))
             .select("list_name", F.col("rank").cast("int"), "project_id", "events_total", "last_event_at"))
 
 

@@ -213,13 +213,14 @@ def run_fingerprints(unified: DataFrame, plugin_execs: DataFrame) -> DataFrame:
 def plugin_usage_fact(plugin_execs: DataFrame, unified: DataFrame, fingerprints: DataFrame,
                       ip_dim: DataFrame) -> DataFrame:
     """Plugin executions with command, project, address and fingerprint attributes."""
+    from cairn.operators.relational import spread_missing
     u = unified.select("execution_id", "event_ts", "verb", "project_id", "environment", "ip_hash", "event_count",
                        "tool_version")
     f = fingerprints.select("execution_id", "chain_pk", "runtime_bin")
-    ip = ip_dim.select("ip_hash", "cloud_providers", "is_remote")
+    ip = ip_dim.select(F.col("ip_hash").alias("_ip"), "cloud_providers", "is_remote")
     out = (plugin_execs.join(u, "execution_id", "left").join(f, "execution_id", "left")
-           .join(ip, "ip_hash", "left"))
-    return out.withColumn("event_date", F.col("event_ts").cast("date"))
+           .withColumn("_ip", spread_missing("ip_hash", "plugin_exec_id")).join(ip, "_ip", "left"))
+    return out.drop("_ip").withColumn("event_date", F.col("event_ts").cast("date"))
 
 
 USAGE_COLUMNS = ["plugin_exec_id", "execution_id", "event_ts", "event_date", "project_id", "verb", "environment",

@@ -119,8 +119,8 @@ REPLAY_COLUMNS = ["failure_id", "event_id", "schema_key", "error_message", "coll
 # --------------------------------------------------------------- tracker events
 
 def event_candidates(raw: DataFrame, replayed: DataFrame) -> DataFrame:
-    """Valid landed rows plus replayed dead letters whose id is not among the
-    valid landed ids, in the staged layout (before de-duplication)."""
+    """Valid landed rows plus replayed dead letters, in the staged layout
+    (before de-duplication)."""
     good = raw.filter(~raw_event_rejected())
     from_raw = good.select(
         "event_id",
@@ -136,10 +136,7 @@ def event_candidates(raw: DataFrame, replayed: DataFrame) -> DataFrame:
         "contexts", "unstruct_event",
         F.lit(False).alias("is_replayed"), "user_ipaddress",
     )
-    valid_ids = good.select("event_id").filter(F.col("event_id").isNotNull())
-    rep = (replayed.filter(F.col("event_id").isNotNull())
-           .join(valid_ids, "event_id", "left_anti"))
-    from_replay = rep.select(
+    from_replay = replayed.filter(F.col("event_id").isNotNull()).select(
         "event_id",
         F.coalesce(nullif_empty("app_id"), F.lit(DEFAULT_APP_ID)).alias("app_id"),
         "event", "event_name", "event_vendor", "event_version",
@@ -156,15 +153,16 @@ def event_candidates(raw: DataFrame, replayed: DataFrame) -> DataFrame:
 
 
 def event_winner_order() -> list:
-    """Latest event time first, then the earliest load and collector time;
-    the remaining keys only make exact ties deterministic."""
-    return [F.col("derived_ts").desc_nulls_last(), F.col("uploaded_at").asc_nulls_last(),
-            F.col("collector_ts").asc_nulls_last(), F.col("is_replayed").asc(),
+    """Landed rows before replayed ones, then the latest event time, the
+    earliest load and collector time; the remaining keys only make exact ties
+    deterministic."""
+    return [F.col("is_replayed").asc(), F.col("derived_ts").desc_nulls_last(), F.col("uploaded_at").asc_nulls_last(),
+            F.col("collector_ts").asc_nulls_last(),
             F.col("unstruct_event").asc_nulls_last(), F.col("contexts").asc_nulls_last()]
 
 
 def dedupe_events(candidates: DataFrame) -> DataFrame:
-    """One row per event id: latest ``derived_ts``, ties to the earliest load,
+    """One row per event id, a landed one if there is any: latest ``derived_ts``, ties to the earliest load,
     then the earliest collector time."""
     return latest_per_key(candidates, ["event_id"], event_winner_order())
 

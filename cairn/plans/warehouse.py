@@ -3,24 +3,20 @@
 :class:`Warehouse` reads the landed tables under a base directory and
 exposes every job's result as a lazily built DataFrame. Results that many
 jobs read (staged events, the wide event table, executions, unified and
-plugin executions) can be materialised once: with ``spark.checkpoint.dir``
-set on the session they are checkpointed there, which also cuts the lineage
-so a lost executor recomputes from the checkpoint, not from the raw files.
-Without a checkpoint folder the plans stay lazy and Spark reuses identical
-exchanges within each query.
+plugin executions) are written once as Parquet tables to the folder that
+``spark.checkpoint.dir`` names.
 """
 
 from __future__ import annotations
 
 import datetime
-import tempfile
 import threading
 from functools import cached_property
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cairn.sources.files import new_folder
 from cairn.sources.tables import read_table
 
 DEFAULT_AS_OF = "2024-12-31"
@@ -29,41 +25,19 @@ _CACHE: dict = {}
 _LOCK = threading.Lock()
 
 
-def checkpoint_dir(spark: SparkSession) -> str | None:
-    """The shared checkpoint folder the session names, if any."""
-    try:
-        d = spark.sparkContext.getCheckpointDir()
-    except Exception:
-        d = None
-    return d or spark.conf.get("spark.checkpoint.dir", None)
-
-
-def ensure_local_checkpoint_dir(spark: SparkSession) -> None:
-    """A single-machine session that names no checkpoint folder gets a new
-    private one (on one machine a local folder is shared by every task).
-    Cluster sessions are left as they are."""
-    if checkpoint_dir(spark) is None and spark.sparkContext.master.startswith("local"):
-        spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="cairn-checkpoints-"))
-
-
 class Warehouse:
     """Every job of the library composed over the tables under ``base_dir``."""
 
-    def __init__(self, spark: SparkSession, base_dir: str, as_of: str = DEFAULT_AS_OF,
-                 materialize: bool | None = None):
+    def __init__(self, spark: SparkSession, base_dir: str, as_of: str = DEFAULT_AS_OF):
         self.spark = spark
         self.base_dir = base_dir
         self.as_of = as_of
         self.as_of_date = datetime.date.fromisoformat(as_of)
-        if materialize is None:
-            materialize = True
-            ensure_local_checkpoint_dir(spark)
-        self.materialize = materialize
 
     @classmethod
     def at(cls, spark: SparkSession, base_dir: str, as_of: str = DEFAULT_AS_OF) -> "Warehouse":
         """Shared instance per session, folder and date, so jobs run in one
-        session reuse each other's (lazy or checkpointed) results."""
+        session reuse each other's results."""
         key = (id(spark), base_dir, as_of)
         with _LOCK:
             w = _CACHE.get(key)
@@ -82,19 +56,13 @@ class Warehouse:
         return read_table(self.spark, self.base_dir, name)
 
     def _keep(self, df: DataFrame, name: str) -> DataFrame:
-        """Materialise a widely shared intermediate (``name``).
-
-        With a checkpoint folder, a reliable checkpoint is written there and
-        the returned DataFrame reads it: the lineage is cut, so a lost
-        executor re-reads checkpoint files instead of recomputing the chain,
-        and later plans stay small. Without one (a cluster session that names
-        no shared folder), the intermediate is persisted in memory and on
-        disk; lost blocks are recomputed from lineage."""
-        if not self.materialize:
-            return df
-        if checkpoint_dir(self.spark):
-            return df.checkpoint(eager=True)
-        return df.persist(StorageLevel.MEMORY_AND_DISK)
+        """Write a widely shared intermediate once, as a Parquet table in the
+        shared folder, and read it from there: each later job scans only the
+        columns and row groups it needs, and a lost executor re-reads files
+        instead of recomputing the chain."""
+        path = new_folder(self.spark, name)
+        df.write.parquet(path)
+        return self.spark.read.schema(df.schema).parquet(path)
 
     # ---------------------------------------------------------------- staging
     @cached_property

@@ -10,6 +10,8 @@ from __future__ import annotations
 
 import os
 import re
+import tempfile
+import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -106,6 +108,19 @@ def extract_since(df: DataFrame, cursor: str, start, lookback_days: int = 0) ->
 _VERSION = re.compile(r"^v=(\d+)$")
 
 
+def new_folder(spark: SparkSession, name: str) -> str:
+    """Path of a folder of this call alone, under the folder that all
+    executors share (``spark.checkpoint.dir``). A session on one machine may
+    leave that unset and gets a temporary folder."""
+    shared = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+    if shared is None:
+        if not spark.sparkContext.master.startswith("local"):
+            raise ValueError("spark.checkpoint.dir must name a folder that all executors share")
+        shared = "file://" + tempfile.mkdtemp(prefix="cairn-")
+        spark.sparkContext.setCheckpointDir(shared)
+    return f"{shared.rstrip('/')}/{name}-{uuid.uuid4().hex}"
+
+
 def list_versions(target: str) -> list[int]:
     """Committed versions of a versioned table (folders with ``_SUCCESS``) on any file system that Spark reads."""
     spark = SparkSession.active()
