@@ -11,6 +11,9 @@ import pyarrow.compute as pc
 
 SLICE_BYTES = 4 << 20
 CACHE_WORDS = 400_000
+MARK = " 0"
+#: Words encoded as one text: fewer cost more calls, more cost more in each.
+JOINED = 20
 #: A space with white space on both sides (or at the end) belongs to a longer run, which must not be cut.
 UNSAFE = r"[\s\x00\x0b\x1c-\x1f\x{85}\p{Z}] (?:[\s\x0b\x1c-\x1f\x{85}\p{Z}]|$)|\x00"
 
@@ -55,6 +58,7 @@ class WordTokenizer:
 
         self.tokenizer = Tokenizer.from_file(path)
         self.tokenizer.encode_special_tokens = True
+        self.mark, = self.tokenizer.encode(MARK, add_special_tokens=False).ids
         self._clear()
 
     def _clear(self) -> None:
@@ -64,33 +68,42 @@ class WordTokenizer:
         self.lengths = np.empty(1 << 16, np.int64)
         self.used = 0
 
-    def _encode(self, texts: list[str]) -> list[list[int]]:
-        return [x.ids for x in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+    def _encode(self, texts: list[str]) -> list[np.ndarray]:
+        return [np.array(x.ids, np.uint32) for x in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+
+    def _remember(self, words: list[str], ids: np.ndarray, lengths: np.ndarray) -> None:
+        first = len(self.known)
+        while self.used + len(ids) > len(self.ids):
+            self.ids = np.concatenate([self.ids, np.empty_like(self.ids)])
+        while first + len(words) > len(self.starts):
+            self.starts = np.concatenate([self.starts, np.empty_like(self.starts)])
+            self.lengths = np.concatenate([self.lengths, np.empty_like(self.lengths)])
+        self.ids[self.used:self.used + len(ids)] = ids
+        self.starts[first:first + len(words)] = self.used + np.cumsum(lengths) - lengths
+        self.lengths[first:first + len(words)] = lengths
+        self.used += len(ids)
+        self.known.update(zip(words, range(first, first + len(words))))
 
     def _words(self, words: list[str]) -> np.ndarray:
-        """Cache number of each word, encoding those not seen yet."""
+        """Cache number of each word, encoding those not seen yet.
+
+        Words are encoded many at a time, with MARK behind each. Its id stands for a lone digit, so it comes from no
+        word without that digit. Words that have it, or don't begin with a space, are encoded one by one.
+        """
         if len(self.known) + len(words) > CACHE_WORDS:
             self._clear()
-        numbers = list(map(self.known.get, words))
-        new = [i for i, n in enumerate(numbers) if n is None]
-        for at in range(0, len(new), 10_000):
-            part = new[at:at + 10_000]
-            found = self._encode([words[i] for i in part])
-            lengths = np.fromiter(map(len, found), np.int64, len(found))
-            flat = np.fromiter((i for ids in found for i in ids), np.uint32, int(lengths.sum()))
-            first = len(self.known)
-            while self.used + len(flat) > len(self.ids):
-                self.ids = np.concatenate([self.ids, np.empty_like(self.ids)])
-            while first + len(part) > len(self.starts):
-                self.starts = np.concatenate([self.starts, np.empty_like(self.starts)])
-                self.lengths = np.concatenate([self.lengths, np.empty_like(self.lengths)])
-            self.ids[self.used:self.used + len(flat)] = flat
-            self.starts[first:first + len(part)] = self.used + np.cumsum(lengths) - lengths
-            self.lengths[first:first + len(part)] = lengths
-            self.used += len(flat)
-            for k, i in enumerate(part, first):
-                self.known[words[i]] = numbers[i] = k
-        return np.array(numbers, np.int64)
+        new = [w for w in words if w not in self.known]
+        joined = [w for w in new if w[:1] == " " and MARK[1] not in w]
+        if joined:
+            ids = np.concatenate(self._encode([MARK.join(joined[at:at + JOINED]) + MARK
+                                               for at in range(0, len(joined), JOINED)]))
+            marks = np.flatnonzero(ids == self.mark)
+            self._remember(joined, ids[ids != self.mark], np.diff(marks, prepend=-1) - 1)
+        apart = [w for w in new if w[:1] != " " or MARK[1] in w]
+        if apart:
+            found = self._encode(apart)
+            self._remember(apart, np.concatenate(found), np.array([len(ids) for ids in found], np.int64))
+        return np.fromiter(map(self.known.__getitem__, words), np.int64, len(words))
 
     def encode(self, texts: pa.LargeStringArray) -> tuple[np.ndarray, np.ndarray]:
         """Ids of all texts one after another (uint32), and how many each text has. Texts hold no nulls."""
@@ -112,7 +125,7 @@ class WordTokenizer:
             runs = np.split(ids, offsets[whole])
             joined = [runs[0]]
             for own, rest in zip(apart, runs[1:]):
-                joined += [np.array(own, np.uint32), rest]
+                joined += [own, rest]
             ids = np.concatenate(joined)
             counts[whole] = [len(own) for own in apart]
         return ids, counts

@@ -6,6 +6,7 @@ import zlib
 from itertools import combinations
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -20,7 +21,7 @@ from cairn.llm.quality import judge
 from cairn.llm.repeats import repeated_bytes, repeated_words, without_repeated_bytes
 from cairn.llm.shared import new_folder
 from cairn.llm.token_files import BLOCK, pack_bits, read_token_files, unpack_bits, write_token_files
-from cairn.llm.tokens import tokenizer_file
+from cairn.llm.tokens import WordTokenizer, tokenizer_file
 from cairn.llm.url_rules import judge_urls
 
 WORD = r"[^\x20\x09-\x0D]+"
@@ -66,6 +67,19 @@ def test_packing_places_every_token_once_without_gaps(documents):
     assert max(sequences.values()) <= 64
 
 
+@pytest.mark.parametrize("name", ["word_bpe_49k.json", "byte_bpe_50k.json"])
+def test_words_encoded_together_give_the_ids_of_whole_texts(name):
+    texts = ["", "0", " 0 0", "a 0 b", "10 000 b0b 0", "it's ' 0's", "x\n y\n0 z", "two  spaces 0", "end ", "<|endoftext|> 0 a",
+             "é e\u0301 \u0301 \uff10 ٠ ₀", " ".join(f"word{i} w{chr(97 + i % 26)}{'x' * i}" for i in range(90))]
+    whole = Tokenizer.from_file(tokenizer_file(name))
+    whole.encode_special_tokens = True
+    tokenizer = WordTokenizer(tokenizer_file(name))
+    for again in range(2):
+        ids, counts = tokenizer.encode(pa.array(texts, pa.large_string()))
+        found = np.split(ids, np.cumsum(counts)[:-1])
+        assert [x.tolist() for x in found] == [whole.encode(t, add_special_tokens=False).ids for t in texts]
+
+
 def test_layout_pairs_large_pieces_and_fills_gaps():
     for counts, least in (({60: 3, 40: 3}, 3), ({40: 5}, 3), ({34: 4, 32: 2}, 2), ({100: 2, 1: 100}, 3), ({}, 0)):
         runs = plan_layout(counts, 100)
