@@ -110,7 +110,7 @@ def nearest(vectors: DataFrame, queries: DataFrame, count: int = 10, reach: floa
                         [pa.array(np.broadcast_to(own[:, None], found.shape)[there]), pa.array(found[there]),
                          pa.array(apart[there])], names=["query_id", "vec_id", "score"])
 
-    found = (stored.union(asking).repartition(shards, "shard").sortWithinPartitions("shard", "asks")
+    found = (stored.union(asking).repartitionById(shards, "shard").sortWithinPartitions("shard", "asks")
              .mapInArrow(search, FOUND))
     best = Window.partitionBy("query_id").orderBy("score", "vec_id")
     return (found.withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= count)
