@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -21,6 +22,19 @@ SYMBOL_BYTES = np.isin(np.arange(256), [*b"#*$%&|<>"])
 PHRASE = 5
 
 
+def full_lines(words: Words) -> tuple[np.ndarray, ...]:
+    """First byte, end (before the line break), text number, first word and end word of each line that has words."""
+    breaks = np.flatnonzero(words.data == 10)
+    begins = np.union1d(words.texts[:-1], breaks + 1)
+    begins = begins[begins < len(words.data)]
+    ends = np.append(begins[1:], len(words.data))
+    text = np.searchsorted(words.texts, begins, side="right") - 1
+    ends -= (ends > begins) & (words.data[ends - 1] == 10)
+    low, high = np.searchsorted(words.starts, begins), np.searchsorted(words.starts, ends)
+    full = high > low
+    return tuple(x[full] for x in (begins, ends, text, low, high))
+
+
 def measure(documents: DataFrame, host: str) -> DataFrame:
     """Per document: its measures, a hash of its words, and the hash and word count of each distinct line."""
     def per_text(flags: np.ndarray, bounds: np.ndarray) -> np.ndarray:
@@ -36,15 +50,7 @@ def measure(documents: DataFrame, host: str) -> DataFrame:
                 shared, _ = repeated(found + of[starts] * GOLDEN)
                 phrases = covered(starts[shared], PHRASE, len(of))
 
-                breaks = np.flatnonzero(words.data == 10)
-                begins = np.union1d(words.texts[:-1], breaks + 1)
-                begins = begins[begins < len(words.data)]
-                ends = np.append(begins[1:], len(words.data))
-                text = np.searchsorted(words.texts, begins, side="right") - 1
-                ends -= (ends > begins) & (words.data[ends - 1] == 10)
-                low, high = np.searchsorted(words.starts, begins), np.searchsorted(words.starts, ends)
-                full = high > low
-                begins, ends, text, low, high = (x[full] for x in (begins, ends, text, low, high))
+                begins, ends, text, low, high = full_lines(words)
                 _, again = repeated(part_hashes(running(SYMBOLS[words.data]), begins, ends) + text.astype(np.uint64) * GOLDEN)
                 folded = running(words.hashes(FOLDED))
                 lines = part_hashes(folded, low, high)
@@ -84,7 +90,8 @@ def judge(documents: DataFrame, host: str = "source", least_documents: int = 30,
     lie in repeated 5-word phrases, or if lines over the limit hold so many of its words that less than `least_left`
     remain. Null texts count as empty; documents without a host form a host of their own.
 
-    Returns doc_id, the measures, base_failed, n_frequent_line_words and kept.
+    Returns doc_id, the measures, base_failed, n_frequent_line_words, frequent_lines (hashes of its lines over the limit,
+    null if it has none) and kept.
     """
     measured = kept(measure(documents, host))
     by_host = measured.groupBy("host").agg(F.countDistinct("text_hash").alias("host_texts"))
@@ -99,10 +106,49 @@ def judge(documents: DataFrame, host: str = "source", least_documents: int = 30,
     listed = measured.select("doc_id", "host", F.explode(F.arrays_zip("lines", "line_words")).alias("x"))
     lost = (listed.select("doc_id", "host", "x.lines", "x.line_words").alias("d")
             .join(frequent.alias("f"), F.expr("d.lines = f.line AND d.host <=> f.host"))
-            .groupBy("doc_id").agg(F.sum("line_words").alias("n_frequent_line_words")))
+            .groupBy("doc_id").agg(F.sum("line_words").alias("n_frequent_line_words"), F.collect_set("line").alias("frequent_lines")))
     failed = (F.col("n_words") < 10) | (100 * F.col("n_repeat_words") > 20 * F.col("n_words"))
     left = F.col("n_words") - F.col("n_frequent_line_words")
     return (measured.drop("host", "text_hash", "lines", "line_words").join(lost, "doc_id", "left")
             .fillna(0, ["n_frequent_line_words"])
             .withColumn("base_failed", failed)
             .withColumn("kept", ~failed & (left >= least_left * F.col("n_words"))))
+
+
+def without_frequent_lines(documents: DataFrame, **limits) -> DataFrame:
+    """The documents that judge keeps, with all their columns, but without their lines over the limit.
+
+    A line goes with its line break; all other text stays as it is. Of rows that share a doc_id, all stay if one is kept,
+    and each loses the lines of them all. Rows without a doc_id go.
+    """
+    verdicts = (judge(documents, **limits).where("kept").groupBy("doc_id")
+                .agg(F.flatten(F.collect_list("frequent_lines")).alias("_frequent")))
+
+    columns = documents.columns
+
+    def cleaned(batches):
+        for batch in batches:
+            place = batch.schema.names.index("text")
+            listed = batch.column("_frequent")
+            for at, texts in slices(batch.column("text"), 1 << 20):
+                rows = batch.slice(at, len(texts))
+                frequent = listed.slice(at, len(texts))
+                sizes = pc.list_value_length(frequent).to_numpy(zero_copy_only=False)
+                if sizes.any():
+                    words = Words(texts)
+                    begins, ends, text, low, high = full_lines(words)
+                    lines = part_hashes(running(words.hashes(FOLDED)), low, high) + text.astype(np.uint64) * GOLDEN
+                    over = (frequent.flatten().to_numpy().view(np.uint64)
+                            + np.repeat(np.arange(len(texts), dtype=np.uint64), sizes) * GOLDEN)
+                    gone = np.isin(lines, over)
+                    change = np.zeros(len(words.data) + 2, np.int64)
+                    broken = np.append(words.data, 0)[ends] == 10
+                    np.add.at(change, begins[gone], 1)
+                    np.add.at(change, (ends + broken)[gone], -1)
+                    left = np.cumsum(change)[:len(words.data)] == 0
+                    bounds = words.texts.tolist()
+                    rows = rows.set_column(place, "text", pa.array(
+                        [words.data[a:b][left[a:b]].tobytes().decode() for a, b in zip(bounds, bounds[1:])], pa.string()))
+                yield rows.select(columns)
+
+    return documents.join(verdicts, "doc_id").select(*columns, "_frequent").mapInArrow(cleaned, documents.schema)

@@ -17,7 +17,7 @@ from cairn.llm.mixing import mix, mixed_documents
 from cairn.llm.near_duplicates import near_duplicates
 from cairn.llm.neighbours import nearest
 from cairn.llm.packing import pack_documents, plan_layout
-from cairn.llm.quality import judge
+from cairn.llm.quality import judge, without_frequent_lines
 from cairn.llm.repeats import repeated_bytes, repeated_words, without_repeated_bytes
 from cairn.llm.shared import new_folder
 from cairn.llm.token_files import BLOCK, pack_bits, read_token_files, unpack_bits, write_token_files
@@ -115,6 +115,19 @@ def test_quality_drops_documents_that_are_only_page_furniture(spark):
     assert kept[200]["base_failed"] and kept[201]["base_failed"] and kept[201]["n_repeat_words"] == 60
 
 
+def test_frequent_lines_leave_the_texts_of_kept_documents(spark):
+    menu = "Home about  news contact imprint privacy terms help search login"
+    own = [" ".join(f"t{i}é{j}" for j in range(120)) for i in range(40)]
+    texts = [f"{menu}\n{t}\n\n{menu.lower()}" if i % 2 else f" \n{t}\r\n {menu} \n{t[:9]}\n" for i, t in enumerate(own)]
+    rows = [(i, 1, t, "h", "x") for i, t in enumerate(texts)]
+    rows += [(90, 1, own[0] + " end\n", None, "x"), (91, 1, None, "h", "x"), (92, 1, menu, "h", "x")]
+    table = spark.createDataFrame(rows, "doc_id long, frequent_lines int, text string, source string, kept string")
+    left = without_frequent_lines(table)
+    assert left.schema == table.schema
+    found = {r["doc_id"]: r["text"] for r in left.collect()}
+    assert found == {i: f"{t}\n\n" if i % 2 else f" \n{t}\r\n{t[:9]}\n" for i, t in enumerate(own)} | {90: own[0] + " end\n"}
+
+
 def test_neighbours_match_brute_force(spark):
     random = np.random.default_rng(3)
     vectors = np.round(random.normal(size=(700, 8)), 1).astype(np.float32)
