@@ -12,16 +12,21 @@ from pyspark.sql import functions as F
 from cairn.llm.mixing import mixed_documents
 from cairn.llm.near_duplicates import without_near_duplicates
 from cairn.llm.packing import pack_documents
-from cairn.llm.quality import judge
+from cairn.llm.quality import without_frequent_lines
 from cairn.llm.repeats import without_repeated_bytes
 from cairn.llm.shared import as_table
 from cairn.llm.tokens import tokenizer_file
 from cairn.sources.tables import read_table
 
 
+def counted(docs: DataFrame) -> DataFrame:
+    """The documents with n_chars set to the length of their texts."""
+    return docs.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
+
+
 def quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents that the quality rules keep."""
-    return docs.join(judge(docs).where("kept").select("doc_id"), "doc_id", "left_semi")
+    """Documents that the quality rules keep, without lines that very many documents of their source share."""
+    return counted(without_frequent_lines(docs))
 
 
 def near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -31,7 +36,7 @@ def near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFr
 
 def repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents without passages of 50 bytes or more that an earlier document has."""
-    return without_repeated_bytes(docs).withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
+    return counted(without_repeated_bytes(docs))
 
 
 def source_mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
