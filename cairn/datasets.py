@@ -36,9 +36,7 @@ def replay_dead_letters(spark, base_dir):
 
 def quarantine_invalid(spark, base_dir):
     """Landed rows that fail validation, with the reason."""
-    from cairn.plans.staging import quarantine_invalid as q
-    w = _w(spark, base_dir)
-    return q(w.table("raw_events"), w.table("bad_events"))
+    return _w(spark, base_dir).quarantined
 
 
 def stage_daily_counts(spark, base_dir):
@@ -78,23 +76,25 @@ def stage_chat_members(spark, base_dir):
 
 def raw_upsert(spark, base_dir):
     """Final state of the member raw table after applying its load batches in order."""
-    from cairn.plans.staging import raw_upsert as upsert
-    return upsert(_w(spark, base_dir).table("chat_members"))
+    return _w(spark, base_dir).members_raw
+
 
+def extract_since(spark, base_dir, start: str | None = "2024-10-01 00:00:00", lookback_days: int = 0,
+                  bookmarks: str | None = None):
+    """Code-host records changed since ``start`` minus the look-back.
 
-def extract_since(spark, base_dir, start: str = "2024-10-01 00:00:00", lookback_days: int = 0):
-    """Code-host records changed since ``start`` minus the look-back."""
-    from cairn.sources.files import extract_since as ex
-    rows, _ = ex(_w(spark, base_dir).table("repo_items"), "updated_at", start, lookback_days)
-    return rows
+    The newest change seen is written to the folder ``bookmarks``; with a
+    ``start`` of None, the next run goes on from there."""
+    from cairn.plans.jobs import extract_changes
+    return extract_changes(_w(spark, base_dir).table("repo_items"), "updated_at", start, lookback_days,
+                           bookmarks or new_folder(spark, "bookmarks"))
 
 
 # ---------------------------------------------------------------- shredding
 
 def explode_contexts(spark, base_dir):
     """One row per non-web-page context of each staged event."""
-    from cairn.plans.events import explode_contexts as ex
-    return ex(_w(spark, base_dir).staged_events)
+    return _w(spark, base_dir).contexts
 
 
 def shred_contexts(spark, base_dir):
@@ -422,15 +422,18 @@ def organization_activity(spark, base_dir, as_of: str = DEFAULT_AS_OF):
     return _w(spark, base_dir, as_of).org_activity
 
 
-def company_feed_upsert(spark, base_dir, as_of: str = DEFAULT_AS_OF, previous: DataFrame | None = None):
-    """Organisation activity upserted into the company feed by domain."""
-    from cairn.plans.publish import company_feed_upsert as upsert
-    return upsert(_w(spark, base_dir, as_of).org_activity, previous)
+def company_feed_upsert(spark, base_dir, as_of: str = DEFAULT_AS_OF, feed: str | None = None):
+    """Organisation activity upserted by domain into the company feed stored at ``feed``."""
+    from cairn.plans.jobs import publish_org_activity as job
+    return job(_w(spark, base_dir, as_of), feed or new_folder(spark, "company-feed"))
 
 
-def metrics_feed_export(spark, base_dir, as_of: str = DEFAULT_AS_OF):
-    """Keyed metrics feed lines, one per repository URL, in key order."""
-    return _w(spark, base_dir, as_of).metrics_feed
+def metrics_feed_export(spark, base_dir, as_of: str = DEFAULT_AS_OF, feed: str | None = None):
+    """Keyed metrics feed lines, one per repository URL, in key order; they replace the feed stored at ``feed``."""
+    from cairn.sources.files import write_keyed_feed
+    lines = _w(spark, base_dir, as_of).metrics_feed
+    write_keyed_feed(lines, feed or new_folder(spark, "metrics-feed"))
+    return lines
 
 
 def activity_digest(spark, base_dir, as_of: str = DEFAULT_AS_OF):
@@ -449,11 +452,10 @@ def check_staged_events(spark, base_dir):
 
 def check_accepted_values(spark, base_dir, cutoff: str | None = "2024-06-30"):
     """Event states, block states and context versions outside the accepted sets."""
-    from cairn.plans.events import explode_contexts as ex
     from cairn.plans.events import shred_payloads as sp
     from cairn.plans.quality import check_accepted_values as chk
     w = _w(spark, base_dir)
-    return chk(sp(w.staged_events), ex(w.staged_events), cutoff=cutoff)
+    return chk(sp(w.staged_events), w.contexts, cutoff=cutoff)
 
 
 def check_row_rules(spark, base_dir):
@@ -465,10 +467,9 @@ def check_row_rules(spark, base_dir):
 
 def check_coverage(spark, base_dir):
     """Upstream keys lost along the telemetry chain."""
-    from cairn.plans.events import explode_contexts as ex
     from cairn.plans.quality import check_coverage as chk
     w = _w(spark, base_dir)
-    return chk(w.staged_events, ex(w.staged_events), w.executions, w.unified, w.blend, w.cutover)
+    return chk(w.staged_events, w.contexts, w.executions, w.unified, w.blend, w.cutover)
 
 
 def check_totals(spark, base_dir, as_of: str = DEFAULT_AS_OF):
@@ -551,11 +552,14 @@ def publish_hub_metrics(spark, base_dir, as_of: str = DEFAULT_AS_OF, target: str
     return job(Warehouse(spark, base_dir, as_of), target or new_folder(spark, "hub-metrics"))
 
 
-def refresh_telemetry_marts(spark, base_dir, as_of: str = DEFAULT_AS_OF, target: str | None = None):
+def refresh_telemetry_marts(spark, base_dir, as_of: str = DEFAULT_AS_OF, target: str | None = None,
+                            store: str | None = None):
     """Rebuild every telemetry mart in dependency order and run the data
-    checks; returns one row per mart with its row count and check status."""
+    checks; returns one row per mart with its row count and check status.
+    With a ``store`` of earlier runs, only new events are staged and only the
+    executions that they touch are computed again."""
     from cairn.plans.jobs import refresh_telemetry_marts as job
-    return job(Warehouse(spark, base_dir, as_of), target or new_folder(spark, "marts"))
+    return job(Warehouse(spark, base_dir, as_of, store), target or new_folder(spark, "marts"))
 
 
 def reload_vector_index(spark, base_dir, target: str | None = None):

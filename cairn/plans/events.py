@@ -128,16 +128,24 @@ def explode_contexts(events: DataFrame) -> DataFrame:
     return out.filter(F.coalesce(F.col("context_name") != WEB_PAGE, F.lit(True)))
 
 
-def append_contexts(stored: DataFrame, events: DataFrame, lookback_days: int = 10) -> DataFrame:
-    """Context rows to append incrementally: events whose id is not stored yet
-    and whose event time is at most ``lookback_days`` older than the newest
-    stored event. Older arrivals wait for a full rebuild."""
-    newest = stored.agg(F.max("derived_ts")).scalar()
-    fresh = (events.join(stored.select("event_id").distinct(), "event_id", "left_anti")
-             .filter(F.col("derived_ts") >= newest - F.make_dt_interval(F.lit(lookback_days))))
+def new_contexts(stored: DataFrame, events: DataFrame, lookback_days: int = 10) -> DataFrame:
+    """Context rows to append to the stored ones: those of events whose id is
+    not stored yet and whose event time is at most ``lookback_days`` older
+    than the newest stored event. Older arrivals wait for a full rebuild."""
+    oldest = stored.agg(F.max("derived_ts") - F.make_dt_interval(F.lit(lookback_days))).scalar()
+    fresh = (events.filter(F.coalesce(F.col("derived_ts") >= oldest, F.lit(True)))
+             .join(stored.select("event_id").distinct(), "event_id", "left_anti"))
     return explode_contexts(fresh)
 
 
+def append_contexts(events: DataFrame, target: str) -> DataFrame:
+    """Append the contexts of new events to the table at ``target`` and return the whole table."""
+    from cairn.sources.files import read_appended, write_new_version
+    stored = read_appended(events.sparkSession, target)
+    write_new_version(explode_contexts(events) if stored is None else new_contexts(stored, events), target)
+    return read_appended(events.sparkSession, target)
+
+
 def with_contexts(events: DataFrame) -> DataFrame:
     """Staged events plus their shredded context fields (row-wise) and
     ``has_contexts`` (some non-web-page context exists)."""
@@ -276,6 +284,27 @@ def refresh_executions(stored: DataFrame, wide_all: DataFrame, new_event_ids: Da
     return kept.unionByName(recomputed.select(*stored.columns))
 
 
+def store_executions(wide_all: DataFrame, staged: str, target: str) -> DataFrame:
+    """Bring the executions table at ``target`` up to date with the staged events table at ``staged``.
+
+    Each version notes the last staged load that it covers, so a run that
+    follows a failed one still sees every event that was added since."""
+    from cairn.sources.files import list_versions, read_appended, read_current, write_new_version
+    spark = wide_all.sparkSession
+    newest = list_versions(staged)[-1]
+    stored = read_current(spark, target)
+    covered = None if stored is None else stored.agg(F.max("staged_load")).first()[0]
+    if covered is None:
+        result = sessionize_executions(wide_all)
+    else:
+        added = read_appended(spark, staged, after=covered)
+        if added is None:
+            return stored.drop("staged_load")
+        result = refresh_executions(stored.drop("staged_load"), wide_all, added)
+    write_new_version(result.withColumn("staged_load", F.lit(newest)), target)
+    return read_current(spark, target).drop("staged_load")
+
+
 def opt_outs(wide_full: DataFrame) -> DataFrame:
     """Earliest time each project switched anonymous usage statistics off."""
     ev = wide_full.filter((F.col("event_name") == "telemetry_state_change_event")

@@ -186,20 +186,19 @@ def stage_events_increment(raw: DataFrame, replayed: DataFrame, stored: DataFram
         hwm = stored.filter(~F.col("is_replayed")).agg(F.max("uploaded_at")).scalar()
         floor = F.coalesce(hwm, F.lit("1900-01-01").cast("timestamp_ntz"))
         cands = cands.filter((F.col("uploaded_at") >= floor) | F.col("is_replayed"))
-    fresh = dedupe_events(cands).select(*STAGED_EVENT_COLUMNS)
+    fresh = dedupe_events(cands).select(*STAGED_EVENT_COLUMNS, "user_ipaddress")
     if stored is not None:
         fresh = fresh.join(stored.select("event_id"), "event_id", "left_anti")
     return fresh
 
 
-def run_stage_events_batch(spark, raw: DataFrame, replayed: DataFrame, target: str) -> str:
-    """Daily incremental staging: append the increment to the staged table at
-    ``target`` as a new version (previous versions are kept untouched)."""
-    from cairn.sources.files import read_current, write_new_version
-    stored = read_current(spark, target)
-    inc = stage_events_increment(raw, replayed, stored)
-    full = inc if stored is None else stored.select(*STAGED_EVENT_COLUMNS).unionByName(inc)
-    return write_new_version(full, target)
+def append_staged_events(raw: DataFrame, replayed: DataFrame, target: str) -> DataFrame:
+    """Append events not stored yet to the staged table at ``target`` and
+    return the whole table. Stored rows are never rewritten."""
+    from cairn.sources.files import read_appended, write_new_version
+    spark = raw.sparkSession
+    write_new_version(stage_events_increment(raw, replayed, read_appended(spark, target)), target)
+    return read_appended(spark, target)
 
 
 # ------------------------------------------------------------ daily aggregates

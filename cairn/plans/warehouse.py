@@ -16,7 +16,7 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cairn.sources.files import new_folder
+from cairn.sources.files import materialize, new_folder
 from cairn.sources.tables import read_table
 
 DEFAULT_AS_OF = "2024-12-31"
@@ -26,13 +26,20 @@ _LOCK = threading.Lock()
 
 
 class Warehouse:
-    """Every job of the library composed over the tables under ``base_dir``."""
+    """Every job of the library composed over the tables under ``base_dir``.
 
-    def __init__(self, spark: SparkSession, base_dir: str, as_of: str = DEFAULT_AS_OF):
+    ``store`` is the folder of tables that outlive a run: staged events,
+    contexts and executions grow there from run to run, histories get new
+    versions. Without one, a new folder is taken and everything is built in
+    full. Staged events there hold raw addresses, so it needs the same
+    protection as the landed tables."""
+
+    def __init__(self, spark: SparkSession, base_dir: str, as_of: str = DEFAULT_AS_OF, store: str | None = None):
         self.spark = spark
         self.base_dir = base_dir
         self.as_of = as_of
         self.as_of_date = datetime.date.fromisoformat(as_of)
+        self.store = store or new_folder(spark, "store")
 
     @classmethod
     def at(cls, spark: SparkSession, base_dir: str, as_of: str = DEFAULT_AS_OF) -> "Warehouse":
@@ -64,6 +71,10 @@ class Warehouse:
         df.write.parquet(path)
         return self.spark.read.schema(df.schema).parquet(path)
 
+    def stored(self, name: str) -> str:
+        """Path of a table that outlives this run."""
+        return f"{self.store.rstrip('/')}/{name}"
+
     # ---------------------------------------------------------------- staging
     @cached_property
     def replayed(self) -> DataFrame:
@@ -73,8 +84,19 @@ class Warehouse:
     @cached_property
     def staged_events(self) -> DataFrame:
         """Staged events with the raw address kept (internal)."""
-        from cairn.plans.staging import stage_events
-        return self._keep(stage_events(self.table("raw_events"), self.replayed), "staged_events")
+        from cairn.plans.staging import append_staged_events
+        return append_staged_events(self.table("raw_events"), self.replayed, self.stored("staged_events"))
+
+    @cached_property
+    def quarantined(self) -> DataFrame:
+        from cairn.plans.staging import quarantine_invalid
+        return materialize(quarantine_invalid(self.table("raw_events"), self.table("bad_events")),
+                           "quarantined_events", "table", self.stored("quarantined_events"))
+
+    @cached_property
+    def members_raw(self) -> DataFrame:
+        from cairn.plans.staging import raw_upsert
+        return materialize(raw_upsert(self.table("chat_members")), "chat_members", "table", self.stored("chat_members"))
 
     @cached_property
     def daily(self) -> DataFrame:
@@ -117,10 +139,15 @@ class Warehouse:
         from cairn.plans.events import wide_events_full
         return self._keep(wide_events_full(self.staged_events), "wide_full")
 
+    @cached_property
+    def contexts(self) -> DataFrame:
+        from cairn.plans.events import append_contexts
+        return append_contexts(self.staged_events, self.stored("contexts"))
+
     @cached_property
     def executions(self) -> DataFrame:
-        from cairn.plans.events import sessionize_executions
-        return self._keep(sessionize_executions(self.wide_full), "executions")
+        from cairn.plans.events import store_executions
+        return store_executions(self.wide_full, self.stored("staged_events"), self.stored("executions"))
 
     @cached_property
     def opt_outs(self) -> DataFrame:
@@ -134,8 +161,12 @@ class Warehouse:
 
     @cached_property
     def catalog_history(self) -> DataFrame:
-        from cairn.plans.catalog import snapshot_plugin_catalog
-        return snapshot_plugin_catalog(self.table("plugin_catalog"))
+        """Stored history of the catalog; its open versions are the view current_plugin_catalog."""
+        from cairn.plans.catalog import current_view, snapshot_plugin_catalog
+        history = materialize(snapshot_plugin_catalog(self.table("plugin_catalog")), "plugin_catalog_history", "table",
+                              self.stored("plugin_catalog_history"))
+        materialize(current_view(history), "current_plugin_catalog")
+        return history
 
     @cached_property
     def plugin_dim(self) -> DataFrame:
@@ -214,8 +245,12 @@ class Warehouse:
 
     @cached_property
     def ip_ranges(self) -> DataFrame:
-        from cairn.plans.network import cloud_ip_ranges
-        return self._keep(cloud_ip_ranges(self.table("ip_feed")), "ip_ranges")
+        """Stored history of address ranges; its open versions are the view current_ip_ranges."""
+        from cairn.plans.network import cloud_ip_ranges, current_ranges
+        history = materialize(cloud_ip_ranges(self.table("ip_feed")), "ip_range_history", "table",
+                              self.stored("ip_range_history"))
+        materialize(current_ranges(history), "current_ip_ranges")
+        return history
 
     @cached_property
     def ip_dim(self) -> DataFrame:

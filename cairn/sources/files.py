@@ -121,13 +121,19 @@ def new_folder(spark: SparkSession, name: str) -> str:
     return f"{shared.rstrip('/')}/{name}-{uuid.uuid4().hex}"
 
 
-def list_versions(target: str) -> list[int]:
-    """Committed versions of a versioned table (folders with ``_SUCCESS``) on any file system that Spark reads."""
+def _numbers(target: str, pattern: str) -> list[int]:
+    """Sorted version numbers of the folders under ``target`` that match, on any file system that Spark reads."""
     spark = SparkSession.active()
-    found = spark._jvm.org.apache.hadoop.fs.Path(os.path.join(target, "v=*", "_SUCCESS"))
+    found = spark._jvm.org.apache.hadoop.fs.Path(os.path.join(target, pattern))
     files = found.getFileSystem(spark._jsc.hadoopConfiguration()).globStatus(found)
-    names = [f.getPath().getParent().getName() for f in files or []]
-    return sorted(int(m.group(1)) for m in map(_VERSION.match, names) if m)
+    paths = [f.getPath() for f in files or []]
+    matches = [_VERSION.match((p.getParent() if p.getName() == "_SUCCESS" else p).getName()) for p in paths]
+    return sorted(int(m.group(1)) for m in matches if m)
+
+
+def list_versions(target: str) -> list[int]:
+    """Committed versions of a versioned table (folders with ``_SUCCESS``)."""
+    return _numbers(target, "v=*/_SUCCESS")
 
 
 def current_version_path(target: str) -> str | None:
@@ -144,11 +150,18 @@ def read_current(spark: SparkSession, target: str, schema: T.StructType | None =
     return reader.parquet(path)
 
 
+def read_appended(spark: SparkSession, target: str, after: int = 0) -> DataFrame | None:
+    """The rows of an append-only table, each version of which holds what one load added; only those of versions later
+    than ``after`` if given. None if there is no such version."""
+    versions = [v for v in list_versions(target) if v > after]
+    return spark.read.parquet(*[os.path.join(target, f"v={v}") for v in versions]) if versions else None
+
+
 def write_new_version(df: DataFrame, target: str, fmt: str = "parquet") -> str:
     """Write ``df`` as the next version of ``target`` and return its path.
     Earlier versions, including the one ``df`` may have been read from, stay
-    untouched."""
-    versions = list_versions(target)
+    untouched. The number of a version whose writing failed isn't used again."""
+    versions = _numbers(target, "v=*")
     nxt = (versions[-1] + 1) if versions else 1
     path = os.path.join(target, f"v={nxt}")
     df.write.mode("errorifexists").format(fmt).save(path)

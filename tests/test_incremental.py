@@ -3,13 +3,22 @@
 import os
 import tempfile
 
+import pytest
+from pyspark.errors import StreamingQueryException
+from pyspark.sql import Window
 from pyspark.sql import functions as F
 
+from cairn import datasets
 from cairn.plans.catalog import CATALOG_CHECK_COLUMNS, apply_load
-from cairn.plans.staging import (STAGED_EVENT_COLUMNS, apply_batch, raw_upsert, replay_dead_letters, stage_events,
-                                 stage_events_increment)
+from cairn.plans.events import (append_contexts, explode_contexts, sessionize_executions, store_executions,
+                                wide_events_full)
+from cairn.plans.jobs import extract_changes
+from cairn.plans.staging import (STAGED_EVENT_COLUMNS, append_staged_events, apply_batch, quarantine_invalid, raw_upsert,
+                                 replay_dead_letters, stage_events, stage_events_increment)
+from cairn.sources.files import list_versions, read_appended, read_current, write_new_version
 from cairn.sources.tables import read_table
 from tests.compare import rows_of_spark
+from tests.conftest import data_dir
 
 
 def _scratch():
@@ -88,3 +97,86 @@ def test_ingest_stream_keeps_every_row_once(spark, sf001):
     assert rows_of_spark(landed.drop("ingest_status")) == rows_of_spark(raw)
     letters = spark.read.parquet(os.path.join(root, "dead_letters"))
     assert letters.count() == read_table(spark, sf001, "bad_events").count()
+
+
+def _loads(table, parts=3):
+    """The rows in several loads, in order of load time, with some rows of each load at another's time."""
+    number = F.ntile(parts).over(Window.orderBy("uploaded_at", F.xxhash64(*table.columns)))
+    return table.withColumn("_load", number).persist()
+
+
+def test_stored_tables_grow_by_new_events_and_equal_a_full_build(spark):
+    base, store = data_dir("sf0.001"), _scratch()
+    raw, replayed = read_table(spark, base, "raw_events"), replay_dead_letters(read_table(spark, base, "bad_events"))
+    loads = _loads(raw)
+    staged, contexts, executions = (os.path.join(store, x) for x in ("staged", "contexts", "executions"))
+    for last in (1, 2, 3, 3):
+        landed = loads.filter(F.col("_load") <= last).drop("_load")
+        events = append_staged_events(landed, replayed, staged)
+        if last != 2:  # a run that failed before the executions is caught up by the next one
+            found = store_executions(wide_events_full(events), staged, executions)
+        append_contexts(events, contexts)
+        # What a failed write leaves behind is neither read nor in the way.
+        os.makedirs(os.path.join(staged, f"v={list_versions(staged)[-1] + 1}"))
+    ids = [r[0] for r in events.select("event_id").collect()]
+    assert sorted(ids) == sorted(r[0] for r in stage_events(raw, replayed).select("event_id").collect())
+    assert rows_of_spark(found) == rows_of_spark(sessionize_executions(wide_events_full(events)).select(*found.columns))
+    stored = read_appended(spark, contexts)
+    assert stored.count() == stored.select("event_id", "context_index").distinct().count()
+    newest = stored.agg(F.max("derived_ts")).first()[0]
+    recent = F.col("derived_ts") >= F.lit(newest) - F.expr("INTERVAL 10 DAYS")
+    assert rows_of_spark(stored.filter(recent)) == rows_of_spark(explode_contexts(events).filter(recent))
+
+
+def test_changes_are_extracted_from_the_last_bookmark_on(spark):
+    bookmarks = _scratch()
+    first = spark.createDataFrame([(1, "2024-01-01"), (2, "2024-03-01"), (3, None)], "id int, at string").selectExpr("id", "CAST(at AS timestamp_ntz) AS at")
+    later = first.union(spark.sql("SELECT 4, TIMESTAMP_NTZ'2024-04-01'"))
+
+    def ids(table, start=None, days=0):
+        return sorted(r["id"] for r in extract_changes(table, "at", start, days, bookmarks).collect())
+    assert ids(first) == [1, 2]
+    assert ids(later) == [2, 4]
+    assert ids(later, days=40) == [2, 4]
+    assert ids(later, "2025-01-01") == []
+    assert ids(later) == [4]
+
+
+def test_a_second_publish_updates_the_stored_feed(spark):
+    base, feed = data_dir("sf0.001"), _scratch()
+    first = rows_of_spark(datasets.company_feed_upsert(spark, base, feed=feed))
+    columns = datasets.company_feed_upsert(spark, base, feed=feed).columns
+    other = spark.createDataFrame([("made-up.example", *[None] * (len(columns) - 1))],
+                                  read_current(spark, feed).schema)
+    write_new_version(read_current(spark, feed).unionByName(other), feed)
+    again = datasets.company_feed_upsert(spark, base, feed=feed)
+    assert len(list_versions(feed)) == 4
+    assert rows_of_spark(again.filter("domain <> 'made-up.example'")) == first and again.count() == len(first) + 1
+
+
+def test_a_stream_that_fails_midway_goes_on_where_it_stopped(spark, monkeypatch):
+    from cairn.streaming import events as streaming
+    base, landed, root = data_dir("sf0.001"), _scratch(), _scratch()
+    for name in ("raw_events", "bad_events"):
+        loads = _loads(read_table(spark, base, name))
+        for number in (1, 2, 3):
+            loads.filter(F.col("_load") == number).drop("_load").coalesce(1).write.mode("append").parquet(
+                os.path.join(landed, name))
+    place = streaming._batch_dir
+
+    def failing(where, table, batch_id):
+        if table == "staged_events" and batch_id == 1:
+            raise OSError("made up for the test: storage is gone")
+        return place(where, table, batch_id)
+    monkeypatch.setattr(streaming, "_batch_dir", failing)
+    with pytest.raises(StreamingQueryException):
+        streaming.stream_stage_events(spark, landed, root, max_files=1).awaitTermination()
+    assert len(os.listdir(os.path.join(root, "quarantine"))) == 2
+    monkeypatch.setattr(streaming, "_batch_dir", place)
+    streaming.stream_stage_events(spark, landed, root, max_files=1).awaitTermination()
+    raw, bad = read_table(spark, landed, "raw_events"), read_table(spark, landed, "bad_events")
+    want = stage_events(raw, replay_dead_letters(bad))
+    found = [r[0] for r in streaming.staged_table(spark, root).select("event_id").collect()]
+    assert sorted(found) == sorted(r[0] for r in want.select("event_id").collect())
+    rejected = spark.read.parquet(os.path.join(root, "quarantine")).drop("batch")
+    assert rows_of_spark(rejected) == rows_of_spark(quarantine_invalid(raw, bad))
