@@ -1,10 +1,10 @@
 """Command-log analysis: structured commands to tokens, plugin chains,
 per-verb plugin lists and feature flags.
 
-Parsing runs once per distinct (command, category) pair, never per event:
-the distinct commands are a small fraction of the log, and the executions
-join back to them on the pair. Token logic uses array higher-order
-functions, so there is no per-row Python and no self-join.
+Each ``with_...`` function adds columns to any rows that hold a command and
+its category, so executions are parsed where they stand: a few commands make
+up most of a log, and joining on them would send their rows to a few tasks.
+Token logic uses array higher-order functions, so there is no per-row Python.
 """
 
 from __future__ import annotations
@@ -32,23 +32,25 @@ def is_loader(c: Column) -> Column:
     return like_any(c, LOADER_PATTERNS)
 
 
-def command_arguments(structured: DataFrame) -> DataFrame:
-    """Distinct structured commands with tokens, verb, environment and flags."""
-    cmds = structured.select("command", "command_category").distinct()
+def with_arguments(commands: DataFrame) -> DataFrame:
+    """Adds full_command, tokens, verb, environment and flags."""
     full = F.when(F.col("command").startswith("ferry "), F.col("command")).otherwise(
         F.concat(F.lit("ferry "), F.col("command")))
     tokens = F.filter(F.split(full, " ", -1), lambda t: t != "")
-    step = cmds.select("command", "command_category", full.alias("full_command"), tokens.alias("tokens"))
+    step = commands.withColumns({"full_command": full, "tokens": tokens})
     env_token = F.get(F.filter("tokens", lambda t: t.startswith("--environment=")), 0)
     env_pos = F.array_position("tokens", env_token)
     rest = F.filter(F.slice("tokens", 2, F.greatest(F.size("tokens"), F.lit(1))), lambda t: ~t.startswith("--"))
-    return step.select(
-        "command", "command_category", "full_command", "tokens",
-        F.get(rest, 0).alias("verb"),
-        F.coalesce(F.substring_index(env_token, "--environment=", -1), F.lit("")).alias("environment"),
-        F.filter("tokens", lambda t, i: t.startswith("--") & F.coalesce(i + 1 != env_pos, F.lit(True)))
-        .alias("flags"),
-    )
+    return step.withColumns({
+        "verb": F.get(rest, 0),
+        "environment": F.coalesce(F.substring_index(env_token, "--environment=", -1), F.lit("")),
+        "flags": F.filter("tokens", lambda t, i: t.startswith("--") & F.coalesce(i + 1 != env_pos, F.lit(True))),
+    })
+
+
+def command_arguments(structured: DataFrame) -> DataFrame:
+    """Distinct structured commands with tokens, verb, environment and flags."""
+    return with_arguments(structured.select("command", "command_category").distinct())
 
 
 def _plain_tokens() -> Column:
@@ -69,28 +71,31 @@ def _is_mapper(p: Column, e: Column) -> Column:
             & (last_load.isNull() | (last_load < last_ext)) & load_after)
 
 
-def command_chains(arguments: DataFrame) -> DataFrame:
-    """Ordered connectors, mappers and other plugins of each ``run`` command.
-    A mapper is any token strictly between an extractor and the next loader."""
-    runs = arguments.filter(F.col("verb") == "run")
+def with_chains(arguments: DataFrame) -> DataFrame:
+    """Adds the ordered connectors, mappers and other plugins of ``run``
+    commands, NULL for others. A mapper is any token strictly between an
+    extractor and the next loader."""
     plugin_tokens = F.slice(_plain_tokens(), 3, F.greatest(F.size(_plain_tokens()), F.lit(1)))
-    step = runs.select("command", "command_category", _indexed(plugin_tokens).alias("_p"))
+    step = arguments.withColumn("_p", F.when(F.col("verb") == "run", _indexed(plugin_tokens)))
     p = F.col("_p")
     tagged = F.transform(p, lambda e: F.struct(e["tok"].alias("tok"), e["idx"].alias("idx"),
                                                (e["ext"] | e["load"] | _is_mapper(p, e)).alias("conn"),
                                                _is_mapper(p, e).alias("mapper")))
-    step = step.withColumn("_t", tagged)
-    return step.select(
-        "command", "command_category",
-        F.transform(F.filter("_t", lambda e: e["conn"]), lambda e: e["tok"]).alias("connectors"),
-        F.transform(F.filter("_t", lambda e: e["mapper"]), lambda e: e["tok"]).alias("mappers"),
-        F.transform(F.filter("_t", lambda e: ~e["conn"]), lambda e: e["tok"]).alias("others"),
-    )
+    return step.withColumn("_t", tagged).withColumns({
+        "connectors": F.transform(F.filter("_t", lambda e: e["conn"]), lambda e: e["tok"]),
+        "mappers": F.transform(F.filter("_t", lambda e: e["mapper"]), lambda e: e["tok"]),
+        "others": F.transform(F.filter("_t", lambda e: ~e["conn"]), lambda e: e["tok"]),
+    }).drop("_p", "_t")
 
 
-def command_dimension(arguments: DataFrame, chains: DataFrame) -> DataFrame:
-    """Plugins, schedule and selection details of each structured command, by verb."""
-    a = arguments.join(chains, ["command", "command_category"], "left")
+def command_chains(arguments: DataFrame) -> DataFrame:
+    """Ordered connectors, mappers and other plugins of each ``run`` command."""
+    return with_chains(arguments.filter(F.col("verb") == "run")).select(
+        "command", "command_category", "connectors", "mappers", "others")
+
+
+def with_plugins(arguments: DataFrame) -> DataFrame:
+    """Adds the chains, and plugins, schedule and selection details by verb."""
     t = _plain_tokens()
 
     def at(i):
@@ -108,20 +113,24 @@ def command_dimension(arguments: DataFrame, chains: DataFrame) -> DataFrame:
     transform_flag = F.exists("flags", lambda f: f.isin("--transform=run", "--transform=only"))
     plugins = F.when((verb == "elt") & transform_flag, F.concat(plugins, F.array(F.lit("dbt")))).otherwise(plugins)
     native = ((verb == "schedule") & (at(2) == "list")) | ~F.coalesce(verb.isin(*PLUGIN_VERBS), F.lit(False))
-    return a.select(
-        "command", "command_category", "verb", plugins.alias("plugins"),
-        F.when((verb == "schedule") & sched_shift, at(3)).alias("schedule_name"),
-        F.get(F.filter("tokens", lambda x: x.startswith("@")), 0).alias("interval"),
-        F.when(verb == "select", at(3)).alias("select_entity"),
-        F.when(verb == "select", at(4)).alias("select_attribute"),
-        F.when(native, "native").otherwise("plugin").alias("command_type"),
-    )
+    return with_chains(arguments).withColumns({
+        "plugins": plugins,
+        "schedule_name": F.when((verb == "schedule") & sched_shift, at(3)),
+        "interval": F.get(F.filter("tokens", lambda x: x.startswith("@")), 0),
+        "select_entity": F.when(verb == "select", at(3)),
+        "select_attribute": F.when(verb == "select", at(4)),
+        "command_type": F.when(native, "native").otherwise("plugin"),
+    })
 
 
-def command_flags(arguments: DataFrame, dimension: DataFrame) -> DataFrame:
-    """Thirteen plugin-family and feature flags per structured command."""
-    a = arguments.join(dimension.select("command", "command_category", "plugins"),
-                       ["command", "command_category"], "left")
+def command_dimension(arguments: DataFrame) -> DataFrame:
+    """Plugins, schedule and selection details of each structured command, by verb."""
+    return with_plugins(arguments).select("command", "command_category", "verb", "plugins", "schedule_name", "interval",
+                                          "select_entity", "select_attribute", "command_type")
+
+
+def with_flags(arguments: DataFrame) -> DataFrame:
+    """Adds the plugins, and thirteen plugin-family and feature flags."""
     plugins = F.coalesce(F.col("plugins"), F.array().cast("array<string>"))
     is_run = F.col("command_category") == "ferry run"
     singer_any = F.exists(plugins, lambda p: is_extractor(p) | is_loader(p))
@@ -145,7 +154,12 @@ def command_flags(arguments: DataFrame, dimension: DataFrame) -> DataFrame:
         "is_os_feature_run": is_run,
         "is_os_feature_mappers": mappers,
     })
-    return a.select("command", "command_category", *[F.coalesce(v, F.lit(False)).alias(k) for k, v in out.items()])
+    return with_plugins(arguments).withColumns({k: F.coalesce(v, F.lit(False)) for k, v in out.items()})
+
+
+def command_flags(arguments: DataFrame) -> DataFrame:
+    """Thirteen plugin-family and feature flags per structured command."""
+    return with_flags(arguments).select("command", "command_category", *FLAG_COLUMNS)
 
 
 def _family_test(family: str):
@@ -157,35 +171,29 @@ FLAG_COLUMNS = ["is_legacy_event", "is_plugin_singer", "is_plugin_dbt", "is_plug
                 "is_os_feature_environments", "is_os_feature_test", "is_os_feature_run", "is_os_feature_mappers"]
 
 
-def command_plugin_executions(structured: DataFrame, dimension: DataFrame, chains: DataFrame,
-                              catalog: DataFrame, dictionary: DataFrame) -> DataFrame:
+def command_plugin_executions(structured: DataFrame, catalog: DataFrame, dictionary: DataFrame) -> DataFrame:
     """One row per structured execution and plugin named in its command.
 
     The plugin type comes from the catalog (lexically smallest over all
     loads), else from the connector name patterns, else ``mappers`` when the
     token is a mapper of its command; rows without a type are dropped. Names
-    unknown to the public dictionary are kept only as their SHA-256 hash."""
-    per_cmd = (dimension.join(chains.select("command", "command_category", "mappers"),
-                              ["command", "command_category"], "left")
-               .select("command", "command_category", "mappers",
-                       F.posexplode("plugins").alias("plugin_position", "token")))
+    unknown to the public dictionary are kept only as their SHA-256 hash.
+    Catalog and dictionary are small, so Spark can join them without moving
+    the executions."""
+    plugins = (with_plugins(with_arguments(structured.select("execution_id", "command", "command_category", "event_count")))
+               .select("execution_id", "event_count", "mappers", F.posexplode("plugins").alias("plugin_position", "token")))
     name = F.split_part(F.col("token"), F.lit(":"), F.lit(1))
     sub = F.when(F.col("token").contains(":"), F.substring_index(F.col("token"), ":", -1))
-    per_cmd = per_cmd.withColumns({"_name": name, "plugin_command": sub})
     types = catalog.groupBy(F.col("name").alias("_name")).agg(F.min("plugin_type").alias("_cat_type"))
     known = (dictionary.filter(F.col("category") == "plugin_name")
              .select(F.col("value").alias("_name"), F.lit(True).alias("_known")).distinct())
-    per_cmd = per_cmd.join(types, "_name", "left").join(known, "_name", "left")
+    typed = (plugins.withColumns({"_name": name, "plugin_command": sub})
+             .join(types, "_name", "left").join(known, "_name", "left"))
     ptype = F.coalesce(F.col("_cat_type"),
                        F.when(is_extractor(F.col("_name")), "extractors")
                        .when(is_loader(F.col("_name")), "loaders")
-                       .when(F.array_contains(F.coalesce("mappers", F.array().cast("array<string>")),
-                                              F.col("token")), "mappers"))
-    per_cmd = per_cmd.withColumn("plugin_type", ptype).filter(F.col("plugin_type").isNotNull()).select(
-        "command", "command_category", F.col("plugin_position").cast("int").alias("plugin_position"),
+                       .when(F.array_contains("mappers", F.col("token")), "mappers"))
+    return typed.withColumn("plugin_type", ptype).filter(F.col("plugin_type").isNotNull()).select(
+        "execution_id", F.col("plugin_position").cast("int").alias("plugin_position"),
         F.when(F.col("_known"), F.col("_name")).alias("plugin_name"),
-        F.sha2(F.col("_name"), 256).alias("plugin_name_hash"), "plugin_command", "plugin_type")
-    return structured.select("execution_id", "command", "command_category", "event_count").join(
-        per_cmd, ["command", "command_category"]).select(
-        "execution_id", "plugin_position", "plugin_name", "plugin_name_hash", "plugin_command", "plugin_type",
-        "event_count")
+        F.sha2(F.col("_name"), 256).alias("plugin_name_hash"), "plugin_command", "plugin_type", "event_count")

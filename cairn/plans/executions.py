@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from cairn.functions.columns import bucketize, md5_key, starts_with_family, week_start
-from cairn.plans.commands import EXEC_VERBS, FLAG_COLUMNS, PLUGIN_FAMILIES
+from cairn.plans.commands import EXEC_VERBS, FLAG_COLUMNS, PLUGIN_FAMILIES, with_arguments, with_flags
 
 BLEND_COLUMNS = ["execution_id", "project_id", "event_ts", "source", "command", "command_category",
                  "event_count", "is_structured"]
@@ -92,14 +92,10 @@ UNIFIED_COLUMNS = ["execution_id", "project_id", "event_ts", "source", "verb", "
                    "is_plugin_dbt", "is_os_feature_environments", "is_os_feature_run"]
 
 
-def unified_executions(blend: DataFrame, executions: DataFrame, arguments: DataFrame, flags: DataFrame,
-                       plugin_flags: DataFrame, dictionary: DataFrame) -> DataFrame:
+def unified_executions(blend: DataFrame, executions: DataFrame, plugin_flags: DataFrame, dictionary: DataFrame) -> DataFrame:
     """All kept executions in one schema (internal wide form)."""
-    from cairn.operators.relational import join_null_safe, unhash
-    structured = (blend.filter(F.col("is_structured"))
-                  .transform(join_null_safe, arguments.select("command", "command_category", "verb", "environment", "flags"),
-                             ["command", "command_category"], "left")
-                  .transform(join_null_safe, flags, ["command", "command_category"], "left"))
+    from cairn.operators.relational import unhash
+    structured = with_flags(with_arguments(blend.filter(F.col("is_structured"))))
     structured = structured.select(
         *BLEND_COLUMNS, "verb",
         F.when(F.col("environment") != "", F.col("environment")).alias("environment"),

@@ -211,25 +211,23 @@ class Warehouse:
     @cached_property
     def command_dimension(self) -> DataFrame:
         from cairn.plans.commands import command_dimension
-        return command_dimension(self.command_arguments, self.command_chains)
+        return command_dimension(self.command_arguments)
 
     @cached_property
     def command_flags(self) -> DataFrame:
         from cairn.plans.commands import command_flags
-        return command_flags(self.command_arguments, self.command_dimension)
+        return command_flags(self.command_arguments)
 
     @cached_property
     def command_plugin_executions(self) -> DataFrame:
         from cairn.plans.commands import command_plugin_executions
-        return command_plugin_executions(self.structured, self.command_dimension, self.command_chains,
-                                         self.table("plugin_catalog"), self.dictionary)
+        return command_plugin_executions(self.structured, self.table("plugin_catalog"), self.dictionary)
 
     @cached_property
     def unified(self) -> DataFrame:
         from cairn.plans.executions import rich_plugin_flags, unified_executions
         flags = rich_plugin_flags(self.executions, self.plugin_dim)
-        return self._keep(unified_executions(self.blend, self.executions, self.command_arguments,
-                                             self.command_flags, flags, self.dictionary), "unified")
+        return self._keep(unified_executions(self.blend, self.executions, flags, self.dictionary), "unified")
 
     @cached_property
     def plugin_execs(self) -> DataFrame:

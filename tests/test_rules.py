@@ -47,13 +47,12 @@ def test_command_dimension_and_flags(spark):
         ("schedule list", "ferry schedule"),
         ("run tap-a m1 m2 target-b", "ferry run"),
         ("add transforms dbt-x", "ferry add transforms")]))
-    chains = command_chains(args)
-    dim = {r["command"]: r for r in command_dimension(args, chains).collect()}
+    dim = {r["command"]: r for r in command_dimension(args).collect()}
     assert dim["elt tap-a target-b --transform=run"]["plugins"] == ["tap-a", "target-b", "dbt"]
     s = dim["schedule add daily tap-a target-b @daily"]
     assert s["plugins"] == ["tap-a", "target-b"] and s["schedule_name"] == "daily" and s["interval"] == "@daily"
     assert dim["schedule list"]["command_type"] == "native"
-    flags = {r["command"]: r for r in command_flags(args, command_dimension(args, chains)).collect()}
+    flags = {r["command"]: r for r in command_flags(args).collect()}
     assert flags["run tap-a m1 m2 target-b"]["is_os_feature_mappers"]
     assert flags["elt tap-a target-b --transform=run"]["is_plugin_singer"]
     assert flags["add transforms dbt-x"]["is_legacy_event"]

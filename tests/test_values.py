@@ -7,7 +7,7 @@ import pytest
 from cairn.operators.relational import join_null_safe
 from cairn.plans.activity import project_command_counts
 from cairn.plans.calendar import calendar
-from cairn.plans.commands import command_arguments, command_chains, command_dimension, command_flags
+from cairn.plans.commands import command_arguments, command_flags, command_plugin_executions
 from cairn.plans.community import ecosystem_contributions
 from cairn.plans.documents import page_text
 from cairn.plans.metering import SCHEDULE_KEY, schedule_frequency
@@ -31,7 +31,7 @@ def test_page_text_ends_with_the_chosen_element_despite_unclosed_tags():
 def test_environment_flag_needs_the_option_in_the_command_itself(spark):
     rows = [("--environment=prod run tap-a target-b", "ferry run"), ("run --environment=prod tap-a", "ferry run")]
     args = command_arguments(spark.createDataFrame(rows, "command string, command_category string"))
-    found = {r["command"]: r["is_os_feature_environments"] for r in command_flags(args, command_dimension(args, command_chains(args))).collect()}
+    found = {r["command"]: r["is_os_feature_environments"] for r in command_flags(args).collect()}
     assert found == {rows[0][0]: False, rows[1][0]: True}
 
 
@@ -91,3 +91,15 @@ def test_a_broken_landing_table_fails_instead_of_counting_as_empty(spark, tmp_pa
     (folder / "part-0.parquet").write_text("not a table")  # deliberately corrupted for the test
     with pytest.raises(Exception, match="part-0.parquet"):
         _read_landed(spark, str(tmp_path), "broken", None).count()
+
+
+def test_plugins_of_a_command_without_a_category_are_kept(spark):
+    runs = spark.createDataFrame([("e1", "elt tap-a target-b", None, 1), ("e2", "run tap-a mask:x target-b", "ferry run", 2),
+                                  ("e3", None, "ferry run", 1), ("e4", None, None, 1)],
+                                 "execution_id string, command string, command_category string, event_count long")
+    catalog = spark.createDataFrame([("tap-a", "extractors"), ("target-b", "loaders")], "name string, plugin_type string")
+    words = spark.createDataFrame([("plugin_name", "tap-a")], "category string, value string")
+    found = sorted((r["execution_id"], r["plugin_position"], r["plugin_name"], r["plugin_command"], r["plugin_type"])
+                   for r in command_plugin_executions(runs, catalog, words).collect())
+    assert found == [("e1", 0, "tap-a", None, "extractors"), ("e1", 1, None, None, "loaders"),
+                     ("e2", 0, "tap-a", None, "extractors"), ("e2", 1, None, "x", "mappers"), ("e2", 2, None, None, "loaders")]
