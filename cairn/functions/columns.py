@@ -123,6 +123,11 @@ def collapse_whitespace(c: ColumnOrName) -> Column:
     return F.trim(F.regexp_replace(col(c), WHITESPACE_RUN, " "))
 
 
+def trim_whitespace(c: ColumnOrName) -> Column:
+    """Remove white space at both ends, tabs, line breaks and Unicode spaces included."""
+    return F.regexp_replace(col(c), r"(?U)^[\s\x{1C}-\x{1F}]+|[\s\x{1C}-\x{1F}]+$", "")
+
+
 def bucketize(c: ColumnOrName, upper_bounds: Sequence[int], labels: Sequence[str],
               null_label: str | None, above_label: str) -> Column:
     """First matching inclusive upper bound wins; NULL and overflow get labels."""

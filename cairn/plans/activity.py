@@ -203,7 +203,7 @@ def approx_rolling_active_projects(unified: DataFrame, fingerprints: DataFrame,
 def adoption_breadth(activity: DataFrame, as_of: str) -> DataFrame:
     """Average plugin categories per active project over 7, 14 and 28-day
     trailing windows (exact distinct counts)."""
-    first = activity.agg(F.min("activity_date").alias("lo"))
+    first = activity.agg(F.min("activity_date").alias("lo")).filter(F.col("lo") <= _as_of(as_of))
     spine = first.select(F.explode(F.sequence("lo", _as_of(as_of))).alias("date_day"))
     pairs = activity.select(F.concat_ws("\u0001", "project_id", "category").alias("pair"), "activity_date")
     out = spine

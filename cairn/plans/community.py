@@ -73,13 +73,14 @@ def _team_flag(df: DataFrame, team: DataFrame | None, check_end: bool) -> DataFr
 
 def contributions(items: DataFrame, repos: DataFrame, identities: DataFrame,
                   team: DataFrame | None = None) -> DataFrame:
-    """Public, non-bot issues and change requests with completion and team flags."""
+    """Non-bot issues and change requests with completion and team flags, of repositories that are public or not in
+    ``repos`` at all; one that is there without a visibility isn't known to be public."""
     vis = repos.select("platform", F.col("full_name").alias("_full"), "visibility").groupBy("platform", "_full").agg(
-        F.max("visibility").alias("visibility"))
+        F.max("visibility").alias("visibility"), F.lit(True).alias("_known"))
     c = (items.filter(~F.col("is_bot") & F.col("author_id").isNotNull())
          .withColumn("_full", F.concat_ws("/", "org", "repo"))
          .join(vis, ["platform", "_full"], "left")
-         .filter(F.col("visibility").isNull() | (F.col("visibility") == "public")))
+         .filter(F.col("_known").isNull() | (F.col("visibility") == "public")))
     c = c.join(_person_keys(identities), ["platform", "author_id"], "left")
     done = F.when(F.col("item_type") == "issue", F.col("state") == "closed").otherwise(F.col("state") == "merged")
     c = c.select("platform", "item_id", "item_type", "org", "repo", "html_url", "author_id", "author_login",

@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from cairn.functions.columns import iglu_part, md5_key, millis_between, text_bool, to_ts
+from cairn.functions.columns import iglu_part, md5_key, millis_between, text_bool, to_ts, trim_whitespace
 
 PLUGIN_FIELDS = ["category", "command", "name_hash", "parent_name_hash", "namespace_hash",
                  "executable_hash", "pip_url_hash", "variant_name_hash"]
@@ -39,6 +39,7 @@ _PAYLOAD = ("struct<data: struct<schema: string, data: struct<event: string, typ
             "changed_from: string, changed_to: string>>>")
 
 WEB_PAGE = "web_page"
+TOOL_NAME = "ferry"
 
 
 # ------------------------------------------------------------------ contexts
@@ -73,12 +74,15 @@ def context_columns(ctx: Column) -> dict[str, Column]:
         F.filter(cli_v2, lambda c: (c["d"]["command"] != "cli")
                  & (c["d"]["parent_command_hint"].isNull() | (c["d"]["parent_command_hint"] == "cli"))),
         lambda c: c["d"]["command"]))
-    v1_command = F.array_max(F.transform(cli_v1, lambda c: c["d"]["command"]))
-    v1_sub = F.array_max(F.transform(cli_v1, lambda c: c["d"]["sub_command"]))
+    # In version 1-0-0 some releases wrote the tool's own name as command and the verb as sub-command.
+    named = F.lit(TOOL_NAME)
+    v1_command = F.array_max(F.transform(cli_v1, lambda c: F.when(c["d"]["command"] == named, c["d"]["sub_command"])
+                                         .otherwise(c["d"]["command"])))
+    v1_sub = F.array_max(F.transform(cli_v1, lambda c: F.when(c["d"]["command"] == named, None)
+                                     .otherwise(c["d"]["sub_command"])))
     blocks_src = F.filter(F.transform(_family(ctx, "plugins_context"), lambda c: c["d"]["plugins"]),
                           lambda p: p.isNotNull())
     blocks = F.array_sort(F.array_distinct(F.flatten(blocks_src)))
-    has_plugins = F.size(_family(ctx, "plugins_context")) > 0
     options = F.filter(F.transform(F.filter(ctx, lambda c: c["name"] == "cli_context"),
                                    lambda c: c["d"]["options"]), lambda o: o.isNotNull())
     return {
@@ -97,7 +101,7 @@ def context_columns(ctx: Column) -> dict[str, Column]:
         "command": F.coalesce(v1_command, main),
         "sub_command": F.coalesce(v1_sub, F.array_max(F.transform(
             F.filter(cli_v2, lambda c: c["d"]["parent_command_hint"] == main), lambda c: c["d"]["command"]))),
-        "plugin_blocks": F.when(has_plugins, blocks),
+        "plugin_blocks": F.when(F.size(blocks_src) > 0, blocks),
         "exception_type": _fmax(ctx, "exception_context", lambda c: c["d"]["exception"]["type"]),
         "exception_hash": _fmax(ctx, "exception_context", lambda c: c["d"]["exception"]["str_hash"]),
         "cause_hash": _fmax(ctx, "exception_context", lambda c: c["d"]["exception"]["cause"]["str_hash"]),
@@ -309,7 +313,7 @@ def opt_outs(wide_full: DataFrame) -> DataFrame:
     """Earliest time each project switched anonymous usage statistics off."""
     ev = wide_full.filter((F.col("event_name") == "telemetry_state_change_event")
                           & (F.col("setting_name") == "send_anonymous_usage_stats")
-                          & (F.lower(F.trim(F.col("changed_to"))) == "false")
+                          & (F.lower(trim_whitespace("changed_to")) == "false")
                           & F.col("project_id").isNotNull())
     return ev.groupBy("project_id").agg(F.min("event_ts").alias("opted_out_at"))
 

@@ -1,8 +1,7 @@
 -- Landed rows failing validation, with the first failing reason; repeats kept.
 WITH checked AS (
     SELECT event_id, uploaded_at,
-           CASE WHEN TRY_CAST(nullif(derived_tstamp, '') AS TIMESTAMP) IS NULL
-                  OR TRY_CAST(nullif(derived_tstamp, '') AS TIMESTAMP) < TIMESTAMP '2000-01-01' THEN 'invalid_timestamp'
+           CASE WHEN TRY_CAST(nullif(derived_tstamp, '') AS TIMESTAMP) IS NULL THEN 'invalid_timestamp'
                 WHEN contexts IS NOT NULL AND contexts <> '' AND NOT json_valid(contexts) THEN 'invalid_contexts'
                 WHEN unstruct_event IS NOT NULL AND unstruct_event <> '' AND NOT json_valid(unstruct_event)
                     THEN 'invalid_payload'

@@ -12,11 +12,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cairn.functions.columns import (epoch_seconds_to_ts, iglu_part, is_valid_json, md5_key,
-                                     millis_between, nullif_any, nullif_empty, to_ts)
+                                     millis_between, nullif_any, nullif_empty, to_ts, trim_whitespace)
 from cairn.operators.grouping import latest_per_key
 
 DEFAULT_APP_ID = "ferry"
-MIN_VALID_TS = "2000-01-01"
 
 STAGED_EVENT_COLUMNS = [
     "event_id", "app_id", "event", "event_name", "event_vendor", "event_version", "derived_ts",
@@ -44,12 +43,12 @@ def with_ingest_status(raw: DataFrame) -> DataFrame:
 def quarantine_invalid(raw: DataFrame, bad: DataFrame) -> DataFrame:
     """Rows that fail validation, with the first failing reason; repeats kept.
 
-    Tracker rows: ``invalid_timestamp`` (missing, unparseable or before
-    2000-01-01), ``invalid_contexts``, ``invalid_payload``. Dead letters that
+    Tracker rows: ``invalid_timestamp`` (missing or unparseable;
+    any readable time is valid, however old), ``invalid_contexts``, ``invalid_payload``. Dead letters that
     are not JSON: ``invalid_dead_letter``."""
     from cairn.functions.columns import bad_json
     ts = to_ts(nullif_empty("derived_tstamp"))
-    reason = (F.when(ts.isNull() | (ts < F.lit(MIN_VALID_TS).cast("timestamp_ntz")), "invalid_timestamp")
+    reason = (F.when(ts.isNull(), "invalid_timestamp")
               .when(bad_json("contexts"), "invalid_contexts")
               .when(bad_json("unstruct_event"), "invalid_payload"))
     events = raw.select(F.lit("raw_events").alias("source_table"), "event_id", "uploaded_at",
@@ -319,7 +318,7 @@ def stage_chat(messages: DataFrame) -> DataFrame:
 def stage_chat_members(members: DataFrame) -> DataFrame:
     """Latest record of each member, name and e-mail pseudonymised, mail domain kept."""
     latest = latest_per_key(members, ["id"], [F.col("updated").desc_nulls_last(), F.col("_sdc_batched_at").desc()])
-    email = nullif_empty(F.lower(F.trim(F.col("profile.email"))))
+    email = nullif_empty(F.lower(trim_whitespace("profile.email")))
     return latest.select(
         F.col("id").alias("member_id"),
         F.sha2(F.col("name"), 256).alias("name_hash"),
