@@ -10,7 +10,9 @@ pre-aggregated per project first, so no aggregate expands rows.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Mapping
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
@@ -100,14 +102,30 @@ def qualifying_activity(usage: DataFrame, profile: DataFrame) -> DataFrame:
                     category.alias("category")).distinct()
 
 
-def activity_lifecycle(activity: DataFrame, as_of: str) -> DataFrame:
+def active_runs(activity: DataFrame, as_of: str) -> DataFrame:
+    """Stretches of days on which a project is active (it qualified on that day or one of the 28 before), started by
+    ``as_of``: one row per stretch in place of one per day. ``seen_end`` is its last day up to ``as_of``."""
+    runs = activity_runs(activity, ["project_id"], "activity_date", ACTIVE_WINDOW_DAYS)
+    return (runs.filter(F.col("run_start") <= _as_of(as_of))
+            .select("project_id", "run_start", "run_end", F.least("run_end", _as_of(as_of)).alias("seen_end"),
+                    "is_first_run"))
+
+
+def runs_per_project(runs: DataFrame) -> DataFrame:
+    """All active stretches of a project in one array. Stretches lie at least a month apart, so it stays short."""
+    return runs.groupBy("project_id").agg(F.collect_list(F.struct("run_start", "seen_end")).alias("active_runs"))
+
+
+def on_active_day(day: str) -> Column:
+    """Whether the date lies in one of the project's ``active_runs``."""
+    return F.coalesce(F.exists("active_runs", lambda r: F.col(day).between(r["run_start"], r["seen_end"])), F.lit(False))
+
+
+def activity_lifecycle(runs: DataFrame) -> DataFrame:
     """Daily active state per project over a trailing 29-day window with
     added, reactivated and last-active flags (judged before the ``as_of`` cut)."""
-    runs = activity_runs(activity, ["project_id"], "activity_date", ACTIVE_WINDOW_DAYS)
-    runs = runs.filter(F.col("run_start") <= _as_of(as_of))
     days = runs.select("project_id", "run_start", "run_end", "is_first_run",
-                       F.explode(F.sequence("run_start", F.least("run_end", _as_of(as_of)))).alias("date_day"))
-    days = days.filter(F.col("date_day") <= _as_of(as_of))
+                       F.explode(F.sequence("run_start", "seen_end")).alias("date_day"))
     start = F.col("date_day") == F.col("run_start")
     return days.select(
         "project_id", "date_day",
@@ -116,13 +134,17 @@ def activity_lifecycle(activity: DataFrame, as_of: str) -> DataFrame:
         (F.col("date_day") == F.col("run_end")).alias("is_last_active"))
 
 
-def growth_accounting(lifecycle: DataFrame, as_of: str) -> DataFrame:
+def growth_accounting(runs: DataFrame, as_of: str) -> DataFrame:
     """Monthly status of each project from its first and last month days."""
-    d = lifecycle.withColumn("month_start", F.trunc("date_day", "month"))
+    months = F.sequence(F.trunc("run_start", "month"), F.trunc("seen_end", "month"), F.expr("INTERVAL 1 MONTH"))
+    d = runs.select("*", F.explode(months).alias("month_start"))
+    added_at = F.when(F.col("is_first_run"), F.col("run_start"))
+    last = F.last_day("month_start")
     g = d.groupBy("project_id", "month_start").agg(
-        F.bool_or((F.col("date_day") == F.col("month_start")) & ~F.col("is_added")).alias("active_at_start"),
-        F.bool_or((F.col("date_day") == F.last_day("month_start")) & ~F.col("is_last_active")).alias("active_at_end"),
-        F.bool_or("is_added").alias("_added"))
+        F.bool_or((F.col("run_start") <= F.col("month_start")) & ~added_at.eqNullSafe(F.col("month_start")))
+        .alias("active_at_start"),
+        F.bool_or((F.col("seen_end") >= last) & (F.col("run_end") != last)).alias("active_at_end"),
+        F.coalesce(F.bool_or(F.trunc(added_at, "month") == F.col("month_start")), F.lit(False)).alias("_added"))
     s, e = F.col("active_at_start"), F.col("active_at_end")
     status = (F.when(s & e, "unchanged_active").when(s, "churned")
               .when(e, F.when(F.col("_added"), "added").otherwise("reactivated"))
@@ -145,18 +167,30 @@ def _spine(spark, start, end) -> DataFrame:
     return spark.range(1).select(F.explode(F.sequence(start, end)).alias("date_day"))
 
 
-def rolling_count(activity: DataFrame, entity: list[str], day: str, n: int, spine: DataFrame,
-                  name: str) -> DataFrame:
-    """Exact distinct entities with activity in [d - n, d] for each spine day."""
-    runs = activity_runs(activity, entity, day, n)
-    deltas = (runs.select(F.col("run_start").alias("date_day"), F.lit(1).alias("delta"))
-              .unionByName(runs.select(F.date_add("run_end", 1).alias("date_day"), F.lit(-1).alias("delta")))
-              .unionByName(spine.select("date_day", F.lit(0).alias("delta"))))
-    per_day = deltas.groupBy("date_day").agg(F.sum("delta").alias("delta"))
+def rolling_counts(activity: DataFrame, entity: list[str], day: str, spine: DataFrame,
+                   measures: Mapping[str, tuple[int, Column]]) -> DataFrame:
+    """Exact distinct entities with activity in [d - n, d] for each spine day, for several (n, condition) at once.
+
+    ``measures`` maps an output name to its n and to a condition on the entity's columns. One pass over each entity's
+    days tells where its coverage of n days begins (+1) and ends (-1); the sums per day are then added up in order."""
+    days = activity.select(*entity, F.col(day).alias("_d")).distinct()
+    w = Window.partitionBy(*entity).orderBy("_d")
+    days = days.withColumns({"_before": F.date_diff("_d", F.lag("_d").over(w)), "_after": F.date_diff(F.lead("_d").over(w), "_d")})
+    changes = []
+    for name, (n, wanted) in measures.items():
+        begins = wanted & (F.col("_before").isNull() | (F.col("_before") > n + 1))
+        ends = wanted & (F.col("_after").isNull() | (F.col("_after") > n + 1))
+        changes += [F.when(begins, F.struct(F.lit(name).alias("name"), F.col("_d").alias("date_day"), F.lit(1).alias("delta"))),
+                    F.when(ends, F.struct(F.lit(name).alias("name"), F.date_add("_d", n + 1).alias("date_day"),
+                                          F.lit(-1).alias("delta")))]
+    changed = days.select(F.inline(F.array_compact(F.array(*changes))))
+    per_day = changed.groupBy("date_day").agg(
+        *[F.coalesce(F.sum(F.when(F.col("name") == m, F.col("delta"))), F.lit(0)).alias(m) for m in measures])
+    per_day = per_day.unionByName(spine.select("date_day", *[F.lit(0).cast("long").alias(m) for m in measures]))
     # One row per calendar day: the cumulative window stays small at any data size.
-    w = Window.orderBy("date_day").rowsBetween(Window.unboundedPreceding, 0)
-    acc = per_day.select("date_day", F.sum("delta").over(w).cast("long").alias(name))
-    return spine.join(acc, "date_day", "left").fillna(0, subset=[name])
+    over = Window.orderBy("date_day").rangeBetween(Window.unboundedPreceding, Window.currentRow)
+    total = per_day.select("date_day", *[F.sum(m).over(over).alias(m) for m in measures]).distinct()
+    return spine.join(total, "date_day")
 
 
 def rolling_qualifying_days(unified: DataFrame, fingerprints: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -177,9 +211,10 @@ def rolling_active_projects(unified: DataFrame, fingerprints: DataFrame, as_of:
     day in the trailing 29 days."""
     busy, pipes = rolling_qualifying_days(unified, fingerprints)
     spine = _spine(unified.sparkSession, F.date_sub(_as_of(as_of), 729), _as_of(as_of))
-    a = rolling_count(busy, ["project_id"], "d", ACTIVE_WINDOW_DAYS, spine, "active_projects")
-    b = rolling_count(pipes, ["project_id"], "d", ACTIVE_WINDOW_DAYS, spine, "active_pipeline_projects")
-    return a.join(b, "date_day").select("date_day", "active_projects", "active_pipeline_projects")
+    kinds = busy.withColumn("kind", F.lit("any")).unionByName(pipes.withColumn("kind", F.lit("pipeline")))
+    return rolling_counts(kinds, ["project_id", "kind"], "d", spine, {
+        "active_projects": (ACTIVE_WINDOW_DAYS, F.col("kind") == "any"),
+        "active_pipeline_projects": (ACTIVE_WINDOW_DAYS, F.col("kind") == "pipeline")})
 
 
 def approx_rolling_active_projects(unified: DataFrame, fingerprints: DataFrame, as_of: str) -> DataFrame:
@@ -205,13 +240,11 @@ def adoption_breadth(activity: DataFrame, as_of: str) -> DataFrame:
     trailing windows (exact distinct counts)."""
     first = activity.agg(F.min("activity_date").alias("lo")).filter(F.col("lo") <= _as_of(as_of))
     spine = first.select(F.explode(F.sequence("lo", _as_of(as_of))).alias("date_day"))
-    pairs = activity.select(F.concat_ws("\u0001", "project_id", "category").alias("pair"), "activity_date")
-    out = spine
-    for n in (7, 14, 28):
-        pc = rolling_count(pairs, ["pair"], "activity_date", n, spine, f"_pairs_{n}")
-        pr = rolling_count(activity.select("project_id", "activity_date"), ["project_id"], "activity_date", n,
-                           spine, f"_proj_{n}")
-        out = out.join(pc, "date_day").join(pr, "date_day")
+    # Besides its rows per category, each project gets one without a category for its days of any category.
+    kinds = activity.select("project_id", "activity_date", F.explode(F.array("category", F.lit(None))).alias("category"))
+    whole = F.col("category").isNull()
+    out = rolling_counts(kinds, ["project_id", "category"], "activity_date", spine, {
+        f"_{name}_{n}": (n, wanted) for n in (7, 14, 28) for name, wanted in (("pairs", ~whole), ("proj", whole))})
     out = out.filter(F.col("_proj_28") > 0)
     return out.select(
         "date_day",
@@ -251,12 +284,12 @@ def retention_matrix(cohorts: DataFrame) -> DataFrame:
         F.try_divide(F.col("events").cast("double"), F.nullif(F.col("events_m0"), F.lit(0))).alias("events_ratio"))
 
 
-def project_dimension(profile: DataFrame, lifecycle: DataFrame, ip_dim: DataFrame, unified: DataFrame,
+def project_dimension(profile: DataFrame, runs: DataFrame, ip_dim: DataFrame, unified: DataFrame,
                       as_of: str) -> DataFrame:
     """Profile with activity dates and the ephemeral and churned flags as of a date."""
-    act = lifecycle.filter(F.col("date_day") <= _as_of(as_of)).groupBy("project_id").agg(
-        F.min("date_day").alias("first_active_date"), F.max("date_day").alias("last_active_date"),
-        F.bool_or(F.col("date_day") == _as_of(as_of)).alias("is_active_as_of"))
+    act = runs.groupBy("project_id").agg(
+        F.min("run_start").alias("first_active_date"), F.max("seen_end").alias("last_active_date"),
+        F.bool_or(F.col("seen_end") == _as_of(as_of)).alias("is_active_as_of"))
     ips = (unified.filter(F.col("ip_hash").isNotNull()).select("project_id", "ip_hash").distinct()
            .join(ip_dim.select("ip_hash", "is_own"), "ip_hash", "left")
            .groupBy("project_id").agg(F.count(F.lit(1)).alias("_n_ip"), F.bool_and("is_own").alias("_own")))
@@ -279,7 +312,7 @@ FUNNEL_STEPS = 22
 
 
 def compounding_funnel(dim: DataFrame, unified: DataFrame, plugin_execs: DataFrame, opt_outs: DataFrame,
-                       lifecycle: DataFrame, as_of: str) -> DataFrame:
+                       runs: DataFrame) -> DataFrame:
     """Per weekly cohort, projects passing the first k of 22 ordered
     predicates. Each project's depth (leading predicates that hold, NULL
     failing) is computed once; then one aggregate per cohort counts
@@ -287,10 +320,8 @@ def compounding_funnel(dim: DataFrame, unified: DataFrame, plugin_execs: DataFra
     conn = (plugin_execs.filter(F.col("plugin_type").isin("extractors", "loaders")
                                 & ~F.coalesce(_connector_name().isin(*TUTORIAL_PLUGINS), F.lit(False)))
             .select("execution_id").distinct().withColumn("_nt", F.lit(True)))
-    days = lifecycle.select("project_id", F.col("date_day").alias("_d"), F.lit(True).alias("_active_day"))
     u = (unified.filter(F.col("project_id").isNotNull()).join(conn, "execution_id", "left")
-         .withColumn("_d", F.col("event_ts").cast("date"))
-         .join(days, ["project_id", "_d"], "left"))
+         .withColumn("_d", F.col("event_ts").cast("date")))
     ok = F.col("exit_code") == 0
     nt = F.coalesce(F.col("_nt"), F.lit(False))
     kinds = {"add": F.col("verb").isin("add", "install"), "exec": F.col("is_exec_event"),
@@ -299,8 +330,11 @@ def compounding_funnel(dim: DataFrame, unified: DataFrame, plugin_execs: DataFra
     for k, cond in kinds.items():
         aggs += [F.bool_or(cond).alias(f"a_{k}"), F.bool_or(cond & ok).alias(f"s_{k}"),
                  F.bool_or(cond & nt).alias(f"na_{k}"), F.bool_or(cond & ok & nt).alias(f"ns_{k}")]
-    aggs.append(F.bool_or(F.coalesce(F.col("_active_day"), F.lit(False))).alias("exec_on_active_day"))
-    per = u.groupBy("project_id").agg(*aggs)
+    # One row per project and day before its stretches of activity are looked up, so a busy project stays small.
+    daily = u.groupBy("project_id", "_d").agg(*aggs).join(runs_per_project(runs), "project_id", "left")
+    per = daily.groupBy("project_id").agg(
+        *[F.bool_or(c).alias(c) for c in daily.columns if c[:2] in ("a_", "s_") or c[:3] in ("na_", "ns_")],
+        F.bool_or(on_active_day("_d")).alias("exec_on_active_day"))
     d = (dim.join(per, "project_id", "left")
          .join(opt_outs.select("project_id", F.lit(True).alias("_opted")), "project_id", "left")
          .withColumn("cohort_week", week_start("first_event_at")))
@@ -335,20 +369,19 @@ def compounding_funnel(dim: DataFrame, unified: DataFrame, plugin_execs: DataFra
 RUNTIME_BAND_BOUNDS = (1000, 10000, 30000, 150000)
 
 
-def monthly_segments(growth: DataFrame, unified: DataFrame, lifecycle: DataFrame, as_of: str) -> DataFrame:
+def monthly_segments(growth: DataFrame, unified: DataFrame, runs: DataFrame, as_of: str) -> DataFrame:
     """Monthly segment by elt/run volume and runtime band, for projects
     active at month end (or on ``as_of`` in the unfinished month)."""
     current = F.trunc(_as_of(as_of), "month")
     end_active = growth.filter("active_at_end").select("project_id", "month_start")
-    today = (lifecycle.filter(F.col("date_day") == _as_of(as_of))
-             .select("project_id", current.alias("month_start")))
+    today = runs.filter(F.col("seen_end") == _as_of(as_of)).select("project_id", current.alias("month_start"))
     keys = end_active.unionByName(today).distinct()
-    runs = (unified.filter(F.col("verb").isin("elt", "run") & F.col("project_id").isNotNull())
-            .groupBy("project_id", month_start("event_ts").alias("month_start"))
-            .agg(F.sum("event_count").alias("runs"),
-                 F.sum(ceil_minutes("runtime_ms")).alias("runtime_mins"),
-                 F.sum(F.when(F.col("tool_version").isNotNull(), F.col("event_count"))).alias("_with_v")))
-    j = keys.join(runs, ["project_id", "month_start"], "left")
+    volume = (unified.filter(F.col("verb").isin("elt", "run") & F.col("project_id").isNotNull())
+              .groupBy("project_id", month_start("event_ts").alias("month_start"))
+              .agg(F.sum("event_count").alias("runs"),
+                   F.sum(ceil_minutes("runtime_ms")).alias("runtime_mins"),
+                   F.sum(F.when(F.col("tool_version").isNotNull(), F.col("event_count"))).alias("_with_v")))
+    j = keys.join(volume, ["project_id", "month_start"], "left")
     r = F.coalesce(F.col("runs"), F.lit(0))
     mins = F.coalesce(F.col("runtime_mins"), F.lit(0))
     band = F.when(mins < RUNTIME_BAND_BOUNDS[0], 0)
@@ -363,29 +396,30 @@ def monthly_segments(growth: DataFrame, unified: DataFrame, lifecycle: DataFrame
         F.when(enough & (r > 0), band).cast("int").alias("runtime_band_index"))
 
 
-def execution_fact(unified: DataFrame, lifecycle: DataFrame, segments: DataFrame, orgs: DataFrame,
+def execution_fact(unified: DataFrame, runs: DataFrame, segments: DataFrame, orgs: DataFrame,
                    ip_dim: DataFrame, as_of: str) -> DataFrame:
     """Executions with activity, segment, organisation and address attributes.
-    Executions without an address count as not remote."""
+    Executions without an address count as not remote.
+
+    Everything about a project (its active stretches, its segment in each month, its organisation) is put into one row
+    first, so the executions are joined with projects once and with addresses once."""
     from cairn.operators.relational import spread_missing
     end_of_day = F.date_add(_as_of(as_of), 1).cast("timestamp_ntz")
     u = unified.filter(F.col("event_ts") < end_of_day).withColumns({
         "event_date": F.col("event_ts").cast("date"), "month_start": month_start("event_ts"),
         "_ip": spread_missing("ip_hash", "execution_id")})
-    active = lifecycle.select("project_id", F.col("date_day").alias("event_date"), F.lit(True).alias("_act"))
-    seg = segments.select("project_id", "month_start", "segment")
-    prev = segments.select("project_id", F.add_months("month_start", 1).alias("month_start"),
-                           F.col("segment").alias("prev_segment"))
+    months = segments.groupBy("project_id").agg(
+        F.map_from_entries(F.collect_list(F.struct("month_start", "segment"))).alias("_segments"))
+    projects = (runs_per_project(runs).join(months, "project_id", "full")
+                .join(orgs.select("project_id", "org_name", "org_domain"), "project_id", "full"))
     ip = ip_dim.select(F.col("ip_hash").alias("_ip"), "cloud_providers", "is_remote")
-    out = (u.join(active, ["project_id", "event_date"], "left").join(seg, ["project_id", "month_start"], "left")
-           .join(prev, ["project_id", "month_start"], "left").join(orgs.select("project_id", "org_name", "org_domain"),
-                                                                    "project_id", "left")
-           .join(ip, "_ip", "left"))
+    out = u.join(projects, "project_id", "left").join(ip, "_ip", "left")
     return out.select(
         "execution_id", "project_id", "event_ts", "event_date", "month_start", "verb", "event_count", "exit_code",
-        F.coalesce("_act", F.lit(False)).alias("is_active_day"),
-        F.coalesce("segment", F.lit("NO_PIPELINES")).alias("segment"),
-        F.coalesce("prev_segment", F.lit("NO_PIPELINES")).alias("prev_segment"),
+        on_active_day("event_date").alias("is_active_day"),
+        F.coalesce(F.try_element_at("_segments", F.col("month_start")), F.lit("NO_PIPELINES")).alias("segment"),
+        F.coalesce(F.try_element_at("_segments", F.add_months("month_start", -1)), F.lit("NO_PIPELINES"))
+        .alias("prev_segment"),
         "org_name", "org_domain", "cloud_providers",
         F.when(F.col("ip_hash").isNull(), F.lit(False)).otherwise(F.col("is_remote")).alias("is_remote"))
 

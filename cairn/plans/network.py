@@ -99,9 +99,11 @@ def project_organizations(wide_full: DataFrame, unified: DataFrame,
     addresses agree on a single name and domain; manual rows win."""
     ident = wide_full.filter(F.col("ip_hash").isNotNull() & F.col("company_name").isNotNull()
                              & F.col("company_domain").isNotNull())
-    w = Window.partitionBy("ip_hash").orderBy(F.col("event_ts").desc(), F.col("event_id").asc())
-    per_ip = (ident.withColumn("_rn", F.row_number().over(w)).filter("_rn = 1")
-              .select("ip_hash", "company_name", "company_domain"))
+    # The newest event of each address, ties to the smallest id; found in each task first, however busy an address is.
+    age = F.coalesce(F.timestamp_diff("MICROSECOND", "event_ts", F.lit("2200-01-01").cast("timestamp_ntz")),
+                     F.lit(2**63 - 1))
+    newest = F.min_by(F.struct("company_name", "company_domain"), F.struct(age, "event_id"))
+    per_ip = ident.groupBy("ip_hash").agg(newest.alias("c")).select("ip_hash", "c.*")
     proj_ips = unified.filter(F.col("project_id").isNotNull() & F.col("ip_hash").isNotNull()).select(
         "project_id", "ip_hash").distinct()
     j = proj_ips.join(per_ip, "ip_hash")

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from cairn.functions.columns import sorted_join
+from cairn.operators.relational import join_null_safe
 from cairn.plans.community import catalog_listing, normalize_repo_url
 
 REPOSITORY_METRICS_DDL = (
@@ -30,16 +31,21 @@ def _window(usage: DataFrame, as_of: str, months: int) -> DataFrame:
 def repository_metrics(connectors: DataFrame, usage: DataFrame, as_of: str) -> DataFrame:
     """Connector repository statistics with three-month runs and projects.
     A run belongs to a repository whose name equals its plugin's parent name
-    (ignoring case), else its plugin name."""
-    u = _window(usage, as_of, 3).select("plugin_exec_id", "project_id", "event_count",
-                                        F.lower("parent_name").alias("_parent"), F.lower("plugin_name").alias("_name"))
-    names = connectors.select(F.lower("name").alias("_repo")).distinct()
-    by_parent = u.join(names, u["_parent"] == names["_repo"])
-    rest = u.join(by_parent.select("plugin_exec_id"), "plugin_exec_id", "left_anti")
-    by_name = rest.join(names, rest["_name"] == names["_repo"])
-    matched = by_parent.unionByName(by_name)
-    per_repo = matched.groupBy("_repo").agg(F.sum("event_count").alias("runs_3m"),
-                                            F.count_distinct("project_id").alias("projects_3m"))
+    (ignoring case), else its plugin name.
+
+    Usage is summed per plugin and project before names are looked up, so a plugin that everybody runs counts once per
+    project; and each pair of names is looked up once."""
+    names = ["_parent", "_name"]
+    per = (_window(usage, as_of, 3)
+           .groupBy(F.lower("parent_name").alias("_parent"), F.lower("plugin_name").alias("_name"), "project_id")
+           .agg(F.sum("event_count").alias("_runs")))
+    repos = connectors.select(F.lower("name").alias("_repo")).distinct()
+    pairs = per.select(*names).distinct()
+    found = (pairs.join(repos.select(F.col("_repo").alias("_parent"), F.col("_repo").alias("_r1")), "_parent", "left")
+             .join(repos.select(F.col("_repo").alias("_name"), F.col("_repo").alias("_r2")), "_name", "left")
+             .select(*names, F.coalesce("_r1", "_r2").alias("_repo")).filter(F.col("_repo").isNotNull()))
+    per_repo = (join_null_safe(per, found, names).groupBy("_repo", "project_id").agg(F.sum("_runs").alias("_runs"))
+                .groupBy("_repo").agg(F.sum("_runs").alias("runs_3m"), F.count("project_id").alias("projects_3m")))
     c = connectors.withColumn("_repo", F.lower("name")).join(per_repo, "_repo", "left")
     return c.select("platform", "repo_id", "full_name", "repo_url", "stars", "forks", "open_issues", "pushed_at",
                     F.coalesce("runs_3m", F.lit(0)).cast("long").alias("runs_3m"),
@@ -54,29 +60,32 @@ def variant_metrics(catalog_history: DataFrame, usage: DataFrame, dim: DataFrame
     excluded = excluded.unionByName(opt_outs.select("project_id"))
     u = _window(usage, as_of, 3).join(excluded, "project_id", "left_anti")
     ok = F.col("completion_status") == "SUCCESS"
-    # Pre-aggregate to one row per plugin variant and project before matching.
+    # One row per plugin variant and project before matching.
     per = u.groupBy(F.col("plugin_name").alias("name"), "plugin_type", F.col("variant_name").alias("_variant"),
                     F.col("pip_url").alias("_pip"), "project_id").agg(
         F.sum("event_count").alias("_runs"), F.sum(F.when(ok, F.col("event_count"))).alias("_ok_runs"))
     v = catalog_history.filter(F.col("valid_to").isNull()).select(
         F.col("id").alias("plugin_id"), "name", "variant", "plugin_type", "pip_url")
-    j = v.join(per, ["name", "plugin_type"], "left")
-    by_var = F.coalesce((F.col("_variant") == F.col("variant"))
-                        | ((F.col("_pip") == F.col("pip_url")) & (F.col("_variant") != F.col("variant"))), F.lit(False))
-    has_ok = F.col("_ok_runs") > 0
-
-    def cnt(cond):
-        return F.count_distinct(F.when(cond, F.col("project_id")))
-
-    def tot(c, cond):
-        return F.coalesce(F.sum(F.when(cond, F.col(c))), F.lit(0)).cast("long")
-    t = F.lit(True)
-    return j.groupBy("plugin_id", "name", "variant", "plugin_type").agg(
-        cnt(t).alias("projects_by_name"), tot("_runs", t).alias("runs_by_name"),
-        cnt(has_ok).alias("success_projects_by_name"), tot("_ok_runs", t).alias("success_runs_by_name"),
-        cnt(by_var).alias("projects_by_variant"), tot("_runs", by_var).alias("runs_by_variant"),
-        cnt(by_var & has_ok).alias("success_projects_by_variant"),
-        tot("_ok_runs", by_var).alias("success_runs_by_variant"))
+
+    def totals(rows: DataFrame, keys: list[str], suffix: str) -> DataFrame:
+        """Projects and runs per key, summed per project first so that no distinct count is needed."""
+        projects = rows.groupBy(*keys, "project_id").agg(F.sum("_runs").alias("_runs"), F.sum("_ok_runs").alias("_ok_runs"))
+        return projects.groupBy(*keys).agg(
+            F.count("project_id").alias(f"projects_{suffix}"), F.sum("_runs").alias(f"runs_{suffix}"),
+            F.count(F.when(F.col("_ok_runs") > 0, F.col("project_id"))).alias(f"success_projects_{suffix}"),
+            F.sum("_ok_runs").alias(f"success_runs_{suffix}"))
+    # A row of usage matches a variant by its name, or another variant by its address; two joins on equal keys.
+    ids = v.select("plugin_id", "name", "plugin_type", "variant", "pip_url")
+    same = per.withColumn("variant", F.col("_variant")).join(ids.drop("pip_url"), ["name", "plugin_type", "variant"])
+    moved = (per.withColumn("pip_url", F.col("_pip")).join(ids, ["name", "plugin_type", "pip_url"])
+             .filter(F.col("_variant") != F.col("variant")))
+    kept = ["plugin_id", "project_id", "_runs", "_ok_runs"]
+    out = (v.join(totals(per, ["name", "plugin_type"], "by_name"), ["name", "plugin_type"], "left")
+           .join(totals(same.select(*kept).unionByName(moved.select(*kept)), ["plugin_id"], "by_variant"), "plugin_id", "left"))
+    counts = [f"{c}_{suffix}" for suffix in ("by_name", "by_variant")
+              for c in ("projects", "runs", "success_projects", "success_runs")]
+    return out.select("plugin_id", "name", "variant", "plugin_type",
+                      *[F.coalesce(c, F.lit(0)).cast("long").alias(c) for c in counts])
 
 
 def catalog_candidates(connectors: DataFrame, repos: DataFrame, catalog: DataFrame, as_of: str,

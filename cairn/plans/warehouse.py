@@ -276,15 +276,20 @@ class Warehouse:
         from cairn.plans.activity import qualifying_activity
         return qualifying_activity(self.usage, self.profile)
 
+    @cached_property
+    def active_runs(self) -> DataFrame:
+        from cairn.plans.activity import active_runs
+        return self._keep(active_runs(self.qualifying, self.as_of), "active_runs")
+
     @cached_property
     def lifecycle(self) -> DataFrame:
         from cairn.plans.activity import activity_lifecycle
-        return self._keep(activity_lifecycle(self.qualifying, self.as_of), "lifecycle")
+        return activity_lifecycle(self.active_runs)
 
     @cached_property
     def growth(self) -> DataFrame:
         from cairn.plans.activity import growth_accounting
-        return growth_accounting(self.lifecycle, self.as_of)
+        return growth_accounting(self.active_runs, self.as_of)
 
     @cached_property
     def growth_counts(self) -> DataFrame:
@@ -319,23 +324,23 @@ class Warehouse:
     @cached_property
     def project_dim(self) -> DataFrame:
         from cairn.plans.activity import project_dimension
-        return project_dimension(self.profile, self.lifecycle, self.ip_dim, self.unified, self.as_of)
+        return project_dimension(self.profile, self.active_runs, self.ip_dim, self.unified, self.as_of)
 
     @cached_property
     def funnel(self) -> DataFrame:
         from cairn.plans.activity import compounding_funnel
         return compounding_funnel(self.project_dim, self.unified, self.plugin_execs, self.opt_outs,
-                                  self.lifecycle, self.as_of)
+                                  self.active_runs)
 
     @cached_property
     def segments(self) -> DataFrame:
         from cairn.plans.activity import monthly_segments
-        return monthly_segments(self.growth, self.unified, self.lifecycle, self.as_of)
+        return monthly_segments(self.growth, self.unified, self.active_runs, self.as_of)
 
     @cached_property
     def execution_fact(self) -> DataFrame:
         from cairn.plans.activity import execution_fact
-        return execution_fact(self.unified, self.lifecycle, self.segments, self.project_orgs, self.ip_dim,
+        return execution_fact(self.unified, self.active_runs, self.segments, self.project_orgs, self.ip_dim,
                               self.as_of)
 
     @cached_property
