@@ -538,6 +538,14 @@ def stream_stage_events(spark, base_dir, root: str | None = None):
     return staged_table(spark, root)
 
 
+def load_telemetry_increments(spark, base_dir, store: str | None = None):
+    """Events, contexts and executions loaded one calendar quarter of arrivals at a time into the folder ``store``;
+    returns the ledger of the runs."""
+    from cairn.plans.increments import load_telemetry_increments as load
+    w = _w(spark, base_dir)
+    return load(w.table("raw_events"), w.letters, store or new_folder(spark, "telemetry"))
+
+
 def publish_org_activity(spark, base_dir, as_of: str = DEFAULT_AS_OF, feed: str | None = None):
     """Rebuild organisation activity and upsert it into the stored company
     feed, written as a new feed version; returns the new feed."""
@@ -585,3 +593,41 @@ def api_requests(spark, base_dir):
     """One row per gateway request, put together from its log lines."""
     from cairn.plans.network import api_requests as requests
     return requests(_w(spark, base_dir).table("gateway_logs"))
+
+
+def execution_origins(spark, base_dir):
+    """Cloud provider, region and service behind each execution's address at the time it ran."""
+    from cairn.plans.network import execution_origins as origins
+    w = _w(spark, base_dir)
+    return origins(w.executions, w.staged_events, w.ip_ranges)
+
+
+def repository_backlog(spark, base_dir):
+    """Items opened, ended and still open per repository and month, with the age of the oldest."""
+    from cairn.plans.community import repository_backlog as backlog
+    return backlog(_w(spark, base_dir).code_items)
+
+
+def dead_letter_report(spark, base_dir):
+    """Rejected events per week, schema and error, and how many were or can be recovered."""
+    from cairn.plans.quality import dead_letter_report as report
+    w = _w(spark, base_dir)
+    return report(w.table("bad_events"), w.letters, w.table("raw_events"))
+
+
+def version_adoption(spark, base_dir):
+    """Weekly use of each tool version and the share of projects that had moved to it."""
+    from cairn.plans.product import version_adoption as adoption
+    return adoption(_w(spark, base_dir).executions)
+
+
+def execution_options(spark, base_dir):
+    """Command-line options of each rich execution as one map."""
+    from cairn.plans.product import execution_options as options
+    return options(_w(spark, base_dir).wide_full)
+
+
+def error_groups(spark, base_dir):
+    """Failed executions grouped by error, to rank bugs."""
+    from cairn.plans.product import error_groups as groups
+    return groups(_w(spark, base_dir).executions)

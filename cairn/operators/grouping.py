@@ -168,11 +168,11 @@ def concat_values(df: DataFrame, keys: Sequence[str], value: str, sep: str, name
 
 
 def collect_map(df: DataFrame, keys: Sequence[str], k: str, v: str, name: str) -> DataFrame:
-    """Key/value rows become one map per group; NULL keys are removed and a
-    repeated key keeps its largest value."""
-    per_key = df.filter(F.col(k).isNotNull()).groupBy(*keys, k).agg(F.max(v).alias(v))
-    return per_key.groupBy(*keys).agg(
-        F.map_from_entries(F.array_sort(F.collect_list(F.struct(k, v)))).alias(name))
+    """Key/value rows become one map per group. A repeated key keeps its largest non-NULL value; NULL keys add nothing,
+    and a group with no other keys has an empty map."""
+    per_key = df.groupBy(*keys, k).agg(F.max(v).alias(v))
+    entry = F.when(F.col(k).isNotNull(), F.struct(k, v))
+    return per_key.groupBy(*keys).agg(F.map_from_entries(F.array_sort(F.collect_list(entry))).alias(name))
 
 
 def pivot_counts(df: DataFrame, key: Sequence[str], pivot_col: str, values: Sequence[str],

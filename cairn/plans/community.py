@@ -9,7 +9,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from cairn.functions.columns import md5_key
+from cairn.functions.columns import md5_key, month_start
+from cairn.operators.relational import union_sources
 
 # Personal mail domains that do not identify a company.
 DEFAULT_PERSONAL_DOMAINS = ("mailbox.example", "post.example", "inbox.example")
@@ -98,6 +99,40 @@ def contribution_counts(contribs: DataFrame) -> DataFrame:
         F.count_distinct(F.when(F.col("is_completed"), F.col("item_id"))).alias("completed"))
 
 
+def repository_backlog(items: DataFrame) -> DataFrame:
+    """Per repository and month: items opened, ended and still open, and the age of the oldest open one.
+
+    Items are reduced to one row per repository and day of creation first. Of these only days matter whose items stay open
+    longer than those of every earlier day; each of them is the oldest for one stretch of months, so a busy repository
+    takes no more rows than months have passed."""
+    keys = ["platform", "org", "repo"]
+    ended_at = F.when(F.coalesce(F.col("state") != "open", F.lit(False)),
+                      F.greatest("created_at", F.coalesce("merged_at", "closed_at", "updated_at")))
+    days = items.groupBy(*keys, F.col("created_at").cast("date").alias("created"), month_start(ended_at).alias("end_month")).agg(
+        F.count(F.lit(1)).alias("n"))
+    newest = days.agg(F.greatest(F.max("end_month"), F.max(F.trunc("created", "month")))).scalar()
+    after = F.add_months(newest, 1)
+
+    opened = days.select(*keys, F.trunc("created", "month").alias("month_start"), F.col("n").alias("opened"))
+    ended = days.filter(F.col("end_month").isNotNull()).select(*keys, F.col("end_month").alias("month_start"), F.col("n").alias("ended"))
+    first = days.groupBy(*keys).agg(F.trunc(F.min("created"), "month").alias("first"))
+    spine = first.select(*keys, F.explode(F.sequence("first", newest, F.expr("INTERVAL 1 MONTH"))).alias("month_start"))
+
+    until = days.groupBy(*keys, "created").agg(F.max(F.coalesce("end_month", after)).alias("until"))
+    earlier = F.max("until").over(Window.partitionBy(*keys).orderBy("created").rowsBetween(Window.unboundedPreceding, -1))
+    stretch = until.withColumn("since", F.greatest(F.trunc("created", "month"), earlier)).filter(F.col("since") < F.col("until"))
+    oldest = stretch.select(*keys, "created", F.explode(
+        F.sequence("since", F.add_months("until", -1), F.expr("INTERVAL 1 MONTH"))).alias("month_start"))
+
+    parts = union_sources({"opened": opened, "ended": ended, "oldest": oldest, "month": spine})
+    monthly = parts.groupBy(*keys, "month_start").agg(
+        *[F.coalesce(F.sum(c), F.lit(0)).alias(c) for c in ("opened", "ended")], F.min("created").alias("oldest"))
+    so_far = Window.partitionBy(*keys).orderBy("month_start").rowsBetween(Window.unboundedPreceding, 0)
+    return monthly.select(*keys, "month_start", "opened", "ended",
+                          F.sum(F.col("opened") - F.col("ended")).over(so_far).alias("open_items"),
+                          F.date_diff(F.last_day("month_start"), "oldest").cast("long").alias("oldest_open_days"))
+
+
 def connector_repositories(repos: DataFrame) -> DataFrame:
     """Connector repositories of both hosts, typed by name."""
     ctype = F.when(F.col("name").like("tap-%"), "extractor").when(F.col("name").like("target-%"), "loader")

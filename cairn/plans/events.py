@@ -9,6 +9,8 @@ payload, context and event tables, and no shuffle at all.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -132,24 +134,6 @@ def explode_contexts(events: DataFrame) -> DataFrame:
     return out.filter(F.coalesce(F.col("context_name") != WEB_PAGE, F.lit(True)))
 
 
-def new_contexts(stored: DataFrame, events: DataFrame, lookback_days: int = 10) -> DataFrame:
-    """Context rows to append to the stored ones: those of events whose id is
-    not stored yet and whose event time is at most ``lookback_days`` older
-    than the newest stored event. Older arrivals wait for a full rebuild."""
-    oldest = stored.agg(F.max("derived_ts") - F.make_dt_interval(F.lit(lookback_days))).scalar()
-    fresh = (events.filter(F.coalesce(F.col("derived_ts") >= oldest, F.lit(True)))
-             .join(stored.select("event_id").distinct(), "event_id", "left_anti"))
-    return explode_contexts(fresh)
-
-
-def append_contexts(events: DataFrame, target: str) -> DataFrame:
-    """Append the contexts of new events to the table at ``target`` and return the whole table."""
-    from cairn.sources.files import read_appended, write_new_version
-    stored = read_appended(events.sparkSession, target)
-    write_new_version(explode_contexts(events) if stored is None else new_contexts(stored, events), target)
-    return read_appended(events.sparkSession, target)
-
-
 def with_contexts(events: DataFrame) -> DataFrame:
     """Staged events plus their shredded context fields (row-wise) and
     ``has_contexts`` (some non-web-page context exists)."""
@@ -258,55 +242,39 @@ def execution_events(wide: DataFrame) -> DataFrame:
                        & F.coalesce(F.col("event_name") != "telemetry_state_change_event", F.lit(True)))
 
 
+_EXECUTION_MAXIMA = ("project_id", "command", "sub_command", "tool_version", "ip_hash", "exit_code", "exception_hash",
+                     "cause_hash", "system_release", "project_id_source", "environment_hash")
+
+
 def sessionize_executions(wide: DataFrame) -> DataFrame:
     """One row per rich execution (the project context's execution id).
 
     The aggregation is partial per task, so a busy execution is reduced
-    before the shuffle; block and state lists are distinct sets."""
-    ev = execution_events(wide)
-    agg = ev.groupBy("execution_id").agg(
+    before the shuffle; block and state lists are distinct sets. ``options_at`` tells which event gave ``cli_options``."""
+    with_options = F.when(F.col("cli_options").isNotNull(), F.struct("event_ts", "event_id"))
+    agg = execution_events(wide).groupBy("execution_id").agg(
         F.min("event_ts").alias("started_at"), F.max("event_ts").alias("finished_at"),
-        *[F.max(c).alias(c) for c in ("project_id", "command", "sub_command", "tool_version", "ip_hash",
-                                      "exit_code", "exception_hash", "cause_hash", "system_release",
-                                      "project_id_source", "environment_hash")],
+        *[F.max(c).alias(c) for c in _EXECUTION_MAXIMA],
         F.bool_or("is_ci").alias("is_ci"),
         F.array_sort(F.collect_set("cli_state")).alias("cli_states"),
         F.array_sort(F.collect_set("block_type")).alias("block_types"),
         F.array_sort(F.array_distinct(F.flatten(F.collect_set("plugin_blocks")))).alias("plugin_blocks"),
-        F.min_by("cli_options", F.when(F.col("cli_options").isNotNull(), F.struct("event_ts", "event_id"))).alias("cli_options"),
+        F.min_by("cli_options", with_options).alias("cli_options"), F.min(with_options).alias("options_at"),
         F.count(F.lit(1)).alias("event_count"))
     return agg.withColumn("duration_ms", millis_between("started_at", "finished_at"))
 
 
-def refresh_executions(stored: DataFrame, wide_all: DataFrame, new_event_ids: DataFrame) -> DataFrame:
-    """Incremental sessionization: recompute only executions touched by new
-    events and keep every other stored execution as it is."""
-    touched = (execution_events(wide_all).join(new_event_ids.select("event_id"), "event_id", "left_semi")
-               .select("execution_id").distinct())
-    recomputed = sessionize_executions(wide_all.join(touched, "execution_id", "left_semi"))
-    kept = stored.join(touched, "execution_id", "left_anti")
-    return kept.unionByName(recomputed.select(*stored.columns))
-
-
-def store_executions(wide_all: DataFrame, staged: str, target: str) -> DataFrame:
-    """Bring the executions table at ``target`` up to date with the staged events table at ``staged``.
-
-    Each version notes the last staged load that it covers, so a run that
-    follows a failed one still sees every event that was added since."""
-    from cairn.sources.files import list_versions, read_appended, read_current, write_new_version
-    spark = wide_all.sparkSession
-    newest = list_versions(staged)[-1]
-    stored = read_current(spark, target)
-    covered = None if stored is None else stored.agg(F.max("staged_load")).first()[0]
-    if covered is None:
-        result = sessionize_executions(wide_all)
-    else:
-        added = read_appended(spark, staged, after=covered)
-        if added is None:
-            return stored.drop("staged_load")
-        result = refresh_executions(stored.drop("staged_load"), wide_all, added)
-    write_new_version(result.withColumn("staged_load", F.lit(newest)), target)
-    return read_current(spark, target).drop("staged_load")
+def merge_executions(pieces: DataFrame, keys: Sequence[str] = ("execution_id",)) -> DataFrame:
+    """Executions from pieces of them, each made by :func:`sessionize_executions` from other events."""
+    def together(name: str) -> Column:
+        return F.array_sort(F.array_distinct(F.flatten(F.collect_list(name)))).alias(name)
+    agg = pieces.groupBy(*keys).agg(
+        F.min("started_at").alias("started_at"), F.max("finished_at").alias("finished_at"),
+        *[F.max(c).alias(c) for c in _EXECUTION_MAXIMA], F.bool_or("is_ci").alias("is_ci"),
+        together("cli_states"), together("block_types"), together("plugin_blocks"),
+        F.min_by("cli_options", "options_at").alias("cli_options"), F.min("options_at").alias("options_at"),
+        F.sum("event_count").alias("event_count"))
+    return agg.withColumn("duration_ms", millis_between("started_at", "finished_at"))
 
 
 def opt_outs(wide_full: DataFrame) -> DataFrame:

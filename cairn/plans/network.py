@@ -8,8 +8,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from cairn.functions.columns import cidr_bounds, ipv4_to_long
-from cairn.operators.relational import range_join
+from cairn.functions.columns import cidr_bounds, ipv4_to_long, sorted_join
+from cairn.operators.relational import range_join, spread_missing
 from cairn.plans.catalog import type2_history
 
 RANGE_COLUMNS = ["provider", "ip_prefix", "valid_from", "valid_to", "record_id", "region", "service",
@@ -92,6 +92,34 @@ def ip_dimension(events: DataFrame, wide_full: DataFrame, ranges: DataFrame) ->
     return dim.unionByName(unknown)
 
 
+def execution_origins(executions: DataFrame, events: DataFrame, history: DataFrame) -> DataFrame:
+    """Cloud provider, region and service that held each execution's address when it started.
+
+    The history of address ranges is looked up once per distinct address, and what was found (a few versions of a few
+    ranges) is kept together. Executions then join on equal addresses and pick the versions in force at their time."""
+    addresses = (events.select("ip_hash", ipv4_to_long("user_ipaddress").alias("_ip"))
+                 .filter(F.col("_ip").isNotNull()).distinct())
+    midnight = [F.col(c).cast("timestamp_ntz").alias(c) for c in ("valid_from", "valid_to")]
+    ranges = history.filter(F.col("start_ip").isNotNull()).select(
+        "start_ip", "end_ip", F.struct("provider", "region", "service", *midnight).alias("version"))
+    held = range_join(addresses, "_ip", ranges, "start_ip", "end_ip").groupBy("ip_hash").agg(
+        F.collect_set("version").alias("_versions"))
+    found = (executions.select("execution_id", "started_at", "ip_hash", spread_missing("ip_hash", "execution_id").alias("_key"))
+             .join(held.withColumnRenamed("ip_hash", "_key"), "_key", "left"))
+    at = F.col("started_at")
+    in_force = F.filter("_versions", lambda v: (v["valid_from"] <= at) & (v["valid_to"].isNull() | (at <= v["valid_to"])))
+    found = found.withColumns({"_own": F.filter(in_force, lambda v: v["provider"] == "own"),
+                               "_cloud": F.filter(in_force, lambda v: v["provider"] != "own")})
+
+    def values(field: str) -> Column:
+        return sorted_join(F.filter(F.transform("_cloud", lambda v: v[field]), lambda x: x.isNotNull() & (x != "")), ",")
+    is_own = F.coalesce(F.size("_own") > 0, F.lit(False))
+    return found.select(
+        "execution_id", "started_at", "ip_hash", values("provider").alias("cloud_providers"),
+        values("region").alias("cloud_regions"), values("service").alias("cloud_services"), is_own.alias("is_own"),
+        (is_own | values("provider").isNotNull()).alias("is_remote"))
+
+
 def project_organizations(wide_full: DataFrame, unified: DataFrame,
                           domain_overrides: Mapping[str, str] | None = None,
                           manual: DataFrame | None = None) -> DataFrame:

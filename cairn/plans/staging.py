@@ -173,33 +173,6 @@ def stage_events(raw: DataFrame, replayed: DataFrame) -> DataFrame:
     return dedupe_events(event_candidates(raw, replayed)).select(*STAGED_EVENT_COLUMNS, "user_ipaddress")
 
 
-def stage_events_increment(raw: DataFrame, replayed: DataFrame, stored: DataFrame | None) -> DataFrame:
-    """Rows to append to a stored staged-event table.
-
-    Reads only candidates loaded at or after the high-water mark (the newest
-    load time of stored rows that were not replayed), de-duplicates them,
-    and drops ids already stored: a stored id keeps its stored row however
-    late a new copy arrives. Re-running over the same input appends nothing."""
-    cands = event_candidates(raw, replayed)
-    if stored is not None:
-        hwm = stored.filter(~F.col("is_replayed")).agg(F.max("uploaded_at")).scalar()
-        floor = F.coalesce(hwm, F.lit("1900-01-01").cast("timestamp_ntz"))
-        cands = cands.filter((F.col("uploaded_at") >= floor) | F.col("is_replayed"))
-    fresh = dedupe_events(cands).select(*STAGED_EVENT_COLUMNS, "user_ipaddress")
-    if stored is not None:
-        fresh = fresh.join(stored.select("event_id"), "event_id", "left_anti")
-    return fresh
-
-
-def append_staged_events(raw: DataFrame, replayed: DataFrame, target: str) -> DataFrame:
-    """Append events not stored yet to the staged table at ``target`` and
-    return the whole table. Stored rows are never rewritten."""
-    from cairn.sources.files import read_appended, write_new_version
-    spark = raw.sparkSession
-    write_new_version(stage_events_increment(raw, replayed, read_appended(spark, target)), target)
-    return read_appended(spark, target)
-
-
 # ------------------------------------------------------------ daily aggregates
 
 def stage_daily_counts(daily: DataFrame) -> DataFrame:

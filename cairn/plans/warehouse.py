@@ -29,10 +29,10 @@ class Warehouse:
     """Every job of the library composed over the tables under ``base_dir``.
 
     ``store`` is the folder of tables that outlive a run: staged events,
-    contexts and executions grow there from run to run, histories get new
-    versions. Without one, a new folder is taken and everything is built in
-    full. Staged events there hold raw addresses, so it needs the same
-    protection as the landed tables."""
+    contexts and executions grow there from run to run (see
+    :mod:`cairn.plans.increments`), histories get new versions. Without one, a
+    new folder is taken and everything is built in full. Staged events there
+    hold raw addresses, so it needs the same protection as the landed tables."""
 
     def __init__(self, spark: SparkSession, base_dir: str, as_of: str = DEFAULT_AS_OF, store: str | None = None):
         self.spark = spark
@@ -81,11 +81,21 @@ class Warehouse:
         from cairn.plans.staging import replay_dead_letters
         return replay_dead_letters(self.table("bad_events"))
 
+    @cached_property
+    def letters(self) -> DataFrame:
+        """Replayed dead letters, parsed once for jobs that read them several times."""
+        return self._keep(self.replayed, "letters")
+
+    @cached_property
+    def run(self):
+        """This run over newly landed rows. Its tables count for later ones once it is finished."""
+        from cairn.plans.increments import EventStore, next_run
+        return next_run(EventStore(self.spark, self.stored("telemetry")), self.table("raw_events"), self.replayed)
+
     @cached_property
     def staged_events(self) -> DataFrame:
         """Staged events with the raw address kept (internal)."""
-        from cairn.plans.staging import append_staged_events
-        return append_staged_events(self.table("raw_events"), self.replayed, self.stored("staged_events"))
+        return self.run.events
 
     @cached_property
     def quarantined(self) -> DataFrame:
@@ -136,18 +146,15 @@ class Warehouse:
     # --------------------------------------------------------------- shredding
     @cached_property
     def wide_full(self) -> DataFrame:
-        from cairn.plans.events import wide_events_full
-        return self._keep(wide_events_full(self.staged_events), "wide_full")
+        return self.run.wide
 
     @cached_property
     def contexts(self) -> DataFrame:
-        from cairn.plans.events import append_contexts
-        return append_contexts(self.staged_events, self.stored("contexts"))
+        return self.run.contexts
 
     @cached_property
     def executions(self) -> DataFrame:
-        from cairn.plans.events import store_executions
-        return store_executions(self.wide_full, self.stored("staged_events"), self.stored("executions"))
+        return self.run.executions
 
     @cached_property
     def opt_outs(self) -> DataFrame:

@@ -10,12 +10,10 @@ from pyspark.sql import functions as F
 
 from cairn import datasets
 from cairn.plans.catalog import CATALOG_CHECK_COLUMNS, apply_load
-from cairn.plans.events import (append_contexts, explode_contexts, sessionize_executions, store_executions,
-                                wide_events_full)
 from cairn.plans.jobs import extract_changes
-from cairn.plans.staging import (STAGED_EVENT_COLUMNS, append_staged_events, apply_batch, quarantine_invalid, raw_upsert,
-                                 replay_dead_letters, stage_events, stage_events_increment)
-from cairn.sources.files import list_versions, read_appended, read_current, write_new_version
+from cairn.plans.staging import (STAGED_EVENT_COLUMNS, apply_batch, quarantine_invalid, raw_upsert, replay_dead_letters,
+                                 stage_events)
+from cairn.sources.files import list_versions, read_current, write_new_version
 from cairn.sources.tables import read_table
 from tests.compare import rows_of_spark
 from tests.conftest import data_dir
@@ -25,25 +23,6 @@ def _scratch():
     return tempfile.mkdtemp(prefix="cairn-test-")
 
 
-def test_staging_rerun_appends_nothing_and_split_loads_match(spark, sf001):
-    raw = read_table(spark, sf001, "raw_events")
-    bad = read_table(spark, sf001, "bad_events")
-    replayed = replay_dead_letters(bad)
-    full = stage_events(raw, replayed).select(*STAGED_EVENT_COLUMNS)
-    cut = raw.agg(F.percentile_approx(F.unix_micros(F.col("uploaded_at").cast("timestamp")), 0.5)).first()[0]
-    cut_ts = F.timestamp_micros(F.lit(cut)).cast("timestamp_ntz")
-    first = raw.filter(F.col("uploaded_at") < cut_ts)
-    stored = stage_events_increment(first, replayed, None)
-    stored = spark.createDataFrame(stored.collect(), stored.schema)
-    inc = stage_events_increment(raw, replayed, stored)
-    combined = stored.unionByName(inc)
-    assert combined.count() == combined.select("event_id").distinct().count()
-    assert sorted(r[0] for r in combined.select("event_id").collect()) == \
-        sorted(r[0] for r in full.select("event_id").collect())
-    again = stage_events_increment(raw, replayed, combined)
-    assert again.count() == 0
-
-
 def test_catalog_load_reapplied_changes_nothing(spark):
     cols = [c for c in CATALOG_CHECK_COLUMNS if c != "id"]
     schema = ", ".join(f"{c} string" if c != "is_default" else "is_default boolean" for c in CATALOG_CHECK_COLUMNS)
@@ -105,29 +84,6 @@ def _loads(table, parts=3):
     return table.withColumn("_load", number).persist()
 
 
-def test_stored_tables_grow_by_new_events_and_equal_a_full_build(spark):
-    base, store = data_dir("sf0.001"), _scratch()
-    raw, replayed = read_table(spark, base, "raw_events"), replay_dead_letters(read_table(spark, base, "bad_events"))
-    loads = _loads(raw)
-    staged, contexts, executions = (os.path.join(store, x) for x in ("staged", "contexts", "executions"))
-    for last in (1, 2, 3, 3):
-        landed = loads.filter(F.col("_load") <= last).drop("_load")
-        events = append_staged_events(landed, replayed, staged)
-        if last != 2:  # a run that failed before the executions is caught up by the next one
-            found = store_executions(wide_events_full(events), staged, executions)
-        append_contexts(events, contexts)
-        # What a failed write leaves behind is neither read nor in the way.
-        os.makedirs(os.path.join(staged, f"v={list_versions(staged)[-1] + 1}"))
-    ids = [r[0] for r in events.select("event_id").collect()]
-    assert sorted(ids) == sorted(r[0] for r in stage_events(raw, replayed).select("event_id").collect())
-    assert rows_of_spark(found) == rows_of_spark(sessionize_executions(wide_events_full(events)).select(*found.columns))
-    stored = read_appended(spark, contexts)
-    assert stored.count() == stored.select("event_id", "context_index").distinct().count()
-    newest = stored.agg(F.max("derived_ts")).first()[0]
-    recent = F.col("derived_ts") >= F.lit(newest) - F.expr("INTERVAL 10 DAYS")
-    assert rows_of_spark(stored.filter(recent)) == rows_of_spark(explode_contexts(events).filter(recent))
-
-
 def test_changes_are_extracted_from_the_last_bookmark_on(spark):
     bookmarks = _scratch()
     first = spark.createDataFrame([(1, "2024-01-01"), (2, "2024-03-01"), (3, None)], "id int, at string").selectExpr("id", "CAST(at AS timestamp_ntz) AS at")
