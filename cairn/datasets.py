@@ -509,11 +509,11 @@ def clean_documents(spark, base_dir):
     return clean(_w(spark, base_dir).table("documents"))
 
 
-def embed_documents(spark, base_dir):
-    """Cleaned documents with an embedding vector."""
+def embed_documents(spark, base_dir, load_encoder=None):
+    """Cleaned documents with an embedding vector, made by the caller's encoder if there is one."""
     from cairn.plans.documents import clean_documents as clean
     from cairn.plans.documents import embed_documents as embed
-    return embed(clean(_w(spark, base_dir).table("documents")))
+    return embed(clean(_w(spark, base_dir).table("documents")), load_encoder=load_encoder)
 
 
 # ------------------------------------------------------ streams and scheduled jobs
@@ -570,11 +570,11 @@ def refresh_telemetry_marts(spark, base_dir, as_of: str = DEFAULT_AS_OF, target:
     return job(Warehouse(spark, base_dir, as_of, store), target or new_folder(spark, "marts"))
 
 
-def reload_vector_index(spark, base_dir, target: str | None = None):
+def reload_vector_index(spark, base_dir, target: str | None = None, load_encoder=None):
     """Pages to documents, cleaned and embedded, written as a new version of
     the vector index; returns the index rows."""
     from cairn.plans.jobs import reload_vector_index as job
-    return job(_w(spark, base_dir), target or new_folder(spark, "vector-index"))
+    return job(_w(spark, base_dir), target or new_folder(spark, "vector-index"), load_encoder)
 
 
 def calendar(spark, base_dir):
@@ -631,3 +631,12 @@ def error_groups(spark, base_dir):
     """Failed executions grouped by error, to rank bugs."""
     from cairn.plans.product import error_groups as groups
     return groups(_w(spark, base_dir).executions)
+
+
+def land_code_items(spark, base_dir, select=None, folder: str | None = None, target: str | None = None):
+    """Code-host records passed through compressed record files in ``folder`` into the table at ``target``, with the fields
+    that the patterns ``select`` name."""
+    from cairn.sources.landing import DEFAULT_SELECTION
+    from cairn.sources.landing import land_code_items as land
+    return land(_w(spark, base_dir).table("repo_items"), folder or new_folder(spark, "code-records"),
+                target or new_folder(spark, "landed-code"), select or DEFAULT_SELECTION)

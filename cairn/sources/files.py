@@ -18,8 +18,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from cairn.sources.tables import RAW_EVENT_COLUMNS
-
 # The full tab-separated tracker event layout: 131 positional text fields
 # (the raw table keeps the subset named in RAW_EVENT_COLUMNS).
 TSV_FIELDS = (
@@ -43,56 +41,6 @@ TSV_FIELDS = (
 ).split()
 
 
-def parse_event_tsv(lines: DataFrame, uploaded_at=None) -> tuple[DataFrame, DataFrame]:
-    """Split tab-separated event lines (column ``value``) into typed-as-text
-    event rows and rejected lines. A line must have exactly 131 fields;
-    empty fields become NULL. Bad lines go to the second result instead of
-    stopping the load."""
-    parts = F.split(F.col("value"), "\t", -1)
-    stamped = lines.withColumn("_parts", parts).withColumn(
-        "uploaded_at", uploaded_at if uploaded_at is not None else F.localtimestamp())
-    ok = F.size("_parts") == len(TSV_FIELDS)
-    good = stamped.filter(ok).select(
-        *[F.nullif(F.get(F.col("_parts"), i), F.lit("")).alias(name) for i, name in enumerate(TSV_FIELDS)
-          if name in RAW_EVENT_COLUMNS], "uploaded_at")
-    good = good.select(*RAW_EVENT_COLUMNS, "uploaded_at")
-    bad = stamped.filter(~ok).select(F.col("value").alias("line"), "uploaded_at")
-    return good, bad
-
-
-def read_event_tsv(spark: SparkSession, path: str) -> tuple[DataFrame, DataFrame]:
-    """Read tab-separated tracker event files: (events, rejected lines)."""
-    return parse_event_tsv(spark.read.text(path))
-
-
-def read_dead_letters(spark: SparkSession, path: str) -> DataFrame:
-    """One JSON failure document per line, kept as text with its load time."""
-    return spark.read.text(path).select(F.col("value").alias("jsontext"),
-                                        F.localtimestamp().alias("uploaded_at"))
-
-
-def read_record_batches(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
-    """Plain or gzip JSON Lines record batches with a declared schema."""
-    return spark.read.schema(schema).json(path)
-
-
-def read_json_records(spark: SparkSession, path: str, json_path: str, element_schema: T.StructType,
-                      glob: str | None = None) -> DataFrame:
-    """Each element of the named top-level array of a JSON document becomes a
-    row, tagged with its source file."""
-    schema = T.StructType([T.StructField(json_path, T.ArrayType(element_schema))])
-    reader = spark.read.schema(schema).option("multiLine", True)
-    if glob:
-        reader = reader.option("pathGlobFilter", glob)
-    df = reader.json(path)
-    return df.select(F.inline(F.col(json_path)), F.col("_metadata.file_path").alias("source_file"))
-
-
-def read_seed_csv(spark: SparkSession, path: str, schema: T.StructType | str) -> DataFrame:
-    """Static lookup table with a header row and a declared schema."""
-    return spark.read.csv(path, header=True, schema=schema)
-
-
 def extract_since(df: DataFrame, cursor: str, start, lookback_days: int = 0) -> tuple[DataFrame, DataFrame]:
     """Rows whose ``cursor`` is at or after ``start`` minus ``lookback_days``
     days (the filter is pushed to the scan), and a one-row DataFrame holding
@@ -180,11 +128,6 @@ def materialize(df: DataFrame, name: str, mode: str = "view", path: str | None =
     return df.sparkSession.read.parquet(written)
 
 
-def write_jsonl(df: DataFrame, path: str) -> None:
-    """Export records as JSON Lines."""
-    df.write.mode("errorifexists").json(path)
-
-
 def keyed_feed_lines(df: DataFrame, key: str, order_desc: Sequence = ()) -> DataFrame:
     """One ``key: {json}`` line per key, the record being the other columns.
     A repeated key keeps its first row under ``order_desc``."""
