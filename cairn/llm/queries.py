@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cairn.llm.codes import compress
+from cairn.llm.languages import identify, is_held_out
 from cairn.llm.licenses import scan_licenses
 from cairn.llm.mixing import mix
 from cairn.llm.near_duplicates import near_duplicates
@@ -16,6 +18,7 @@ from cairn.llm.shared import new_folder
 from cairn.llm.token_files import read_token_files, write_token_files
 from cairn.llm.tokens import tokenizer_file
 from cairn.llm.url_rules import judge_urls
+from cairn.llm.whitening import whiten
 from cairn.sources.tables import read_table
 
 URL_RULES = {
@@ -83,3 +86,20 @@ def repeated_passages(spark: SparkSession, base_dir: str) -> DataFrame:
 def repeated_spans(spark: SparkSession, base_dir: str) -> DataFrame:
     """What each document loses to runs of 20 words that stand earlier already."""
     return repeated_words(read_table(spark, base_dir, "documents"))
+
+
+def document_languages(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The language of every document, learned from four fifths of the labelled ones."""
+    documents = read_table(spark, base_dir, "documents")
+    found = identify(documents, documents.where(~is_held_out()))
+    return found.select("doc_id", is_held_out().alias("held_out"), "lang_pred", "score")
+
+
+def whitened_vectors(spark: SparkSession, base_dir: str) -> DataFrame:
+    """All embeddings on their first 32 principal components, each with variance 1."""
+    return whiten(read_table(spark, base_dir, "embeddings"), 32)
+
+
+def vector_codes(spark: SparkSession, base_dir: str) -> DataFrame:
+    """All embeddings compressed to four bytes, with the error of each."""
+    return compress(read_table(spark, base_dir, "embeddings"))
