@@ -640,3 +640,27 @@ def land_code_items(spark, base_dir, select=None, folder: str | None = None, tar
     from cairn.sources.landing import land_code_items as land
     return land(_w(spark, base_dir).table("repo_items"), folder or new_folder(spark, "code-records"),
                 target or new_folder(spark, "landed-code"), select or DEFAULT_SELECTION)
+
+
+def erase_projects(spark, base_dir, projects: list[str] | None = None, target: str | None = None):
+    """Landed tables written anew under ``target`` without every trace of some projects, by default all that opted out;
+    returns what was removed."""
+    from cairn.plans.privacy import erase_projects as erase
+    w = _w(spark, base_dir)
+    ids = w.opt_outs if projects is None else spark.createDataFrame([(p,) for p in projects], "project_id string")
+    tables = {name: w.table(name) for name in ("raw_events", "bad_events", "daily_counts", "gateway_logs")}
+    return erase(tables, ids, target or new_folder(spark, "erased"))
+
+
+def catalog_conversion(spark, base_dir):
+    """Projects that look a plugin up in the public catalog and go on to run it, per plugin."""
+    from cairn.plans.product import catalog_conversion as conversion
+    w = _w(spark, base_dir)
+    return conversion(w.table("gateway_logs"), w.usage)
+
+
+def plugin_affinity(spark, base_dir):
+    """Which catalog plugins the same projects use."""
+    from cairn.plans.product import plugin_affinity as affinity
+    w = _w(spark, base_dir)
+    return affinity(w.usage, w.table("plugin_catalog"))

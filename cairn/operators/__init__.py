@@ -1,5 +1,2 @@
-"""Reusable DataFrame operators: relational building blocks, grouping and
-windows, and interval logic used by the jobs in :mod:`cairn.plans`."""
-
-from cairn.operators.grouping import *
-from cairn.operators.relational import *
+"""Reusable DataFrame operators: joins, grouping, windows and interval logic
+used by the jobs in :mod:`cairn.plans`."""

@@ -1,24 +1,18 @@
-"""Reusable relational operators: projections, joins, set operations.
+"""Reusable relational operators: joins and unions.
 
 Each operator is a plain function from DataFrames to a DataFrame, so
 Catalyst sees one declarative plan and keeps predicate pushdown, column
-pruning and exchange reuse. No operator broadcasts on its own: the size of a
-side is judged by adaptive execution at run time, or explicitly by
-:func:`bounded_broadcast` where a side is known to be a small lookup.
+pruning and exchange reuse. No operator broadcasts on its own: adaptive
+execution judges the size of each side at run time.
 """
 
 from __future__ import annotations
 
-import fnmatch
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Mapping
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cairn.functions.columns import col, ipv4_to_long
-
-
-# ---------------------------------------------------------------- projections
 
 def join_null_safe(left: DataFrame, right: DataFrame, keys: list[str], how: str = "inner") -> DataFrame:
     """Inner or left join on `keys` in which NULL equals NULL; the left side's keys stay."""
@@ -27,134 +21,12 @@ def join_null_safe(left: DataFrame, right: DataFrame, keys: list[str], how: str
     return left.join(renamed, equal, how).drop(*(f"_right_{k}" for k in keys))
 
 
-def select_fields(df: DataFrame, patterns: Sequence[str]) -> DataFrame:
-    """Keep columns matching wildcard includes, then drop ``!``-prefixed excludes.
-
-    ``["*", "!email", "!*_private"]`` keeps everything but the e-mail and
-    private text columns. Patterns are matched against top-level names."""
-    includes = [p for p in patterns if not p.startswith("!")] or ["*"]
-    excludes = [p[1:] for p in patterns if p.startswith("!")]
-    keep = [c for c in df.columns
-            if any(fnmatch.fnmatchcase(c, p) for p in includes)
-            and not any(fnmatch.fnmatchcase(c, p) for p in excludes)]
-    return df.select(*keep)
-
-
-def map_records(df: DataFrame, where: Column | None = None,
-                derive: Mapping[str, Column] | None = None,
-                drop: Sequence[str] = ()) -> DataFrame:
-    """Filter records, derive fields, drop fields: a declarative record map."""
-    if where is not None:
-        df = df.filter(where)
-    if derive:
-        df = df.withColumns(dict(derive))
-    if drop:
-        df = df.drop(*drop)
-    return df
-
-
-def add_surrogate_key(df: DataFrame, name: str, cols: Sequence[str]) -> DataFrame:
-    """Deterministic key: MD5 of the ``-``-joined text of ``cols``, NULL as empty.
-    Nested values are rendered as JSON first."""
-    from cairn.functions.columns import md5_key
-    parts = []
-    for c in cols:
-        dtype = df.schema[c].dataType.typeName()
-        parts.append(F.to_json(F.col(c)) if dtype in ("array", "struct", "map") else F.col(c))
-    return df.withColumn(name, md5_key(*parts))
-
-
-def pseudonymize(df: DataFrame, md5_cols: Sequence[str] = (), sha_cols: Sequence[str] = (),
-                 email_cols: Sequence[str] = ()) -> DataFrame:
-    """Hash personal values in place: MD5 for addresses, SHA-256 for names,
-    commands and paths; e-mail addresses are hashed but keep their domain in
-    a ``<col>_domain`` column."""
-    out = {}
-    for c in md5_cols:
-        out[c] = F.md5(F.col(c))
-    for c in sha_cols:
-        out[c] = F.sha2(F.col(c), 256)
-    for c in email_cols:
-        e = F.lower(F.trim(F.col(c)))
-        e = F.when(e == "", None).otherwise(e)
-        out[c + "_domain"] = F.substring_index(e, "@", -1)
-        out[c] = F.md5(e)
-    return df.withColumns(out)
-
-
-def filter_trailing(df: DataFrame, ts: str, as_of: str, days: int | None = None,
-                    months: int | None = None, fallback: Column | None = None) -> DataFrame:
-    """Keep rows whose timestamp falls in the trailing window ending at
-    ``as_of`` (a date): the last ``days`` days or ``months`` calendar months,
-    lower bound inclusive. ``fallback`` stands in for a NULL timestamp."""
-    t = F.col(ts) if fallback is None else F.coalesce(F.col(ts), fallback)
-    d = t.cast("date")
-    end = F.lit(as_of).cast("date")
-    start = F.date_sub(end, days) if days is not None else F.add_months(end, -int(months or 0))
-    return df.filter((d >= start) & (d <= end))
-
-
-# ---------------------------------------------------------------------- joins
-
 def spread_missing(key: str, row_id: str) -> Column:
     """``key`` for a left join in which many rows have none: NULLs, which match
     nothing, become distinct values, so they don't all meet in one task."""
     return F.coalesce(F.col(key), F.concat(F.lit("none-"), F.col(row_id)))
 
 
-def enrich(fact: DataFrame, dims: Sequence[tuple[DataFrame, Sequence[str], Mapping[str, Column] | None]],
-           matched_flags: Sequence[str | None] | None = None) -> DataFrame:
-    """Chain of left equi-joins. Each entry is ``(dim, keys, defaults)``;
-    defaults fill NULL attributes after the join. A flag column per entry
-    tells whether the dimension matched."""
-    out = fact
-    for i, (dim, keys, defaults) in enumerate(dims):
-        flag = matched_flags[i] if matched_flags else None
-        d = dim.withColumn(flag, F.lit(True)) if flag else dim
-        out = out.join(d, list(keys), "left")
-        if flag:
-            out = out.withColumn(flag, F.coalesce(F.col(flag), F.lit(False)))
-        if defaults:
-            out = out.withColumns({k: F.coalesce(F.col(k), v) for k, v in defaults.items()})
-    return out
-
-
-def join_normalized(a: DataFrame, b: DataFrame, a_key: str, b_key: str,
-                    how: str = "inner", normalize: Callable[[Column], Column] = F.lower) -> DataFrame:
-    """Equi-join on keys that are normalised first (lower-cased by default)."""
-    return a.join(b, normalize(a[a_key]) == normalize(b[b_key]), how)
-
-
-def reconcile_full(a: DataFrame, b: DataFrame, keys: Sequence[str],
-                   zero_cols: Sequence[str] = ()) -> DataFrame:
-    """Full outer join on ``keys`` (coalesced by ``using``) with missing
-    measures set to zero."""
-    out = a.join(b, list(keys), "full")
-    return out.fillna(0, subset=list(zero_cols)) if zero_cols else out
-
-
-def exclude_known(a: DataFrame, b: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Anti join. Unlike ``NOT IN``, a NULL key on the right rejects nothing."""
-    return a.join(b.select(*keys), list(keys), "left_anti")
-
-
-def keep_known(a: DataFrame, b: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Semi join: keep rows of ``a`` whose key exists in ``b``."""
-    return a.join(b.select(*keys), list(keys), "left_semi")
-
-
-def densify_days(df: DataFrame, keys: Sequence[str], day: str, start: Column, end: Column,
-                 value_cols: Sequence[str] = (), fill=0) -> DataFrame:
-    """One row per key and day from ``start`` to ``end`` (Columns over the key's
-    rows, e.g. its first day and a fixed end), with the key's values left-joined
-    and missing values filled. Days are generated per key with
-    ``sequence``/``explode``, so no key-by-day cross join is built."""
-    bounds = df.groupBy(*keys).agg(start.alias("_start"), end.alias("_end"))
-    spine = (bounds.select(*keys, F.explode(F.sequence("_start", "_end")).alias(day)))
-    out = spine.join(df, [*keys, day], "left")
-    return out.fillna(fill, subset=list(value_cols)) if value_cols else out
-
-
 def range_join(points: DataFrame, value: str, ranges: DataFrame, start: str, end: str,
                bucket_bits: int = 16) -> DataFrame:
     """Theta join ``start <= value <= end`` with every match kept.
@@ -171,35 +43,13 @@ def range_join(points: DataFrame, value: str, ranges: DataFrame, start: str, end
     return joined.drop(p["_bucket"]).drop(r["_bucket"])
 
 
-def join_valid_at(fact: DataFrame, history: DataFrame, fact_key: str, hist_key: str, ts: str,
-                  valid_from: str, valid_to: str, as_of: str | None = None) -> DataFrame:
-    """Point-in-time left join: the history version valid at the fact's time,
-    both ends inclusive. A NULL start always matches; a NULL end means
-    ``as_of`` (or open when no ``as_of`` is given)."""
-    end = F.col(valid_to) if as_of is None else F.coalesce(F.col(valid_to), F.lit(as_of).cast("timestamp_ntz"))
-    cond = ((fact[fact_key] == history[hist_key])
-            & (history[valid_from].isNull() | (fact[ts] >= history[valid_from]))
-            & (end.isNull() | (fact[ts] <= end)))
-    return fact.join(history, cond, "left")
-
-
-def join_prior_period(df: DataFrame, keys: Sequence[str], month: str, cols: Sequence[str],
-                      prefix: str = "prev_") -> DataFrame:
-    """Attach the values of the previous calendar month by a self-join on
-    ``add_months(month, -1)``. A missing month gives NULL (this is not ``lag``)."""
-    prev = df.select(*keys, F.add_months(F.col(month), 1).alias(month),
-                     *[F.col(c).alias(prefix + c) for c in cols])
-    return df.join(prev, [*keys, month], "left")
-
-
 def unhash(df: DataFrame, dictionary: DataFrame, fields: Mapping[str, tuple[str, str]],
            hash_col: str = "hash_value", category_col: str = "category",
            value_col: str = "value") -> DataFrame:
     """Resolve hashed columns with a dictionary of public values.
 
     ``fields`` maps an output name to ``(hash column, category)``. An unknown
-    hash stays the hash text and NULL stays NULL. The dictionary is a bounded
-    lookup (one row per public value), so it is broadcast after a size check."""
+    hash stays the hash text and NULL stays NULL."""
     lookup = dictionary.select(hash_col, category_col, value_col)
     out = df
     for i, (name, (hcol, category)) in enumerate(fields.items()):
@@ -212,17 +62,6 @@ def unhash(df: DataFrame, dictionary: DataFrame, fields: Mapping[str, tuple[str,
     return out
 
 
-def filter_by_scalar(df: DataFrame, column: str, op: str, other: DataFrame, agg: Column) -> DataFrame:
-    """Compare each row with one aggregate of another table (a scalar subquery)."""
-    value = other.agg(agg.alias("_s")).scalar()
-    c = F.col(column)
-    cond = {"<": c < value, "<=": c <= value, ">": c > value, ">=": c >= value,
-            "=": c == value, "!=": c != value}[op]
-    return df.filter(cond)
-
-
-# ----------------------------------------------------------- set operations
-
 def union_sources(dfs: Mapping[str, DataFrame], tag: str = "source") -> DataFrame:
     """``UNION ALL`` by name with a source tag and NULL padding."""
     out = None
@@ -230,27 +69,3 @@ def union_sources(dfs: Mapping[str, DataFrame], tag: str = "source") -> DataFram
         d = df.withColumn(tag, F.lit(name))
         out = d if out is None else out.unionByName(d, allowMissingColumns=True)
     return out
-
-
-def union_distinct(dfs: Sequence[DataFrame]) -> DataFrame:
-    """``UNION`` (distinct rows) by column name."""
-    out = dfs[0]
-    for d in dfs[1:]:
-        out = out.unionByName(d, allowMissingColumns=True)
-    return out.distinct()
-
-
-def subtract_many(df: DataFrame, others: Sequence[DataFrame]) -> DataFrame:
-    """Chained set difference (``MINUS``): distinct rows of ``df`` in none of ``others``."""
-    for o in others:
-        df = df.subtract(o)
-    return df
-
-
-def ip_in_ranges(points: DataFrame, ip_col: str, ranges: DataFrame) -> DataFrame:
-    """Range join of dotted IPv4 addresses with ``start_ip``/``end_ip`` ranges."""
-    p = points.withColumn("_ip", ipv4_to_long(F.col(ip_col))).filter(F.col("_ip").isNotNull())
-    return range_join(p, "_ip", ranges.filter(F.col("start_ip").isNotNull()), "start_ip", "end_ip")
-
-
-__all__ = [n for n in dir() if not n.startswith("_") and n not in ("annotations", "fnmatch", "col")]

@@ -10,14 +10,12 @@ pre-aggregated per project first, so no aggregate expands rows.
 
 from __future__ import annotations
 
-from collections.abc import Mapping
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from cairn.functions.columns import ceil_minutes, month_start, week_start
-from cairn.operators.grouping import activity_runs
+from cairn.operators.grouping import activity_runs, rolling_counts
 
 # Plugins used by the getting-started tutorial; they do not count as real use.
 TUTORIAL_PLUGINS = ("tap-gitlab", "tap-github", "target-jsonl", "target-postgres")
@@ -167,32 +165,6 @@ def _spine(spark, start, end) -> DataFrame:
     return spark.range(1).select(F.explode(F.sequence(start, end)).alias("date_day"))
 
 
-def rolling_counts(activity: DataFrame, entity: list[str], day: str, spine: DataFrame,
-                   measures: Mapping[str, tuple[int, Column]]) -> DataFrame:
-    """Exact distinct entities with activity in [d - n, d] for each spine day, for several (n, condition) at once.
-
-    ``measures`` maps an output name to its n and to a condition on the entity's columns. One pass over each entity's
-    days tells where its coverage of n days begins (+1) and ends (-1); the sums per day are then added up in order."""
-    days = activity.select(*entity, F.col(day).alias("_d")).distinct()
-    w = Window.partitionBy(*entity).orderBy("_d")
-    days = days.withColumns({"_before": F.date_diff("_d", F.lag("_d").over(w)), "_after": F.date_diff(F.lead("_d").over(w), "_d")})
-    changes = []
-    for name, (n, wanted) in measures.items():
-        begins = wanted & (F.col("_before").isNull() | (F.col("_before") > n + 1))
-        ends = wanted & (F.col("_after").isNull() | (F.col("_after") > n + 1))
-        changes += [F.when(begins, F.struct(F.lit(name).alias("name"), F.col("_d").alias("date_day"), F.lit(1).alias("delta"))),
-                    F.when(ends, F.struct(F.lit(name).alias("name"), F.date_add("_d", n + 1).alias("date_day"),
-                                          F.lit(-1).alias("delta")))]
-    changed = days.select(F.inline(F.array_compact(F.array(*changes))))
-    per_day = changed.groupBy("date_day").agg(
-        *[F.coalesce(F.sum(F.when(F.col("name") == m, F.col("delta"))), F.lit(0)).alias(m) for m in measures])
-    per_day = per_day.unionByName(spine.select("date_day", *[F.lit(0).cast("long").alias(m) for m in measures]))
-    # One row per calendar day: the cumulative window stays small at any data size.
-    over = Window.orderBy("date_day").rangeBetween(Window.unboundedPreceding, Window.currentRow)
-    total = per_day.select("date_day", *[F.sum(m).over(over).alias(m) for m in measures]).distinct()
-    return spine.join(total, "date_day")
-
-
 def rolling_qualifying_days(unified: DataFrame, fingerprints: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Project-days with more than one exec event, and project-days with more
     than one distinct run fingerprint."""

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from cairn.functions.columns import week_start
+from cairn.functions.columns import nullif_empty, week_start
 from cairn.operators.grouping import collect_map
 from cairn.plans.catalog import DEFAULT_RUNTIME_ERRORS
 from cairn.plans.events import execution_events, parsed_contexts
@@ -73,3 +73,51 @@ def error_groups(executions: DataFrame, known_errors: Sequence[str] = DEFAULT_RU
         F.coalesce(F.try_element_at(known, F.col("cause_hash")), F.try_element_at(known, F.col("exception_hash"))).alias("message"),
         "executions", "projects", "first_seen_at", "last_seen_at", "first_version", "version_count", "commands",
         (F.col("executions") / total).alias("failure_share"))
+
+
+_LOOKUP = r"HTTP Method: GET, Resource Path: \S*/plugins/([^/\s]+)/([^/\s]+)--([^/\s]+)$"
+
+
+def catalog_conversion(logs: DataFrame, usage: DataFrame) -> DataFrame:
+    """How many projects that looked a plugin up in the public catalog had run it before, or ran it then.
+
+    ``logs`` are lines of the catalog's gateway, several per request; ``usage`` are plugin runs with their project and
+    time. Both are reduced to one row per plugin and project before they meet."""
+    message = F.col("message")
+    found = F.when(message.rlike(_LOOKUP), F.regexp_extract(message, r"Resource Path: (\S+)$", 1))
+    requests = (logs.select(nullif_empty(F.regexp_extract(message, r"^\(([^)]*)\)", 1)).alias("request"), "created_at",
+                            found.alias("path"), nullif_empty(F.regexp_extract(message, r"X-Project-ID=([^,}]+)[,}]", 1)).alias("project_id"))
+                .filter(F.col("request").isNotNull()).groupBy("request")
+                .agg(F.max("path").alias("path"), F.max("project_id").alias("project_id"), F.min("created_at").alias("at"))
+                .filter(F.col("path").isNotNull() & F.col("project_id").isNotNull()))
+    parts = r"/plugins/([^/]+)/([^/]+)--([^/]+)$"
+    keys = ["plugin_type", "plugin_name", "project_id"]
+    asked = requests.groupBy(F.regexp_extract("path", parts, 1).alias("plugin_type"), F.regexp_extract("path", parts, 2).alias("plugin_name"),
+                             "project_id").agg(F.count(F.lit(1)).alias("requests"), F.min("at").alias("first"))
+    ran = usage.groupBy(*keys).agg(F.min("event_ts").alias("_from"), F.max("event_ts").alias("_to"))
+    both = asked.join(ran, keys, "left").withColumn("known", F.coalesce(F.col("_from") < F.col("first"), F.lit(False)))
+    won = ~F.col("known") & (F.col("_to") >= F.col("first"))
+    return both.groupBy("plugin_type", "plugin_name").agg(
+        F.sum("requests").alias("requests"), F.count(F.lit(1)).alias("projects"), F.count_if("known").alias("known_projects"),
+        F.count_if(won).alias("won_projects")).withColumn(
+        "conversion", F.try_divide(F.col("won_projects").cast("double"), F.col("projects") - F.col("known_projects")))
+
+
+def plugin_affinity(usage: DataFrame, catalog: DataFrame) -> DataFrame:
+    """Which catalog plugins the same projects use, for every ordered pair that at least one project used.
+
+    Each project adds its pairs once, in one order, and they are counted in every task before the shuffle; the other order
+    is put back at the end."""
+    used = (usage.filter(F.col("project_id").isNotNull()).select("project_id", "plugin_name").distinct()
+            .join(catalog.select(F.col("name").alias("plugin_name")).distinct(), "plugin_name", "left_semi"))
+    names = used.groupBy("project_id").agg(F.array_sort(F.collect_set("plugin_name")).alias("names"))
+    pairs = (names.select("names", F.posexplode("names").alias("at", "plugin_name"))
+             .select("plugin_name", F.explode(F.slice("names", F.col("at") + 2, F.size("names"))).alias("other_name"))
+             .groupBy("plugin_name", "other_name").agg(F.count(F.lit(1)).alias("joint_projects")))
+    both = pairs.unionByName(pairs.select(F.col("other_name").alias("plugin_name"), F.col("plugin_name").alias("other_name"), "joint_projects"))
+    per = used.groupBy("plugin_name").agg(F.count(F.lit(1)).alias("projects"))
+    total = names.agg(F.count(F.lit(1))).scalar()
+    out = both.join(per, "plugin_name").join(per.toDF("other_name", "other_projects"), "other_name")
+    return out.select("plugin_name", "other_name", "projects", "other_projects", "joint_projects",
+                      (F.col("joint_projects") / F.col("projects")).alias("share"),
+                      (F.col("joint_projects") * total / (F.col("projects") * F.col("other_projects"))).alias("lift"))

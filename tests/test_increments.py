@@ -80,12 +80,11 @@ def test_runs_add_up_to_a_full_build_and_unfinished_ones_do_not_count(spark):
     raw, replayed = read_table(spark, base, "raw_events"), replay_dead_letters(read_table(spark, base, "bad_events"))
     loads = raw.withColumn("_load", F.ntile(3).over(Window.orderBy("uploaded_at", F.xxhash64(*raw.columns)))).persist()
     on_time, parts = [], {}
-    for last in (1, 2, 2, 3, 3):
+    for last, stops_early in ((1, False), (2, True), (2, False), (3, False), (3, False)):
         store = EventStore(spark, folder)
         run = next_run(store, loads.filter(F.col("_load") <= last).drop("_load"), replayed)
-        if last == 2 and len(store.runs) == 1 and not on_time[1:]:
-            run.executions.count()  # a run that stops before its end leaves files that nobody reads
-            on_time.append(None)
+        if stops_early:
+            run.executions.count()  # leaves files that nobody reads
             continue
         before = rows_of_spark(store.table("events")) if store.runs else []
         on_time.append([r["event_id"] for r in run.added_events.filter(~run._is_late()).select("event_id").collect()])
@@ -99,7 +98,7 @@ def test_runs_add_up_to_a_full_build_and_unfinished_ones_do_not_count(spark):
     events = EventStore(spark, folder).table("events")
     full = stage_events(raw, replayed)
     assert sorted(r[0] for r in events.select("event_id").collect()) == sorted(r[0] for r in full.select("event_id").collect())
-    ids = spark.createDataFrame([(i,) for batch in on_time if batch for i in batch], "event_id string")
+    ids = spark.createDataFrame([(i,) for batch in on_time for i in batch], "event_id string")
     want = sessionize_executions(wide_events_full(events.join(ids, "event_id")))
     assert rows_of_spark(executions.select(*want.columns)) == rows_of_spark(want)
     contexts = EventStore(spark, folder).table("contexts")

@@ -5,9 +5,9 @@ import random
 
 from pyspark.sql import functions as F
 
-from cairn.operators.grouping import activity_runs, latest_per_key, rolling_distinct
+from cairn.operators.grouping import activity_runs, latest_per_key, rolling_counts
 from cairn.operators.relational import range_join
-from cairn.plans.activity import activity_lifecycle, growth_accounting, rolling_count
+from cairn.plans.activity import active_runs, activity_lifecycle, growth_accounting
 from cairn.plans.catalog import type2_history
 
 
@@ -21,19 +21,20 @@ def test_rolling_distinct_matches_brute_force(spark):
     rows = [(f"p{rng.randrange(12)}", start + dt.timedelta(days=rng.randrange(90))) for _ in range(150)]
     rows += [("p0", start), ("p0", start)]  # repeated rows
     df = spark.createDataFrame(rows, "entity string, day date")
-    got = {r["date_day"]: r["n"] for r in
-           rolling_distinct(df, ["entity"], "day", 28, "2024-01-10", "2024-04-30", "n").collect()}
+    spine = spark.range(1).select(F.explode(F.sequence(F.lit(d("2024-01-10")), F.lit(d("2024-04-30")))).alias("date_day"))
+    odd = F.col("entity").isin("p1", "p3", "p5")
+    got = {r["date_day"]: r for r in rolling_counts(df, ["entity"], "day", spine, {"n": (28, F.lit(True)), "m": (3, odd)}).collect()}
     for k in range(0, 112):
         day = d("2024-01-10") + dt.timedelta(days=k)
-        want = len({e for e, a in rows if day - dt.timedelta(days=28) <= a <= day})
-        assert got[day] == want, day
+        assert got[day]["n"] == len({e for e, a in rows if day - dt.timedelta(days=28) <= a <= day}), day
+        assert got[day]["m"] == len({e for e, a in rows if e in ("p1", "p3", "p5") and day - dt.timedelta(days=3) <= a <= day}), day
 
 
 def test_rolling_count_with_spine_matches_brute_force(spark):
     rows = [("a", d("2024-01-01")), ("a", d("2024-01-30")), ("b", d("2024-01-31")), ("b", d("2024-03-15"))]
     df = spark.createDataFrame(rows, "entity string, day date")
     spine = spark.range(1).select(F.explode(F.sequence(F.lit(d("2023-12-25")), F.lit(d("2024-04-20")))).alias("date_day"))
-    got = {r["date_day"]: r["n"] for r in rolling_count(df, ["entity"], "day", 7, spine, "n").collect()}
+    got = {r["date_day"]: r["n"] for r in rolling_counts(df, ["entity"], "day", spine, {"n": (7, F.lit(True))}).collect()}
     for day, n in got.items():
         assert n == len({e for e, a in rows if day - dt.timedelta(days=7) <= a <= day})
 
@@ -49,7 +50,7 @@ def test_activity_runs_merge_touching_windows(spark):
 
 def test_lifecycle_flags_and_cut(spark):
     df = spark.createDataFrame([("q", d("2024-01-01")), ("q", d("2024-01-31"))], "project_id string, activity_date date")
-    rows = {r["date_day"]: r for r in activity_lifecycle(df, "2024-02-10").collect()}
+    rows = {r["date_day"]: r for r in activity_lifecycle(active_runs(df, "2024-02-10")).collect()}
     assert rows[d("2024-01-01")]["is_added"]
     assert rows[d("2024-01-29")]["is_last_active"]
     assert d("2024-01-30") not in rows
@@ -63,7 +64,7 @@ def test_lifecycle_matches_brute_force(spark):
                    for _ in range(40)})
     df = spark.createDataFrame(acts, "project_id string, activity_date date")
     as_of = d("2024-04-15")
-    got = {(r["project_id"], r["date_day"]): r for r in activity_lifecycle(df, as_of.isoformat()).collect()}
+    got = {(r["project_id"], r["date_day"]): r for r in activity_lifecycle(active_runs(df, as_of.isoformat())).collect()}
 
     def active(p, day):
         return any(q == p and day - dt.timedelta(days=28) <= a <= day for q, a in acts)
@@ -85,8 +86,8 @@ def test_lifecycle_matches_brute_force(spark):
 def test_growth_accounting_statuses(spark):
     df = spark.createDataFrame([("p", d("2024-01-15")), ("p", d("2024-03-20"))],
                                "project_id string, activity_date date")
-    life = activity_lifecycle(df, "2024-04-30")
-    g = {r["month_start"]: r["status"] for r in growth_accounting(life, "2024-04-30").collect()}
+    runs = active_runs(df, "2024-04-30")
+    g = {r["month_start"]: r["status"] for r in growth_accounting(runs, "2024-04-30").collect()}
     assert g[d("2024-01-01")] == "added"
     assert g[d("2024-02-01")] == "churned"
     assert g[d("2024-03-01")] == "reactivated"

@@ -10,7 +10,7 @@ from cairn import datasets
 from cairn.plans.warehouse import Warehouse
 
 WRITING = {"ingest_event_stream", "stream_stage_events", "refresh_telemetry_marts", "publish_hub_metrics",
-           "publish_org_activity", "reload_vector_index"}
+           "publish_org_activity", "reload_vector_index", "load_telemetry_increments", "land_code_items", "erase_projects"}
 NAMES = sorted(n for n, f in inspect.getmembers(datasets, inspect.isfunction)
                if f.__module__ == datasets.__name__ and not n.startswith("_") and n not in WRITING)
 FORBIDDEN = ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython", "ArrowEvalPython")

@@ -4,6 +4,7 @@ import datetime as dt
 import hashlib
 import ipaddress
 import json
+import re
 from collections import defaultdict
 
 import pytest
@@ -168,3 +169,74 @@ def test_every_execution_has_its_options(spark, base):
     found = datasets.execution_options(spark, base)
     ids = sorted(r[0] for r in datasets.sessionize_executions(spark, base).select("execution_id").collect())
     assert sorted(r["execution_id"] for r in found.collect()) == ids
+
+
+# ------------------------------------------------------------------ erased projects, catalog and affinity
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_erased_projects_leave_no_trace(spark, tmp_path, scale):
+    from cairn.plans.privacy import erase_projects
+    tables = {n: read_table(spark, data_dir(scale), n) for n in ("raw_events", "bad_events", "daily_counts", "gateway_logs")}
+    rows = {n: t.collect() for n, t in tables.items()}
+    uuid = r"X-Project-ID=([0-9a-f-]{36})"
+    ids = set(sorted({m for r in rows["gateway_logs"] for m in re.findall(uuid, r["message"])})[:3]
+              + sorted({r["ga_eventlabel"] for r in rows["daily_counts"] if len(r["ga_eventlabel"]) == 36})[:2])
+    asked = spark.createDataFrame([(i.upper(),) for i in ids] + [("no uuid",), (None,), ("e",)], "project_id string")
+    report = {r["table_name"]: tuple(r)[1:] for r in erase_projects(tables, asked, str(tmp_path / "one")).collect()}
+    kept = {}
+    for name, all_rows in rows.items():
+        def text(r):
+            return "\n".join(v for v in r if isinstance(v, str)).lower()
+
+        def request(r):
+            found = re.match(r"\(([^)]+)\)", r["message"]) or re.match(r'\{.*?"requestId"\s*:\s*"([^"]+)"', r["message"])
+            return found and found.group(1)
+        hit = [r for r in all_rows if any(i in text(r) for i in ids)]
+        gone = {request(r) for r in hit} - {None} if name == "gateway_logs" else set()
+        kept[name] = [r for r in all_rows if not any(i in text(r) for i in ids) and not (gone and request(r) in gone)]
+        found = sum(any(i in text(r) for r in hit) for i in ids)
+        assert report[name] == (len(all_rows), len(all_rows) - len(kept[name]), len(kept[name]), found)
+        written = spark.read.parquet(str(tmp_path / "one" / name / "v=1"))
+        assert rows_of_spark(written) == _sorted(kept[name])
+    assert report["gateway_logs"][1] > 0 and report["daily_counts"][1] > 0
+    again = {n: spark.read.parquet(str(tmp_path / "one" / n / "v=1")) for n in tables}
+    assert all(r["rows_removed"] == 0 for r in erase_projects(again, asked, str(tmp_path / "two")).collect())
+
+
+def test_catalog_lookups_that_led_to_runs(spark, base):
+    w = Warehouse.at(spark, base)
+    requests = defaultdict(lambda: [set(), set(), []])
+    for r in w.table("gateway_logs").collect():
+        name = re.match(r"\(([^)]*)\)", r["message"])
+        if name and name.group(1):
+            one = requests[name.group(1)]
+            one[0] |= set(re.findall(r"HTTP Method: GET, Resource Path: (\S*/plugins/[^/\s]+/[^/\s]+--[^/\s]+)$", r["message"]))
+            one[1] |= set(re.findall(r"X-Project-ID=([^,}]+)[,}]", r["message"]))
+            one[2].append(r["created_at"])
+    asked, runs = defaultdict(list), defaultdict(list)
+    for paths, projects, times in requests.values():
+        if paths and projects:
+            _, kind, name = max(paths).rsplit("/", 2)
+            asked[kind, name.rsplit("--", 1)[0], max(projects)].append(min(times))
+    for r in w.usage.select("plugin_type", "plugin_name", "project_id", "event_ts").collect():
+        runs[r[0], r[1], r[2]].append(r[3])
+    groups = defaultdict(lambda: [0, 0, 0, 0])
+    for key, times in asked.items():
+        known = any(t < min(times) for t in runs[key])
+        won = not known and any(t >= min(times) for t in runs[key])
+        groups[key[:2]] = [a + b for a, b in zip(groups[key[:2]], (len(times), 1, known, won))]
+    want = [(*key, *g, g[3] / (g[1] - g[2]) if g[1] > g[2] else None) for key, g in groups.items()]
+    assert rows_of_spark(datasets.catalog_conversion(spark, base)) == _sorted(want)
+
+
+def test_plugins_of_the_same_projects(spark, base):
+    w = Warehouse.at(spark, base)
+    public = {r["name"] for r in w.table("plugin_catalog").select("name").collect()}
+    projects = defaultdict(set)
+    for r in w.usage.select("plugin_name", "project_id").collect():
+        if r["plugin_name"] in public and r["project_id"] is not None:
+            projects[r["plugin_name"]].add(r["project_id"])
+    total = len(set().union(*projects.values()))
+    want = [(a, b, len(pa), len(pb), len(pa & pb), len(pa & pb) / len(pa), len(pa & pb) * total / (len(pa) * len(pb)))
+            for a, pa in projects.items() for b, pb in projects.items() if a != b and pa & pb]
+    assert rows_of_spark(datasets.plugin_affinity(spark, base)) == _sorted(want)

@@ -9,9 +9,10 @@ from pyspark.sql import functions as F
 from cairn.functions.columns import collapse_whitespace, cidr_bounds, ipv4_to_long
 from cairn.plans.commands import command_arguments, command_chains, command_dimension, command_flags
 from cairn.plans.documents import page_text
-from cairn.plans.events import block_outcomes, wide_events_full
+from cairn.plans.events import block_outcomes, opt_outs, shred_contexts, wide_events_full
 from cairn.plans.executions import RUNTIME_BOUNDS, RUNTIME_LABELS
 from cairn.functions.columns import bucketize
+from cairn.plans.staging import quarantine_invalid, with_ingest_status
 
 
 def _commands(spark, rows):
@@ -188,3 +189,29 @@ def test_page_text_prefers_selected_element():
     assert page_text(html) == "Hello world <3"
     assert page_text("<div>only <i>this</i>") == "only this"
     assert page_text(None) == ""
+
+
+def test_early_command_contexts_name_the_tool_or_the_verb(spark):
+    # Invented events for the test.
+    contexts = {"verb": {"command": "elt", "sub_command": "x"}, "tool": {"command": "ferry", "sub_command": "run"},
+                "none": {"command": "ferry"}}
+    rows = [_event(name, {"data": [_ctx("cli_context", data, "1-0-0"), _ctx("plugins_context", {})]}) for name, data in contexts.items()]
+    found = {r["event_id"]: (r["command"], r["sub_command"], r["plugin_blocks"])
+             for r in shred_contexts(spark.createDataFrame(rows, STAGED)).collect()}
+    assert found == {"verb": ("elt", "x", None), "tool": ("run", None, None), "none": (None, None, None)}
+
+
+def test_opting_out_ignores_case_and_all_white_space(spark):
+    at = dt.datetime(2024, 1, 1)
+    rows = [("p", "\t False\n", at), ("q", "true", at), ("r", "\u2003FALSE", at)]
+    wide = spark.createDataFrame(rows, "project_id string, changed_to string, event_ts timestamp_ntz").withColumns({
+        "event_name": F.lit("telemetry_state_change_event"), "setting_name": F.lit("send_anonymous_usage_stats")})
+    assert sorted(r["project_id"] for r in opt_outs(wide).collect()) == ["p", "r"]
+
+
+def test_old_but_readable_times_are_valid(spark):
+    rows = [("a", "1970-01-01 00:00:00", None, None, dt.datetime(2024, 1, 1)), ("b", "", None, None, dt.datetime(2024, 1, 1))]
+    raw = spark.createDataFrame(rows, "event_id string, derived_tstamp string, contexts string, unstruct_event string, uploaded_at timestamp_ntz")
+    letters = spark.createDataFrame([], "jsontext string, uploaded_at timestamp_ntz")
+    assert [(r["event_id"], r["reason"]) for r in quarantine_invalid(raw, letters).collect()] == [("b", "invalid_timestamp")]
+    assert {r["event_id"]: r["ingest_status"] for r in with_ingest_status(raw).collect()} == {"a": "ok", "b": "rejected"}

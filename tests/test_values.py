@@ -1,16 +1,21 @@
 """Values of published datasets on small hand-built inputs."""
 
 import datetime as dt
+import hashlib
+import os
 
 import pytest
 
 from cairn.operators.relational import join_null_safe
-from cairn.plans.activity import project_command_counts
+from cairn.plans.activity import adoption_breadth, project_command_counts
 from cairn.plans.calendar import calendar
 from cairn.plans.commands import command_arguments, command_flags, command_plugin_executions
-from cairn.plans.community import ecosystem_contributions
+from cairn.plans.community import contributions, ecosystem_contributions, resolve_identities
 from cairn.plans.documents import page_text
+from cairn.plans.jobs import CheckFailed, publish_hub_metrics
 from cairn.plans.metering import SCHEDULE_KEY, schedule_frequency
+from cairn.plans.staging import stage_chat_members
+from cairn.plans.warehouse import Warehouse
 from cairn.sources.files import list_versions, read_current, write_new_version
 from cairn.streaming.events import _read_landed
 
@@ -103,3 +108,41 @@ def test_plugins_of_a_command_without_a_category_are_kept(spark):
                    for r in command_plugin_executions(runs, catalog, words).collect())
     assert found == [("e1", 0, "tap-a", None, "extractors"), ("e1", 1, None, None, "loaders"),
                      ("e2", 0, "tap-a", None, "extractors"), ("e2", 1, None, "x", "mappers"), ("e2", 2, None, None, "loaders")]
+
+
+def test_mail_addresses_lose_all_white_space_around_them(spark):
+    rows = [("m", "n", ("\t Ann@Post.example\n", None), False, False, 0, dt.datetime(2024, 1, 1))]
+    members = spark.createDataFrame(rows, "id string, name string, profile struct<email: string, title: string>, is_bot boolean,"
+                                          " deleted boolean, updated long, _sdc_batched_at timestamp_ntz")
+    row = stage_chat_members(members).first()
+    assert (row["email_domain"], row["email_hash"]) == ("post.example", hashlib.md5(b"ann@post.example").hexdigest())
+
+
+def test_a_repository_without_a_visibility_is_not_public(spark):
+    at = dt.datetime(2024, 1, 1)
+    items = spark.createDataFrame([("github", i, "issue", "o", name, "u", 7, "a", "open", at, None, None, 0, False) for i, name in enumerate("abcd")],
+                                  "platform string, item_id long, item_type string, org string, repo string, html_url string, author_id long,"
+                                  " author_login string, state string, created_at timestamp_ntz, closed_at timestamp_ntz,"
+                                  " merged_at timestamp_ntz, comments long, is_bot boolean")
+    repos = spark.createDataFrame([("github", "o/a", "public"), ("github", "o/b", None), ("github", "o/c", "private")],
+                                  "platform string, full_name string, visibility string")
+    found = contributions(items, repos, resolve_identities(items)).collect()
+    assert sorted(r["repo"] for r in found) == ["a", "d"]
+
+
+def test_breadth_has_no_days_after_the_reporting_date(spark):
+    activity = spark.createDataFrame([(dt.date(2023, 2, 5), "p", "singer")], "activity_date date, project_id string, category string")
+    assert adoption_breadth(activity, "2015-01-01").count() == 0
+    days = adoption_breadth(activity, "2023-02-06").collect()
+    assert sorted(r["date_day"] for r in days) == [dt.date(2023, 2, 5), dt.date(2023, 2, 6)]
+
+
+def test_metrics_stay_as_they_are_when_a_check_fails(spark, tmp_path):
+    w = Warehouse(spark, os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001"))
+    target = str(tmp_path)
+    good = publish_hub_metrics(w, target).count()
+    w.__dict__["variant_metrics"] = w.variant_metrics.drop("variant")  # a fault made up for the test
+    with pytest.raises(CheckFailed, match="variant_metrics.column_set"):
+        publish_hub_metrics(w, target)
+    assert [list_versions(f"{target}/{t}") for t in ("repository_metrics", "variant_metrics", "feed")] == [[1]] * 3
+    assert spark.read.text(f"{target}/feed/v=1").count() == good
