@@ -1,6 +1,7 @@
 """Corpus operators against brute force on small rows. All texts, URLs and labels here are made up for the test."""
 
 import hashlib
+import random
 import re
 import zlib
 from itertools import combinations
@@ -237,3 +238,17 @@ def test_empty_tables_give_empty_results(spark, documents):
                    repeated_words(none), repeated_bytes(none), mix(none), scan_licenses(none), near_duplicates(none),
                    read_token_files(spark, folder), judge_urls(pages, pages.selectExpr("page_id", "true AS blocked"), {"com/": "allow"})):
         assert result.count() == 0
+
+
+def test_words_forgotten_and_learned_again_keep_their_ids(monkeypatch):
+    from cairn.llm import tokens
+    monkeypatch.setattr(tokens, "CACHE_WORDS", 40)
+    parts = ["The", "the", "École", "don't", "end.\nNext", "a,b", "x\n\ny", "n0", "Straße;", "10", "…", "?!", "ﬁne", "ét", "A.B:", "'s", "q\nR"]
+    rng = random.Random(4)
+    texts = [" ".join(rng.choices(parts + [f"w{i}x" for i in range(60)] + ["new" + "abcdé"[i % 5] * i for i in range(30)], k=25)) for _ in range(40)]
+    for name in ("word_bpe_49k.json", "byte_bpe_50k.json"):
+        own, plain = WordTokenizer(tokenizer_file(name)), Tokenizer.from_file(tokenizer_file(name))
+        for at in range(0, 40, 4):
+            ids, counts = own.encode(pa.array(texts[at:at + 4], pa.large_string()))
+            want = [plain.encode(t, add_special_tokens=False).ids for t in texts[at:at + 4]]
+            assert ids.tolist() == [i for w in want for i in w] and counts.tolist() == [len(w) for w in want]
