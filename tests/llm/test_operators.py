@@ -252,3 +252,31 @@ def test_words_forgotten_and_learned_again_keep_their_ids(monkeypatch):
             ids, counts = own.encode(pa.array(texts[at:at + 4], pa.large_string()))
             want = [plain.encode(t, add_special_tokens=False).ids for t in texts[at:at + 4]]
             assert ids.tolist() == [i for w in want for i in w] and counts.tolist() == [len(w) for w in want]
+
+
+@pytest.mark.parametrize("block", [1000, 7])
+def test_no_link_is_lost_in_a_crowded_region(spark, monkeypatch, block):
+    from cairn.llm import near_duplicates as module
+    monkeypatch.setattr(module, "BLOCK_SETS", block)
+    rng = random.Random(block)
+    base = [f"w{i}" for i in range(60)]
+    texts = []
+    for i in range(220):  # changed copies of one text, most of them about as far apart as links may be
+        words = list(base)
+        for _ in range(rng.randrange(1, 4)):
+            words[rng.randrange(60)] = f"x{rng.randrange(40)}"
+        texts.append(" ".join(words))
+    sets = [{tuple(t.split()[k:k + 5]) for k in range(56)} for t in texts]
+    least = list(range(len(texts)))
+
+    def root(i):
+        while least[i] != i:
+            i = least[i]
+        return i
+    for i, j in combinations(range(len(texts)), 2):
+        if 100 * len(sets[i] & sets[j]) >= 75 * len(sets[i] | sets[j]):
+            a, b = sorted((root(i), root(j)))
+            least[b] = a
+    table = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = {r["doc_id"]: r["component_id"] for r in near_duplicates(table).collect()}
+    assert found == {i: root(i) for i in range(len(texts))}
