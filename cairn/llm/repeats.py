@@ -6,11 +6,15 @@ each, and equal passages always have equal anchors:
 
 1. Stretches are compared by anchor. An equal stretch in an earlier place makes a stretch a repeat as a whole. If all
    stretches with an anchor are equal, the first one is new text. Only anchors with different stretches are left open.
+   Each task settles the repeats among its own texts first, so a passage of very many documents is sent once a task.
 2. Open stretches are split by longer anchors and compared again, at last by anchors as long as a passage.
 3. Each text drops what its repeats cover.
 
 Places travel as packed columns, one row for many places, sorted into buckets by hash on the way there and into groups of
-documents on the way back. The texts themselves are shuffled once.
+documents on the way back. The texts themselves are shuffled once, into groups of a size that doesn't grow with the input.
+
+Rows with the same doc_id count as documents one after another, in an order that their texts give. Those without a doc_id
+come last.
 """
 
 from __future__ import annotations
@@ -25,9 +29,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cairn.llm.hashing import SYMBOLS, Words, part_hashes, running
+from cairn.llm.shared import as_table
 from cairn.llm.tokens import slices
 
 SLICE = 1 << 20
+#: About how many bytes of text a group of documents holds.
+GROUP_BYTES = 16 << 20
 MARK_COLUMNS = "key int, doc_ids binary, starts binary, counts binary, kinds binary"
 SENT_COLUMNS = "key int, doc_ids binary, starts binary, counts binary, anchors binary, hashes binary, kinds binary"
 MARKS = [x.split()[0] for x in MARK_COLUMNS.split(", ")]
@@ -51,8 +58,8 @@ def unpacked(column: pa.ChunkedArray, size: int) -> np.ndarray:
     return np.concatenate(parts)
 
 
-def dealt(keys: np.ndarray, into: int, columns: dict[str, tuple[np.ndarray, int]]) -> pa.Table:
-    """One row for each of `into` keys: key and its packed columns."""
+def dealt(keys: np.ndarray, columns: dict[str, tuple[np.ndarray, int]]) -> pa.Table:
+    """One row for each key: key and its packed columns."""
     order = np.argsort(keys, kind="stable")
     heads, begins = np.unique(keys[order], return_index=True)
     ends = np.append(begins[1:], len(keys))
@@ -110,20 +117,43 @@ def first_of(keys: tuple[np.ndarray, ...], docs: np.ndarray, starts: np.ndarray,
     return first
 
 
+def numbered(documents: DataFrame, number: str) -> tuple[DataFrame, int]:
+    """The documents with a column `number`, unique and in the order of doc_id, and the bytes of all texts."""
+    size, most, unnamed = documents.groupBy("doc_id").agg(
+        F.count("*").alias("rows"), F.sum(F.octet_length("text")).alias("size"),
+    ).agg(F.sum("size"), F.max("rows"), F.max(F.col("doc_id").isNull())).first()
+    if not unnamed and (most or 0) <= 1:
+        return documents.withColumn(number, F.col("doc_id").cast("long")), size or 0
+    # Numbers given along a sort hold only for that run of it, so they are written down.
+    in_order = documents.sort(F.col("doc_id").asc_nulls_last(), F.xxhash64("text"))
+    return as_table(in_order.withColumn(number, F.monotonically_increasing_id()), "numbered-documents"), size or 0
+
+
 def repeat_finder(documents: DataFrame, width: int, bytewise: bool, within: bool,
                   finish: Callable[[pa.Table, Symbols, np.ndarray], pa.Table], schema: str) -> DataFrame:
     """Calls finish(rows, symbols, covered) for all documents, with the symbols that repeated passages cover."""
-    buckets = int(documents.sparkSession.conf.get("spark.sql.shuffle.partitions")) | 1
+    unused = "_" * max(map(len, documents.columns))  # no column has a longer name
+    group, number = f"{unused}group", f"{unused}number"
+    documents, size = numbered(documents, number)
+    buckets = max(int(documents.sparkSession.conf.get("spark.sql.shuffle.partitions")), size // GROUP_BYTES) | 1
     first_gram, *grams = 2 * width // 5, 7 * width // 10, width
 
     def places(docs, starts, counts):
         return {"doc_ids": (docs, 8), "starts": (starts, 5), "counts": (counts, 2)}
 
-    def sent(found: list[tuple[np.ndarray, ...]]) -> pa.Table:
-        """Stretches on their way to the bucket of their anchor. A bucket holds few enough for these shorter hashes."""
+    def sent(found: list[tuple[np.ndarray, ...]], known: list[tuple[np.ndarray, ...]] = ()) -> pa.Table:
+        """Stretches on their way to the bucket of their anchor, and known repeats on their way to their texts.
+
+        Stretches that repeat another one of these are known at once. A bucket holds few enough for shorter hashes.
+        """
         docs, starts, counts, anchor, content = (np.concatenate(x) for x in zip(*found))
-        return dealt((anchor % np.uint64(buckets)).astype(np.int64), buckets, places(docs, starts, counts) | {
-            "anchors": ((anchor >> np.uint64(32)).view(np.int64), 4), "hashes": (content.view(np.int64), 6)})
+        first = first_of((content,), docs, starts, within)
+        again = tuple(np.concatenate(x) for x in zip((docs[~first], starts[~first], counts[~first]), *known))
+        docs, starts, counts, anchor, content = (x[first] for x in (docs, starts, counts, anchor, content))
+        tables = [SENT.empty_table(), dealt((anchor % np.uint64(buckets)).astype(np.int64), places(docs, starts, counts) | {
+            "anchors": ((anchor >> np.uint64(32)).view(np.int64), 4), "hashes": (content.view(np.int64), 6)}),
+            dealt(again[0] % buckets, places(*again) | {"kinds": (np.full(len(again[0]), REPEAT), 1)})]
+        return pa.concat_tables(tables, promote_options="default").select(SENT.names)
 
     def anchors(batches) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -131,10 +161,9 @@ def repeat_finder(documents: DataFrame, width: int, bytewise: bool, within: bool
             for at, texts in slices(batch.column("text"), SLICE):
                 symbols = Symbols(texts, bytewise)
                 text, begins, *rest = symbols.stretches(width, first_gram)
-                found.append((batch.column("doc_id").slice(at, len(texts)).to_numpy()[text], begins - symbols.first[text], *rest))
+                found.append((batch.column(0).slice(at, len(texts)).to_numpy()[text], begins - symbols.first[text], *rest))
             if found:
-                table = sent(found)
-                yield from table.append_column("kinds", pa.nulls(len(table), pa.binary())).to_batches()
+                yield from sent(found).to_batches()
 
     def judge(table: pa.Table) -> pa.Table:
         known = table.filter(pc.is_valid(table["kinds"])).select(MARKS)
@@ -148,13 +177,14 @@ def repeat_finder(documents: DataFrame, width: int, bytewise: bool, within: bool
         mixed = np.empty(len(docs), bool)
         mixed[order] = np.repeat(content[order][heads] != content[order][last], last - heads + 1)
         told = ~first | mixed
-        found = dealt(docs[told] % buckets, buckets, places(docs[told], starts[told], counts[told])
+        found = dealt(docs[told] % buckets, places(docs[told], starts[told], counts[told])
                       | {"kinds": (np.where(first, OPEN, REPEAT)[told], 1)})
         return pa.concat_tables([known, found.select(MARKS)])
 
     def located(rows: pa.Table, marks: pa.Table):
-        """(rows, symbols, and the text, place, passages and kind of the marks) of each slice of a group's texts."""
-        ids = rows["doc_id"].to_numpy()
+        """(rows, numbers, symbols, and the text, place, passages and kind of the marks) of each slice of a group's texts."""
+        ids = rows[number].to_numpy()
+        rows = rows.drop_columns([group, number])
         docs = unpacked(marks["doc_ids"], 8)
         columns = [unpacked(marks["starts"], 5), unpacked(marks["counts"], 2), unpacked(marks["kinds"], 1)]
         by_id = np.argsort(ids)
@@ -164,7 +194,7 @@ def repeat_finder(documents: DataFrame, width: int, bytewise: bool, within: bool
             own = (row >= at) & (row < at + len(texts))
             text = row[own] - at
             starts, counts, kinds = (x[own] for x in columns)
-            yield rows.slice(at, len(texts)), symbols, text, starts + symbols.first[text], counts, kinds
+            yield rows.slice(at, len(texts)), ids[at:at + len(texts)], symbols, text, starts + symbols.first[text], counts, kinds
 
     def spread(begins: np.ndarray, lengths: np.ndarray, size: int) -> np.ndarray:
         """Whether each of `size` places is within one of the runs."""
@@ -177,30 +207,25 @@ def repeat_finder(documents: DataFrame, width: int, bytewise: bool, within: bool
         """Splits open stretches by longer anchors. Repeats that are known already pass through their group's bucket."""
         def split(rows: pa.Table, marks: pa.Table) -> pa.Table:
             found, known = [], []
-            for part, symbols, text, begins, counts, kinds in located(rows, marks):
+            for _, docs, symbols, text, begins, counts, kinds in located(rows, marks):
                 left = kinds == OPEN
                 among = spread(begins[left], counts[left], symbols.first[-1])
-                docs = part["doc_id"].to_numpy()
                 new, places_, *rest = symbols.stretches(width, gram, among)
                 found.append((docs[new], places_ - symbols.first[new], *rest))
                 text, begins = text[~left], begins[~left]
-                known.append((docs[text], begins - symbols.first[text], counts[~left], kinds[~left]))
-            if not found:
-                return SENT.empty_table()
-            docs, starts, counts, kinds = (np.concatenate(x) for x in zip(*known))
-            tables = [sent(found), dealt(docs % buckets, buckets, places(docs, starts, counts) | {"kinds": (kinds, 1)})]
-            return pa.concat_tables([SENT.empty_table(), *tables], promote_options="default").select(SENT.names)
+                known.append((docs[text], begins - symbols.first[text], counts[~left]))
+            return sent(found, known) if found else SENT.empty_table()
         return split
 
     def drop(rows: pa.Table, marks: pa.Table) -> pa.Table:
         results = []
-        for part, symbols, text, begins, counts, kinds in located(rows, marks):
+        for part, _, symbols, text, begins, counts, kinds in located(rows, marks):
             results.append(finish(part, symbols, spread(begins, counts + width - 1, symbols.first[-1])))
         return pa.concat_tables(results)
 
     # Every step reads the same grouping of the texts, so Spark shuffles them once.
-    texts = documents.select(F.pmod("doc_id", F.lit(buckets)).cast("int").alias("_group"), *documents.columns).groupBy("_group")
-    stretches = documents.select("doc_id", "text").mapInArrow(anchors, SENT_COLUMNS)
+    texts = documents.withColumn(group, F.pmod(number, F.lit(buckets)).cast("int")).groupBy(group)
+    stretches = documents.select(number, "text").mapInArrow(anchors, SENT_COLUMNS)
     marks = stretches.groupBy("key").applyInArrow(judge, MARK_COLUMNS)
     for gram in grams:
         stretches = texts.cogroup(marks.groupBy("key")).applyInArrow(narrowed(gram), SENT_COLUMNS)
@@ -224,7 +249,7 @@ def digests(texts: list[bytes]) -> pa.Array:
 def repeated_bytes(documents: DataFrame, width: int = 50) -> DataFrame:
     """What each document loses if bytes go that `width`-byte passages of documents with smaller doc_ids cover.
 
-    Returns doc_id, n_bytes, n_removed, n_spans and kept_sha256. Null texts are empty. doc_ids must be unique.
+    Returns doc_id, n_bytes, n_removed, n_spans and kept_sha256. Null texts are empty.
     """
     def finish(rows, symbols, gone):
         lost, left = kept_bytes(symbols, gone)
@@ -236,7 +261,7 @@ def repeated_bytes(documents: DataFrame, width: int = 50) -> DataFrame:
         return pa.table({"doc_id": rows["doc_id"], "n_bytes": np.diff(symbols.first), "n_removed": lost, "n_spans": spans,
                          "kept_sha256": digests(left)})
 
-    return repeat_finder(documents.select("doc_id", "text"), width, True, False, finish,
+    return repeat_finder(documents.select(F.col("doc_id").cast("long"), "text"), width, True, False, finish,
                          "doc_id long, n_bytes long, n_removed long, n_spans long, kept_sha256 string")
 
 
@@ -245,7 +270,7 @@ def without_repeated_bytes(documents: DataFrame, width: int = 50) -> DataFrame:
     def finish(rows, symbols, gone):
         _, left = kept_bytes(symbols, gone)
         texts = pa.array([x.decode("utf-8", "ignore") for x in left], pa.string())
-        return rows.drop_columns(["_group"]).set_column(rows.column_names.index("text") - 1, "text", texts)
+        return rows.set_column(rows.column_names.index("text"), "text", texts)
 
     found = repeat_finder(documents, width, True, False, finish, documents.schema)
     return found.where("text <> ''")
@@ -255,7 +280,7 @@ def repeated_words(documents: DataFrame, width: int = 20) -> DataFrame:
     """What each document loses if words go that `width`-word passages cover which stand earlier already.
 
     Earlier means in a document with a smaller doc_id, or before in the same one. Returns doc_id, n_words, n_removed and
-    kept_sha256, of the kept words joined by spaces. Null texts have no words. doc_ids must be unique.
+    kept_sha256, of the kept words joined by spaces. Null texts have no words.
     """
     def finish(rows, symbols, gone):
         words = symbols.words
@@ -270,5 +295,5 @@ def repeated_words(documents: DataFrame, width: int = 20) -> DataFrame:
         left = [copied[a:max(a, b - 1)].tobytes() for a, b in zip(bounds[:-1].tolist(), bounds[1:].tolist())]
         return pa.table({"doc_id": rows["doc_id"], "n_words": words.counts, "n_removed": lost, "kept_sha256": digests(left)})
 
-    return repeat_finder(documents.select("doc_id", "text"), width, False, True, finish,
+    return repeat_finder(documents.select(F.col("doc_id").cast("long"), "text"), width, False, True, finish,
                          "doc_id long, n_words long, n_removed long, kept_sha256 string")

@@ -145,10 +145,10 @@ def test_neighbours_match_brute_force(spark):
     assert len(found) == 70
 
 
-def test_repeated_passages_match_brute_force(documents):
-    words, passages = rows_by_id(repeated_words(documents)), rows_by_id(repeated_bytes(documents))
+def without_repeats(texts):
+    """What repeated_words and repeated_bytes return for texts in this order, without the doc_id."""
     seen, seen_bytes = set(), set()
-    for doc_id, text in texts():
+    for text in texts:
         own = re.findall(WORD, text)
         gone = [False] * len(own)
         for i in range(len(own) - 19):
@@ -157,17 +157,33 @@ def test_repeated_passages_match_brute_force(documents):
                 gone[i:i + 20] = [True] * 20
             seen.add(window)
         left = " ".join(w for w, g in zip(own, gone) if not g).encode()
-        assert tuple(words[doc_id]) == (doc_id, len(own), sum(gone), hashlib.sha256(left).hexdigest())
         data = text.encode()
         starts = [i for i in range(len(data) - 49) if data[i:i + 50] in seen_bytes]
         lost = {i for s in starts for i in range(s, s + 50)}
         seen_bytes |= {data[i:i + 50] for i in range(len(data) - 49)}
-        left = bytes(b for i, b in enumerate(data) if i not in lost)
-        spans = sum(i - 1 not in lost for i in lost)
-        assert tuple(passages[doc_id]) == (doc_id, len(data), len(lost), spans, hashlib.sha256(left).hexdigest())
+        left_bytes = bytes(b for i, b in enumerate(data) if i not in lost)
+        yield ((len(own), sum(gone), hashlib.sha256(left).hexdigest()),
+               (len(data), len(lost), sum(i - 1 not in lost for i in lost), hashlib.sha256(left_bytes).hexdigest()))
+
+
+def test_repeated_passages_match_brute_force(documents):
+    words, passages = rows_by_id(repeated_words(documents)), rows_by_id(repeated_bytes(documents))
+    for (doc_id, _), (of_words, of_bytes) in zip(texts(), without_repeats(text for _, text in texts())):
+        assert tuple(words[doc_id]) == (doc_id, *of_words)
+        assert tuple(passages[doc_id]) == (doc_id, *of_bytes)
     assert without_repeated_bytes(documents).columns == documents.columns
 
 
+def test_rows_that_share_or_lack_an_id_count_one_after_another(spark):
+    rows = [(i % 7 if i % 3 else None, f"{text or ''} {LINE}" if i % 2 else text, i) for i, text in enumerate(TEXTS + TEXTS[5:9])]
+    table = spark.createDataFrame(rows, "doc_id int, text string, _group int").repartition(4)
+    in_order = table.orderBy(F.col("doc_id").asc_nulls_last(), F.xxhash64("text")).collect()
+    want = list(zip([r["doc_id"] for r in in_order], without_repeats(r["text"] or "" for r in in_order)))
+    assert sorted(map(tuple, repeated_words(table).collect()), key=str) == sorted(((i, *w) for i, (w, _) in want), key=str)
+    assert sorted(map(tuple, repeated_bytes(table).collect()), key=str) == sorted(((i, *b) for i, (_, b) in want), key=str)
+    assert without_repeated_bytes(table).schema == table.schema
+
+
 def test_mix_meets_targets_and_repeats_itself(spark, documents):
     rows = [(i, "w " * (i % 50 + 1), ["b", "a", None][i % 3] if i % 2 else "a") for i in range(3000)]
     table = spark.createDataFrame(rows, "doc_id long, text string, source string")
