@@ -8,6 +8,7 @@ these are merged, and the span they cover must hold enough of the template and b
 from __future__ import annotations
 
 import re
+from string import ascii_lowercase, ascii_uppercase
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -97,7 +98,8 @@ def scan_licenses(documents: DataFrame, phrases: dict[str, str] = PHRASES, templ
     Returns doc_id, n_words, n_base, first_word, last_word (of phrases), base_labels, labels and score, the largest part
     of a template found; a phrase alone scores 0.5.
     """
-    normal = F.trim(F.regexp_replace(F.lower(F.coalesce("text", F.lit(""))), BETWEEN, " "))
+    lowered = F.translate(F.coalesce("text", F.lit("")), ascii_uppercase, ascii_lowercase)
+    normal = F.trim(F.regexp_replace(lowered, BETWEEN, " "))
     words = documents.select("doc_id", F.filter(F.split(normal, " "), lambda x: x != "").alias("w0"))
     runs = F.arrays_zip("w0", *(F.slice("w0", F.lit(i + 1), F.size("w0")).alias(f"w{i}") for i in range(1, GRAM)))
     parts = [F.col(f"run.w{i}") for i in range(GRAM)]
