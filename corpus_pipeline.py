@@ -20,7 +20,9 @@ from cairn.sources.tables import read_table
 
 
 def counted(docs: DataFrame) -> DataFrame:
-    """The documents with n_chars set to the length of their texts."""
+    """The documents with n_chars, if they have it, set to the length of their texts."""
+    if "n_chars" not in docs.columns:
+        return docs
     return docs.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
 
 
