@@ -220,7 +220,9 @@ def repeat_finder(documents: DataFrame, width: int, bytewise: bool, within: bool
     def drop(rows: pa.Table, marks: pa.Table) -> pa.Table:
         results = []
         for part, _, symbols, text, begins, counts, kinds in located(rows, marks):
-            results.append(finish(part, symbols, spread(begins, counts + width - 1, symbols.first[-1])))
+            # Stretches still open are single passages whose shortened anchor another one happens to have.
+            again = kinds == REPEAT
+            results.append(finish(part, symbols, spread(begins[again], counts[again] + width - 1, symbols.first[-1])))
         return pa.concat_tables(results)
 
     # Every step reads the same grouping of the texts, so Spark shuffles them once.

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from cairn.llm.components import components
+from cairn.llm.hashing import SYMBOLS, part_hashes, repeated, running
 from cairn.llm.licenses import TEMPLATES, scan_licenses
 from cairn.llm.mixing import mix, mixed_documents
 from cairn.llm.near_duplicates import near_duplicates
@@ -174,6 +175,22 @@ def test_repeated_passages_match_brute_force(documents):
     assert without_repeated_bytes(documents).columns == documents.columns
 
 
+def test_passages_with_equal_short_hashes_are_no_repeats(spark):
+    """Made-up texts: 50 random letters each, of which a few pairs agree in bucket and shortened anchor."""
+    buckets = int(spark.conf.get("spark.sql.shuffle.partitions")) | 1
+    letters = np.random.default_rng(7).integers(97, 123, (50, 20_000, 50), np.uint8)
+    starts = np.arange(20_000) * 50
+    hashes = np.concatenate([part_hashes(running(SYMBOLS[part.reshape(-1)]), starts, starts + 50) for part in letters])
+    keys = (hashes >> np.uint64(32)) * np.uint64(buckets) + hashes % np.uint64(buckets)
+    _, again = repeated(keys)
+    alike = [letters.reshape(-1, 50)[i].tobytes().decode() for i in np.flatnonzero(np.isin(keys, keys[again]))]
+    assert len(alike) > 10
+    # A shifted copy of each text leaves its stretch open up to the last comparison.
+    rows = list(enumerate(text for one in alike for text in (one, "-" + one[:-1])))
+    found = repeated_bytes(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert {(r["n_bytes"], r["n_removed"], r["n_spans"]) for r in found} == {(50, 0, 0)}
+
+
 def test_rows_that_share_or_lack_an_id_count_one_after_another(spark):
     rows = [(i % 7 if i % 3 else None, f"{text or ''} {LINE}" if i % 2 else text, i) for i, text in enumerate(TEXTS + TEXTS[5:9])]
     table = spark.createDataFrame(rows, "doc_id int, text string, _group int").repartition(4)
