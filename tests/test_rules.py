@@ -12,7 +12,8 @@ from cairn.plans.documents import page_text
 from cairn.plans.events import block_outcomes, opt_outs, shred_contexts, wide_events_full
 from cairn.plans.executions import RUNTIME_BOUNDS, RUNTIME_LABELS
 from cairn.functions.columns import bucketize
-from cairn.plans.staging import quarantine_invalid, with_ingest_status
+from cairn.plans.staging import dedupe_events, event_candidates, quarantine_invalid, replay_dead_letters, with_ingest_status
+from cairn.sources.tables import SCHEMAS
 
 
 def _commands(spark, rows):
@@ -215,3 +216,12 @@ def test_old_but_readable_times_are_valid(spark):
     letters = spark.createDataFrame([], "jsontext string, uploaded_at timestamp_ntz")
     assert [(r["event_id"], r["reason"]) for r in quarantine_invalid(raw, letters).collect()] == [("b", "invalid_timestamp")]
     assert {r["event_id"]: r["ingest_status"] for r in with_ingest_status(raw).collect()} == {"a": "ok", "b": "rejected"}
+
+
+def test_events_are_sorted_only_after_the_shuffle(spark):
+    """Sorting the long texts of whole file splits spills, and drops hardly a row before the shuffle."""
+    events = event_candidates(spark.createDataFrame([], SCHEMAS["raw_events"]),
+                              spark.createDataFrame([], replay_dead_letters(spark.createDataFrame([], SCHEMAS["bad_events"])).schema))
+    plan = dedupe_events(events)._jdf.queryExecution().executedPlan().toString()
+    shuffled = plan.index("Exchange hashpartitioning(event_id")
+    assert plan.count("Exchange") == 1 and plan.rindex("Sort [") < shuffled
