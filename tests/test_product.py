@@ -8,6 +8,7 @@ import re
 from collections import defaultdict
 
 import pytest
+from pyspark.sql import functions as F
 
 from cairn import datasets
 from cairn.plans.community import repository_backlog
@@ -240,3 +241,18 @@ def test_plugins_of_the_same_projects(spark, base):
     want = [(a, b, len(pa), len(pb), len(pa & pb), len(pa & pb) / len(pa), len(pa & pb) * total / (len(pa) * len(pb)))
             for a, pa in projects.items() for b, pb in projects.items() if a != b and pa & pb]
     assert rows_of_spark(datasets.plugin_affinity(spark, base)) == _sorted(want)
+
+
+def test_erasure_searches_each_text_once_per_pass(spark):
+    """Made-up rows. Ids that overlap or stand in longer runs of hex digits are found as well."""
+    from cairn.plans.privacy import rows_held, without_projects
+    one, two = "11111111-2222-3333-4444-55555555aaaa", "5555aaaa-6666-7777-8888-999999999999"
+    rows = [(1, f"x{one[:-8]}{two}y"), (2, f"ab{one}-cd"), (3, two.upper()), (4, "no id"), (5, None), (6, one[:-1])]
+    df = spark.createDataFrame(rows, "n int, message string")
+    group = F.when(F.col("n") > 3, F.lit("kept")).otherwise(F.col("n").cast("string"))
+    held = rows_held(df, spark.createDataFrame([(one,), (two,)], "id string"), group)
+    kept = without_projects(df, held.localCheckpoint(), group)
+    assert sorted(r["n"] for r in kept.collect()) == [4, 5, 6]
+    assert sorted(r["id"] for r in held.collect()) == [one, one, two, two]
+    for found in (held, kept):
+        assert found._jdf.queryExecution().optimizedPlan().toString().count("(?=(") == 1
