@@ -12,6 +12,7 @@ from cairn.plans.documents import page_text
 from cairn.plans.events import block_outcomes, opt_outs, shred_contexts, wide_events_full
 from cairn.plans.executions import RUNTIME_BOUNDS, RUNTIME_LABELS
 from cairn.functions.columns import bucketize
+from cairn.plans import staging
 from cairn.plans.staging import dedupe_events, event_candidates, quarantine_invalid, replay_dead_letters, with_ingest_status
 from cairn.sources.tables import SCHEMAS
 
@@ -225,3 +226,23 @@ def test_events_are_sorted_only_after_the_shuffle(spark):
     plan = dedupe_events(events)._jdf.queryExecution().executedPlan().toString()
     shuffled = plan.index("Exchange hashpartitioning(event_id")
     assert plan.count("Exchange") == 1 and plan.rindex("Sort [") < shuffled
+
+
+def test_only_events_whose_id_repeats_are_moved(spark, monkeypatch):
+    compared = []
+    monkeypatch.setattr(staging, "dedupe_events", lambda events: compared.append(events) or dedupe_events(events))
+    at = dt.datetime(2024, 1, 1)
+    # Invented events: "again" landed twice, "both" landed and came back as a dead letter, "letter" only did the latter.
+    ids = [f"e{i}" for i in range(50)] + ["again", "again", "both", None, None]
+    raw = spark.createDataFrame([(i, "2024-01-01 00:00:00", "{}", n, at) for n, i in enumerate(ids)],
+                                "event_id string, derived_tstamp string, contexts string, se_action string, uploaded_at timestamp_ntz")
+    raw = raw.select(*[F.col(f.name) if f.name in raw.columns else F.lit(None).cast(f.dataType).alias(f.name)
+                       for f in SCHEMAS["raw_events"].fields])
+    letters = replay_dead_letters(spark.createDataFrame([], SCHEMAS["bad_events"]))
+    replayed = spark.createDataFrame([("both",), ("letter",), (None,)], "event_id string")
+    replayed = replayed.select(*[F.col(c) if c == "event_id" else F.lit(None).cast(letters.schema[c].dataType).alias(c)
+                                 for c in letters.columns])
+    staged = staging.stage_events(raw, replayed).select("event_id", "is_replayed").collect()
+    assert {r["event_id"]: r["is_replayed"] for r in staged} == dict.fromkeys(ids, False) | {"letter": True}
+    assert len(staged) == len(set(ids)) + 1
+    assert sorted(str(r["event_id"]) for r in compared[0].collect()) == ["None", "None", "again", "again", "both", "both", "letter"]
