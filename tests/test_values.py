@@ -89,6 +89,14 @@ def test_versions_are_found_by_uri_and_without_a_commit_they_do_not_count(spark,
     assert list_versions(target) == [1, 2] and read_current(spark, target).count() == 2
 
 
+def test_tables_are_packed_with_zstd_and_texts_are_not(spark, tmp_path):
+    table, texts = str(tmp_path / "table"), str(tmp_path / "texts")
+    write_new_version(spark.range(3), table)
+    write_new_version(spark.range(3).selectExpr("string(id)"), texts, fmt="text")
+    names = [f for folder in (table, texts) for f in os.listdir(f"{folder}/v=1") if f.startswith("part-")]
+    assert {f.split(".", 1)[1] for f in names} == {"zstd.parquet", "txt"}
+
+
 def test_a_broken_landing_table_fails_instead_of_counting_as_empty(spark, tmp_path):
     assert _read_landed(spark, str(tmp_path), "missing", None) is None
     folder = tmp_path / "broken"
