@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from cairn.functions.columns import collapse_whitespace, cidr_bounds, ipv4_to_long
 from cairn.plans.commands import command_arguments, command_chains, command_dimension, command_flags
 from cairn.plans.documents import page_text
-from cairn.plans.events import block_outcomes, opt_outs, shred_contexts, wide_events_full
+from cairn.plans.events import block_outcomes, opt_outs, shred_contexts, wide_events_full, with_contexts
 from cairn.plans.executions import RUNTIME_BOUNDS, RUNTIME_LABELS
 from cairn.functions.columns import bucketize
 from cairn.plans import staging
@@ -246,3 +246,13 @@ def test_only_events_whose_id_repeats_are_moved(spark, monkeypatch):
     assert {r["event_id"]: r["is_replayed"] for r in staged} == dict.fromkeys(ids, False) | {"letter": True}
     assert len(staged) == len(set(ids)) + 1
     assert sorted(str(r["event_id"]) for r in compared[0].collect()) == ["None", "None", "again", "again", "both", "both", "letter"]
+
+
+def test_contexts_are_parsed_once(spark):
+    # Invented contexts with fields of a wrong type, which must not hide the others.
+    elements = [_ctx("cli_context", {"command": "elt", "plugins": "none"}), {"schema": None, "data": "text"},
+                _ctx("project_context", {"context_uuid": "x", "project_uuid": {"id": 1}})]
+    events = spark.createDataFrame([_event("a", {"data": elements})], STAGED)
+    found = with_contexts(events).select("command", "execution_id", "project_id")
+    assert [tuple(r) for r in found.collect()] == [("elt", "x", '{"id":1}')]
+    assert found._jdf.queryExecution().optimizedPlan().toString().count("from_json") == 1
