@@ -6,7 +6,8 @@ each, and equal passages always have equal anchors:
 
 1. Stretches are compared by anchor. An equal stretch in an earlier place makes a stretch a repeat as a whole. If all
    stretches with an anchor are equal, the first one is new text. Only anchors with different stretches are left open.
-   Each task settles the repeats among its own texts first, so a passage of very many documents is sent once a task.
+   Each task settles the repeats among its own texts first, some megabytes at a time, so a passage of very many documents
+   is sent a few times a task.
 2. Open stretches are split by longer anchors and compared again, at last by anchors as long as a passage.
 3. Each text drops what its repeats cover.
 
@@ -20,7 +21,7 @@ come last.
 from __future__ import annotations
 
 import hashlib
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -32,9 +33,10 @@ from cairn.llm.hashing import SYMBOLS, Words, part_hashes, running
 from cairn.llm.shared import as_table
 from cairn.llm.tokens import slices
 
-SLICE = 1 << 20
-#: About how many bytes of text a group of documents holds.
-GROUP_BYTES = 16 << 20
+#: Bytes of text that are hashed at once. Each takes some 100 bytes of memory meanwhile.
+SLICE = 1 << 18
+#: About how many bytes of text a group of documents holds, and how many a task settles at once.
+GROUP_BYTES = 8 << 20
 MARK_COLUMNS = "key int, doc_ids binary, starts binary, counts binary, kinds binary"
 SENT_COLUMNS = "key int, doc_ids binary, starts binary, counts binary, anchors binary, hashes binary, kinds binary"
 MARKS = [x.split()[0] for x in MARK_COLUMNS.split(", ")]
@@ -117,6 +119,40 @@ def first_of(keys: tuple[np.ndarray, ...], docs: np.ndarray, starts: np.ndarray,
     return first
 
 
+def places(docs: np.ndarray, starts: np.ndarray, counts: np.ndarray) -> dict[str, tuple[np.ndarray, int]]:
+    return {"doc_ids": (docs, 8), "starts": (starts, 5), "counts": (counts, 2)}
+
+
+def sent(found: list[tuple[np.ndarray, ...]], buckets: int, within: bool,
+         known: list[tuple[np.ndarray, ...]] = ()) -> pa.Table:
+    """Stretches on their way to the bucket of their anchor, and known repeats on their way to their texts.
+
+    Stretches that repeat another one of these are known at once. A bucket holds few enough for shorter hashes.
+    """
+    docs, starts, counts, anchor, content = (np.concatenate(x) for x in zip(*found))
+    first = first_of((content,), docs, starts, within)
+    again = tuple(np.concatenate(x) for x in zip((docs[~first], starts[~first], counts[~first]), *known))
+    docs, starts, counts, anchor, content = (x[first] for x in (docs, starts, counts, anchor, content))
+    tables = [SENT.empty_table(), dealt((anchor % np.uint64(buckets)).astype(np.int64), places(docs, starts, counts) | {
+        "anchors": ((anchor >> np.uint64(32)).view(np.int64), 4), "hashes": (content.view(np.int64), 6)}),
+        dealt(again[0] % buckets, places(*again) | {"kinds": (np.full(len(again[0]), REPEAT), 1)})]
+    return pa.concat_tables(tables, promote_options="default").select(SENT.names)
+
+
+def anchored(batches: Iterable[pa.RecordBatch], width: int, gram: int, buckets: int, bytewise: bool,
+             within: bool) -> Iterator[pa.RecordBatch]:
+    """The stretches of all texts (columns: number, text), settled for GROUP_BYTES at a time, however large a batch is."""
+    for batch in batches:
+        ids = batch.column(0).to_numpy()
+        for first, part in slices(batch.column(1), GROUP_BYTES):
+            found = []
+            for at, texts in slices(part, SLICE):
+                symbols = Symbols(texts, bytewise)
+                text, begins, *rest = symbols.stretches(width, gram)
+                found.append((ids[first + at + text], begins - symbols.first[text], *rest))
+            yield from sent(found, buckets, within).to_batches()
+
+
 def numbered(documents: DataFrame, number: str) -> tuple[DataFrame, int]:
     """The documents with a column `number`, unique and in the order of doc_id, and the bytes of all texts."""
     size, most, unnamed = documents.groupBy("doc_id").agg(
@@ -138,33 +174,6 @@ def repeat_finder(documents: DataFrame, width: int, bytewise: bool, within: bool
     buckets = max(int(documents.sparkSession.conf.get("spark.sql.shuffle.partitions")), size // GROUP_BYTES) | 1
     first_gram, *grams = 2 * width // 5, 7 * width // 10, width
 
-    def places(docs, starts, counts):
-        return {"doc_ids": (docs, 8), "starts": (starts, 5), "counts": (counts, 2)}
-
-    def sent(found: list[tuple[np.ndarray, ...]], known: list[tuple[np.ndarray, ...]] = ()) -> pa.Table:
-        """Stretches on their way to the bucket of their anchor, and known repeats on their way to their texts.
-
-        Stretches that repeat another one of these are known at once. A bucket holds few enough for shorter hashes.
-        """
-        docs, starts, counts, anchor, content = (np.concatenate(x) for x in zip(*found))
-        first = first_of((content,), docs, starts, within)
-        again = tuple(np.concatenate(x) for x in zip((docs[~first], starts[~first], counts[~first]), *known))
-        docs, starts, counts, anchor, content = (x[first] for x in (docs, starts, counts, anchor, content))
-        tables = [SENT.empty_table(), dealt((anchor % np.uint64(buckets)).astype(np.int64), places(docs, starts, counts) | {
-            "anchors": ((anchor >> np.uint64(32)).view(np.int64), 4), "hashes": (content.view(np.int64), 6)}),
-            dealt(again[0] % buckets, places(*again) | {"kinds": (np.full(len(again[0]), REPEAT), 1)})]
-        return pa.concat_tables(tables, promote_options="default").select(SENT.names)
-
-    def anchors(batches) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            found = []
-            for at, texts in slices(batch.column("text"), SLICE):
-                symbols = Symbols(texts, bytewise)
-                text, begins, *rest = symbols.stretches(width, first_gram)
-                found.append((batch.column(0).slice(at, len(texts)).to_numpy()[text], begins - symbols.first[text], *rest))
-            if found:
-                yield from sent(found).to_batches()
-
     def judge(table: pa.Table) -> pa.Table:
         known = table.filter(pc.is_valid(table["kinds"])).select(MARKS)
         table = table.filter(pc.is_null(table["kinds"]))
@@ -189,9 +198,11 @@ def repeat_finder(documents: DataFrame, width: int, bytewise: bool, within: bool
         columns = [unpacked(marks["starts"], 5), unpacked(marks["counts"], 2), unpacked(marks["kinds"], 1)]
         by_id = np.argsort(ids)
         row = by_id[np.searchsorted(ids[by_id], docs)] if len(docs) else docs
+        order = np.argsort(row, kind="stable")
+        row, columns = row[order], [x[order] for x in columns]
         for at, texts in slices(rows["text"], SLICE):
             symbols = Symbols(texts, bytewise)
-            own = (row >= at) & (row < at + len(texts))
+            own = slice(*np.searchsorted(row, [at, at + len(texts)]))
             text = row[own] - at
             starts, counts, kinds = (x[own] for x in columns)
             yield rows.slice(at, len(texts)), ids[at:at + len(texts)], symbols, text, starts + symbols.first[text], counts, kinds
@@ -214,7 +225,7 @@ def repeat_finder(documents: DataFrame, width: int, bytewise: bool, within: bool
                 found.append((docs[new], places_ - symbols.first[new], *rest))
                 text, begins = text[~left], begins[~left]
                 known.append((docs[text], begins - symbols.first[text], counts[~left]))
-            return sent(found, known) if found else SENT.empty_table()
+            return sent(found, buckets, within, known) if found else SENT.empty_table()
         return split
 
     def drop(rows: pa.Table, marks: pa.Table) -> pa.Table:
@@ -227,7 +238,8 @@ def repeat_finder(documents: DataFrame, width: int, bytewise: bool, within: bool
 
     # Every step reads the same grouping of the texts, so Spark shuffles them once.
     texts = documents.withColumn(group, F.pmod(number, F.lit(buckets)).cast("int")).groupBy(group)
-    stretches = documents.select(number, "text").mapInArrow(anchors, SENT_COLUMNS)
+    stretches = documents.select(number, "text").mapInArrow(
+        lambda batches: anchored(batches, width, first_gram, buckets, bytewise, within), SENT_COLUMNS)
     marks = stretches.groupBy("key").applyInArrow(judge, MARK_COLUMNS)
     for gram in grams:
         stretches = texts.cogroup(marks.groupBy("key")).applyInArrow(narrowed(gram), SENT_COLUMNS)

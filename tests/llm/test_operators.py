@@ -3,6 +3,7 @@
 import hashlib
 import random
 import re
+import tracemalloc
 import zlib
 from itertools import combinations
 
@@ -20,7 +21,7 @@ from cairn.llm.near_duplicates import near_duplicates
 from cairn.llm.neighbours import nearest
 from cairn.llm.packing import pack_documents, plan_layout
 from cairn.llm.quality import judge, without_frequent_lines
-from cairn.llm.repeats import repeated_bytes, repeated_words, without_repeated_bytes
+from cairn.llm.repeats import anchored, repeated_bytes, repeated_words, without_repeated_bytes
 from cairn.llm.shared import new_folder
 from cairn.llm.token_files import BLOCK, pack_bits, read_token_files, unpack_bits, write_token_files
 from cairn.llm.tokens import WordTokenizer, tokenizer_file
@@ -191,6 +192,23 @@ def test_passages_with_equal_short_hashes_are_no_repeats(spark):
     assert {(r["n_bytes"], r["n_removed"], r["n_spans"]) for r in found} == {(50, 0, 0)}
 
 
+def test_memory_for_passages_does_not_grow_with_the_batch():
+    letters = np.random.Generator(np.random.PCG64(5)).integers(97, 123, (32, 1 << 20), np.uint8)
+    texts = pa.array([x.tobytes().decode() for x in letters.reshape(-1, 1 << 14)])
+
+    def most(count):
+        batch = pa.record_batch([pa.array(np.arange(count)), texts[:count]], names=["number", "text"])
+        tracemalloc.start()
+        found = sum(len(x) for x in anchored([batch], 50, 20, 5, True, False))
+        peak = tracemalloc.get_traced_memory()[1]
+        tracemalloc.stop()
+        return peak, found
+
+    (small, few), (large, many) = most(512), most(2048)
+    assert few and many == 4 * few
+    assert large < 1.2 * small < 200e6
+
+
 def test_rows_that_share_or_lack_an_id_count_one_after_another(spark):
     rows = [(i % 7 if i % 3 else None, f"{text or ''} {LINE}" if i % 2 else text, i) for i, text in enumerate(TEXTS + TEXTS[5:9])]
     table = spark.createDataFrame(rows, "doc_id int, text string, _group int").repartition(4)
