@@ -122,3 +122,13 @@ def test_a_store_without_any_rows_stays_empty(spark, landed):
     run.finish()
     line = EventStore(spark, folder).runs[0]
     assert (line["events_added"], line["executions_total"], line["parts"]) == (0, 0, [])
+
+
+def test_texts_of_events_are_stored_once(spark):
+    base, folder = data_dir("sf0.001"), _scratch()
+    run = Run(EventStore(spark, folder), read_table(spark, base, "raw_events"),
+              replay_dead_letters(read_table(spark, base, "bad_events")))
+    assert 0 < run.wide.count() <= run.events.count()
+    run.finish()
+    tables = {name: spark.read.parquet(f"{folder}/{name}/{run.folder}").columns for name in os.listdir(folder) if name != "ledger"}
+    assert [name for name, columns in tables.items() if "unstruct_event" in columns] == ["events"]

@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 from cairn.functions.columns import collapse_whitespace, cidr_bounds, ipv4_to_long
 from cairn.plans.commands import command_arguments, command_chains, command_dimension, command_flags
 from cairn.plans.documents import page_text
-from cairn.plans.events import block_outcomes, opt_outs, shred_contexts, wide_events_full, with_contexts
+from cairn.plans.events import (block_outcomes, opt_outs, sessionize_executions, shred_contexts, wide_events_full,
+                                with_contexts)
 from cairn.plans.executions import RUNTIME_BOUNDS, RUNTIME_LABELS
 from cairn.functions.columns import bucketize
 from cairn.plans import staging
@@ -256,3 +257,14 @@ def test_contexts_are_parsed_once(spark):
     found = with_contexts(events).select("command", "execution_id", "project_id")
     assert [tuple(r) for r in found.collect()] == [("elt", "x", '{"id":1}')]
     assert found._jdf.queryExecution().optimizedPlan().toString().count("from_json") == 1
+
+
+def test_executions_keep_every_text_of_their_plugins(spark):
+    # Made-up values: hashes in small and capital letters, short ones, other texts, none.
+    names = ["ab" * 32, "AB" * 32, "ab", "abc", "", "é\n", None, "ab" * 32 + "\n"]
+    contexts = {"data": [_ctx("project_context", {"context_uuid": "x1", "project_uuid": "p1"}),
+                         _ctx("plugins_context", {"plugins": [[{"name_hash": n} for n in names], [None], []]})]}
+    df = spark.createDataFrame([_event(i, contexts, None) for i in ("e1", "e2")], STAGED)
+    blocks = sessionize_executions(wide_events_full(df)).first()["plugin_blocks"]
+    assert sorted([p and p["name_hash"] for p in b] for b in blocks if b != [None]) == [[], names]
+    assert [None] in blocks and len(blocks) == 3
