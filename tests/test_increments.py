@@ -10,7 +10,8 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from cairn.plans.events import explode_contexts, sessionize_executions, wide_events_full
+from cairn.plans import increments
+from cairn.plans.events import explode_contexts, merge_executions, sessionize_executions, wide_events_full
 from cairn.plans.increments import EventStore, Run, load_telemetry_increments, next_run
 from cairn.plans.staging import STAGED_EVENT_COLUMNS, event_candidates, replay_dead_letters, stage_events
 from cairn.sources.tables import read_table
@@ -132,3 +133,23 @@ def test_texts_of_events_are_stored_once(spark):
     run.finish()
     tables = {name: spark.read.parquet(f"{folder}/{name}/{run.folder}").columns for name in os.listdir(folder) if name != "ledger"}
     assert [name for name, columns in tables.items() if "unstruct_event" in columns] == ["events"]
+
+
+def test_only_executions_that_go_on_are_merged(spark, monkeypatch):
+    base, folder = data_dir("sf0.001"), _scratch()
+    raw = read_table(spark, base, "raw_events")
+    letters = replay_dead_letters(read_table(spark, base, "bad_events"))
+    halves = raw.withColumn("_half", F.pmod(F.xxhash64("event_id"), F.lit(2))).persist()
+    merged = []
+
+    def merge(pieces, keys):
+        merged.extend(r[0] for r in pieces.select("execution_id").collect())
+        return merge_executions(pieces, keys)
+    monkeypatch.setattr(increments, "merge_executions", merge)
+    for half in (0, 1):
+        run = Run(EventStore(spark, folder), halves.filter(F.col("_half") == half).drop("_half"), letters)
+        run.finish()
+    again = {r[0] for r in run.touched.filter("NOT is_new").select("execution_id").collect()}
+    assert again and set(merged) <= again
+    ids = [r[0] for r in run.executions.select("execution_id").collect()]
+    assert len(ids) == len(set(ids)) > len(again)
